@@ -51,14 +51,17 @@ def support_thresholds(
     rounding: str = "ceil",
     group_cols: Sequence[str] = (),
     at_least: int = 1,
+    weight_col: str | None = None,
 ) -> DataFrame:
     """Basket count and minimum count, per group (one row without groups).
 
     Columns: group columns, ``n_baskets``, ``min_count``.  Empty baskets count.
+    With ``weight_col`` each row stands for that many baskets.
     """
     if not 0.0 <= float(min_support) <= 1.0:
         raise ValueError("min_support must lie in [0, 1]")
-    counts = baskets.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n_baskets"))
+    n = F.coalesce(F.sum(F.col(weight_col).cast("long")), F.lit(0).cast("long")) if weight_col else F.count(F.lit(1))
+    counts = baskets.groupBy(*group_cols).agg(n.alias("n_baskets"))
     return counts.withColumn("min_count", min_count_expr(F.col("n_baskets"), min_support, rounding, at_least))
 
 
