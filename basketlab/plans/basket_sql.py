@@ -1,60 +1,92 @@
 """Reference SQL (DuckDB dialect) for the basket queries, used as test oracles.
 
 The tables are registered as views under their own names (basket_lines,
-profile_lines, answer_lines, pattern_lines).  Itemsets are found by brute
-force: every basket is reduced to its frequent items and every subset of the
-reduced basket is enumerated with a recursive CTE, so the oracle depends on
-neither mining algorithm.  Two-decimal confidences use the integer form
-``(200 f + g) // (2 g) / 100``, which rounds half up exactly like the library.
+profile_lines, answer_lines, pattern_lines, lineitem, orders, part).
+Itemsets are found by brute force: every basket is reduced to its frequent
+items and every subset of the reduced basket is enumerated with a recursive
+CTE, so the oracle depends on neither mining algorithm.  Two-decimal
+confidences use the integer form ``(200 f + g) // (2 g) / 100``, which rounds
+half up exactly like the library.
 """
 
 from __future__ import annotations
 
+# Canonical item set of a text column: split on U+0020, drop empty and
+# repeated tokens, sort by code point.
+_SET = "list_sort(list_distinct(list_filter(string_split(coalesce({col}, ''), ' '), lambda x: x <> '')))"
 
-def _baskets_cte(support: str, rounding: str) -> str:
-    """Distinct baskets, their items, the threshold and the frequent itemsets."""
-    return f"""
-b AS (SELECT basket_id, any_value(line) AS line FROM basket_lines GROUP BY basket_id),
-nb AS (SELECT count(*) AS n FROM b),
+
+def _set(col: str) -> str:
+    return _SET.format(col=col)
+
+
+_DISTINCT_BASKETS = """
+b AS (
+  SELECT basket_id, any_value(line) AS line, any_value(store_id) AS store_id,
+         any_value(checkout_at) AS checkout_at, any_value(received_at) AS received_at
+  FROM basket_lines GROUP BY basket_id)"""
+
+
+def _mined(support: str, rounding: str, group: str = "0", where: str = "TRUE", at_least: int = 1) -> str:
+    """CTEs nb (N per group), th (threshold), bi (basket items) and fi (itemsets)."""
+    return (
+        _DISTINCT_BASKETS
+        + f""",
+bg AS (SELECT basket_id, line, {group} AS g FROM b WHERE {where}),
+nb AS (SELECT g, count(*) AS n FROM bg GROUP BY g),
 bi AS (
-  SELECT DISTINCT basket_id, t AS item
-  FROM (SELECT basket_id, unnest(string_split(coalesce(line, ''), ' ')) AS t FROM b)
-  WHERE t <> ''),
-th AS (SELECT greatest({rounding}({support}::DOUBLE * n), 1)::BIGINT AS min_count FROM nb),
-f1 AS (SELECT item FROM bi GROUP BY item HAVING count(*) >= (SELECT min_count FROM th)),
-rb AS (SELECT basket_id, item FROM bi WHERE item IN (SELECT item FROM f1)),
-subsets(id, items, tail) AS (
-  SELECT basket_id, [item], item FROM rb
+  SELECT DISTINCT g, basket_id, t AS item
+  FROM (SELECT g, basket_id, unnest(string_split(coalesce(line, ''), ' ')) AS t FROM bg)
+  WHERE t <> ''),"""
+        + _mined_tail(support, rounding, at_least)
+    )
+
+
+def _mined_tail(support: str, rounding: str, at_least: int = 1) -> str:
+    return f"""
+th AS (SELECT g, greatest({rounding}({support}::DOUBLE * n), {at_least})::BIGINT AS min_count FROM nb),""" + _MINE_REST
+
+
+# Frequent single items, reduced baskets, every subset of a reduced basket,
+# and the subsets that reach their group's threshold.
+_MINE_REST = """
+f1 AS (
+  SELECT bi.g, bi.item FROM bi JOIN th ON th.g = bi.g
+  GROUP BY bi.g, bi.item, th.min_count HAVING count(*) >= th.min_count),
+rb AS (SELECT bi.g, bi.basket_id, bi.item FROM bi JOIN f1 ON f1.g = bi.g AND f1.item = bi.item),
+subsets(g, id, items, tail) AS (
+  SELECT g, basket_id, [item], item FROM rb
   UNION ALL
-  SELECT s.id, list_append(s.items, r.item), r.item
-  FROM subsets s JOIN rb r ON r.basket_id = s.id AND r.item > s.tail),
+  SELECT s.g, s.id, list_append(s.items, r.item), r.item
+  FROM subsets s JOIN rb r ON r.g = s.g AND r.basket_id = s.id AND r.item > s.tail),
 fi AS (
-  SELECT items, count(*)::BIGINT AS freq FROM subsets GROUP BY items
-  HAVING count(*) >= (SELECT min_count FROM th))"""
-
+  SELECT s.g, s.items, count(*)::BIGINT AS freq FROM subsets s JOIN th ON th.g = s.g
+  GROUP BY s.g, s.items, th.min_count HAVING count(*) >= th.min_count)"""
 
-_SHIPPED = _baskets_cte("0.2", "ceil")
-_VARIANT = _baskets_cte("0.092", "floor")
 
 _RULES = """,
-expanded AS (SELECT items, freq, unnest(items) AS consequent FROM fi WHERE len(items) > 1),
+expanded AS (SELECT g, items, freq, unnest(items) AS consequent FROM fi WHERE len(items) > 1),
 rules AS (
-  SELECT a.items AS antecedent, e.consequent, e.freq::DOUBLE / a.freq AS confidence
-  FROM expanded e JOIN fi a ON a.items = list_filter(e.items, lambda x: x <> e.consequent)
-  WHERE e.freq::DOUBLE / a.freq >= 0.6::DOUBLE)"""
+  SELECT e.g, a.items AS antecedent, e.consequent, e.freq::DOUBLE / a.freq AS confidence
+  FROM expanded e JOIN fi a ON a.g = e.g AND a.items = list_filter(e.items, lambda x: x <> e.consequent)
+  WHERE e.freq::DOUBLE / a.freq >= {conf}::DOUBLE)"""
 
 _ROUNDED_RULES = """,
-expanded AS (SELECT items, freq, unnest(items) AS consequent FROM fi WHERE len(items) > 1),
+expanded AS (SELECT g, items, freq, unnest(items) AS consequent FROM fi WHERE len(items) > 1),
 rules AS (
-  SELECT a.items AS antecedent, e.consequent,
+  SELECT e.g, a.items AS antecedent, e.consequent,
          ((200 * e.freq + a.freq) // (2 * a.freq)) / 100 AS confidence
-  FROM expanded e JOIN fi a ON a.items = list_filter(e.items, lambda x: x <> e.consequent))"""
+  FROM expanded e JOIN fi a ON a.g = e.g AND a.items = list_filter(e.items, lambda x: x <> e.consequent))"""
 
-_PROFILES = """,
-p AS (
-  SELECT profile_id,
-         list_sort(list_distinct(list_filter(string_split(coalesce(line, ''), ' '), lambda x: x <> ''))) AS items
-  FROM profile_lines),
+
+def _rules(conf: str = "0.6") -> str:
+    return _RULES.format(conf=conf)
+
+
+_PROFILES_FROM_LINES = f""",
+p AS (SELECT profile_id, {_set('line')} AS items FROM profile_lines)"""
+
+_MATCHING = """,
 matches AS (
   SELECT p.profile_id, r.antecedent, r.consequent, r.confidence
   FROM p JOIN rules r
@@ -65,105 +97,208 @@ best AS (
   SELECT profile_id, item, score FROM scores
   QUALIFY row_number() OVER (PARTITION BY profile_id ORDER BY score DESC, item) = 1)"""
 
-SHIPPED_ITEMSETS_SQL = "WITH RECURSIVE" + _SHIPPED + "\nSELECT items, freq FROM fi"
+_SHIPPED = _mined("0.2", "ceil")
+_VARIANT = _mined("0.092", "floor")
+_SHIPPED_MATCHING = _SHIPPED + _rules() + _PROFILES_FROM_LINES + _MATCHING
+_VARIANT_MATCHING = _VARIANT + _ROUNDED_RULES + _PROFILES_FROM_LINES + _MATCHING
+
+
+def _top1(fallback: str, key: str = "profile_id") -> str:
+    return f"""
+SELECT p.profile_id AS {key}, coalesce(best.item, '{fallback}') AS item, coalesce(best.score, 0.0)::DOUBLE AS score
+FROM p LEFT JOIN best USING (profile_id)"""
+
+
+def _top3(key: str = "profile_id") -> str:
+    return f"""
+SELECT profile_id AS {key}, rank, item, score FROM (
+  SELECT profile_id, item, score,
+         row_number() OVER (PARTITION BY profile_id ORDER BY score DESC, item)::BIGINT AS rank
+  FROM scores)
+WHERE rank <= 3"""
+
+
+def _with(*parts: str) -> str:
+    return "WITH RECURSIVE" + "".join(parts)
 
-VARIANT_ITEMSETS_SQL = "WITH RECURSIVE" + _VARIANT + "\nSELECT items, freq FROM fi"
 
-SHIPPED_RULES_SQL = "WITH RECURSIVE" + _SHIPPED + _RULES + "\nSELECT antecedent, consequent, confidence FROM rules"
+# -- sources -----------------------------------------------------------------
 
-VARIANT_RULES_SQL = (
-    "WITH RECURSIVE" + _VARIANT + _ROUNDED_RULES + "\nSELECT antecedent, consequent, confidence FROM rules"
+PARSED_BASKETS_SQL = _with(
+    _DISTINCT_BASKETS,
+    f"\nSELECT basket_id, store_id, checkout_at, received_at, {_set('line')} AS items FROM b",
 )
 
-EXPANDED_RULES_SQL = (
-    "WITH RECURSIVE"
-    + _SHIPPED
-    + """
-SELECT list_filter(items, lambda x: x <> consequent) AS antecedent, consequent, freq
-FROM (SELECT items, freq, unnest(items) AS consequent FROM fi WHERE len(items) > 1)"""
+PARSED_PROFILES_SQL = f"SELECT profile_id, {_set('line')} AS items FROM profile_lines"
+
+SAVED_PATTERN_SETS_SQL = f"""
+SELECT DISTINCT items FROM (SELECT {_set('line')} AS items FROM pattern_lines) WHERE len(items) > 0"""
+
+# -- mining ------------------------------------------------------------------
+
+SUPPORT_THRESHOLDS_SQL = """
+WITH nb AS (SELECT count(DISTINCT basket_id) AS n FROM basket_lines)
+SELECT 'ceil' AS rounding, 0.2::DOUBLE AS min_support, n::BIGINT AS n_baskets,
+       greatest(ceil(0.2::DOUBLE * n), 1)::BIGINT AS min_count FROM nb
+UNION ALL
+SELECT 'floor', 0.092::DOUBLE, n::BIGINT, greatest(floor(0.092::DOUBLE * n), 1)::BIGINT FROM nb"""
+
+SHIPPED_ITEMSETS_SQL = _with(_SHIPPED, "\nSELECT items, freq FROM fi")
+
+VARIANT_ITEMSETS_SQL = _with(_VARIANT, "\nSELECT items, freq FROM fi")
+
+VARIANT_FREQUENT_ITEMS_SQL = _with(_VARIANT, "\nSELECT items[1] AS item, freq FROM fi WHERE len(items) = 1")
+
+VARIANT_PREFIX_CANDIDATES_SQL = _with(
+    _VARIANT,
+    """,
+pairs AS (SELECT items FROM fi WHERE len(items) = 2)
+SELECT DISTINCT [a.items[1], a.items[2], b.items[2]] AS items
+FROM pairs a JOIN pairs b ON a.items[1] = b.items[1] AND a.items[2] < b.items[2]""",
 )
 
-SHIPPED_MATCHES_SQL = (
-    "WITH RECURSIVE" + _SHIPPED + _RULES + _PROFILES + "\nSELECT profile_id, antecedent, consequent, confidence FROM matches"
+VARIANT_ALL_PAIR_CANDIDATES_SQL = _with(
+    _VARIANT,
+    """,
+pairs AS (SELECT items FROM fi WHERE len(items) = 2)
+SELECT DISTINCT list_sort(list_distinct(list_concat(a.items, b.items))) AS items
+FROM pairs a JOIN pairs b ON a.items < b.items""",
 )
 
-SHIPPED_SCORES_SQL = "WITH RECURSIVE" + _SHIPPED + _RULES + _PROFILES + "\nSELECT profile_id, item, score FROM scores"
+ITEMSET_SIZE_COUNTS_SQL = _with(
+    _DISTINCT_BASKETS,
+    """,
+bg AS (SELECT basket_id, line, 'fpgrowth' AS g FROM b UNION ALL SELECT basket_id, line, 'apriori' AS g FROM b),
+nb AS (SELECT g, count(*) AS n FROM bg GROUP BY g),
+bi AS (
+  SELECT DISTINCT g, basket_id, t AS item
+  FROM (SELECT g, basket_id, unnest(string_split(coalesce(line, ''), ' ')) AS t FROM bg)
+  WHERE t <> ''),
+th AS (
+  SELECT g, CASE WHEN g = 'fpgrowth' THEN greatest(ceil(0.2::DOUBLE * n), 1)
+                 ELSE greatest(floor(0.092::DOUBLE * n), 1) END::BIGINT AS min_count
+  FROM nb),""",
+    _MINE_REST,
+    "\nSELECT g AS miner, len(items)::BIGINT AS size, count(*)::BIGINT AS n_itemsets FROM fi GROUP BY 1, 2",
+)
 
-SHIPPED_TOP1_SQL = (
-    "WITH RECURSIVE"
-    + _SHIPPED
-    + _RULES
-    + _PROFILES
-    + """
-SELECT p.profile_id, coalesce(best.item, '0') AS item, coalesce(best.score, 0.0)::DOUBLE AS score
-FROM p LEFT JOIN best USING (profile_id)"""
+SHIPPED_PATTERN_REPORT_SQL = _with(
+    _SHIPPED,
+    """
+SELECT (row_number() OVER (ORDER BY freq, array_to_string(items, ' ')) - 1)::BIGINT AS position,
+       array_to_string(items, ' ') AS pattern, freq
+FROM fi""",
 )
 
-VARIANT_TOP1_SQL = (
-    "WITH RECURSIVE"
-    + _VARIANT
-    + _ROUNDED_RULES
-    + _PROFILES
-    + """
-SELECT p.profile_id, coalesce(best.item, '') AS item, coalesce(best.score, 0.0)::DOUBLE AS score
-FROM p LEFT JOIN best USING (profile_id)"""
+SHIPPED_PATTERN_LINES_SQL = _with(
+    _SHIPPED,
+    """
+SELECT (row_number() OVER (ORDER BY freq, array_to_string(items, ' ')) - 1)::BIGINT AS line_no,
+       array_to_string(items, ' ') AS line
+FROM fi""",
 )
 
-SHIPPED_TOP3_SQL = (
-    "WITH RECURSIVE"
-    + _SHIPPED
-    + _RULES
-    + _PROFILES
-    + """
-SELECT profile_id, rank, item, score FROM (
-  SELECT profile_id, item, score,
-         row_number() OVER (PARTITION BY profile_id ORDER BY score DESC, item)::BIGINT AS rank
-  FROM scores)
-WHERE rank <= 3"""
+# -- rules -------------------------------------------------------------------
+
+EXPANDED_RULES_SQL = _with(
+    _SHIPPED,
+    """
+SELECT list_filter(items, lambda x: x <> consequent) AS antecedent, consequent, freq
+FROM (SELECT items, freq, unnest(items) AS consequent FROM fi WHERE len(items) > 1)""",
 )
 
-RUN_SUMMARY_SQL = (
-    "WITH RECURSIVE"
-    + _SHIPPED
-    + _RULES
-    + """
+SHIPPED_RULES_SQL = _with(_SHIPPED, _rules(), "\nSELECT antecedent, consequent, confidence FROM rules")
+
+VARIANT_RULES_SQL = _with(_VARIANT, _ROUNDED_RULES, "\nSELECT antecedent, consequent, confidence FROM rules")
+
+RUN_SUMMARY_SQL = _with(
+    _SHIPPED,
+    _rules(),
+    """
 SELECT (SELECT n FROM nb)::BIGINT AS n_baskets, (SELECT count(*) FROM fi)::BIGINT AS n_patterns,
-       (SELECT count(*) FROM rules)::BIGINT AS n_rules"""
+       (SELECT count(*) FROM rules)::BIGINT AS n_rules""",
 )
 
-SUPPORT_THRESHOLDS_SQL = """
-WITH nb AS (SELECT count(DISTINCT basket_id) AS n FROM basket_lines)
-SELECT 'ceil' AS rounding, 0.2::DOUBLE AS min_support, n::BIGINT AS n_baskets,
-       greatest(ceil(0.2::DOUBLE * n), 1)::BIGINT AS min_count FROM nb
-UNION ALL
-SELECT 'floor', 0.092::DOUBLE, n::BIGINT, greatest(floor(0.092::DOUBLE * n), 1)::BIGINT FROM nb"""
+# -- matching and recommendation ---------------------------------------------
 
-VARIANT_FREQUENT_ITEMS_SQL = (
-    "WITH RECURSIVE"
-    + _VARIANT
-    + """
-SELECT item, count(*)::BIGINT AS freq FROM bi GROUP BY item HAVING count(*) >= (SELECT min_count FROM th)"""
+SHIPPED_MATCHES_SQL = _with(_SHIPPED_MATCHING, "\nSELECT profile_id, antecedent, consequent, confidence FROM matches")
+
+SHIPPED_SCORES_SQL = _with(_SHIPPED_MATCHING, "\nSELECT profile_id, item, score FROM scores")
+
+SHIPPED_TOP1_SQL = _with(_SHIPPED_MATCHING, _top1("0"))
+
+VARIANT_TOP1_SQL = _with(_VARIANT_MATCHING, _top1(""))
+
+SHIPPED_TOP3_SQL = _with(_SHIPPED_MATCHING, _top3())
+
+SHIPPED_RECOMMENDATION_LINES_SQL = _with(
+    _SHIPPED_MATCHING,
+    """
+SELECT (row_number() OVER (ORDER BY p.profile_id) - 1)::BIGINT AS line_no, coalesce(best.item, '0') AS line
+FROM p LEFT JOIN best USING (profile_id)""",
 )
 
-ITEM_FREQUENCIES_SQL = (
-    "WITH RECURSIVE"
-    + _SHIPPED
-    + """
-SELECT item, count(*)::BIGINT AS freq, count(*)::DOUBLE / (SELECT n FROM nb) AS support FROM bi GROUP BY item"""
+SHIPPED_RULE_MATCH_COUNTS_SQL = _with(
+    _SHIPPED_MATCHING,
+    """
+SELECT r.antecedent, r.consequent, r.confidence, count(m.profile_id)::BIGINT AS n_profiles
+FROM rules r LEFT JOIN matches m ON m.antecedent = r.antecedent AND m.consequent = r.consequent
+GROUP BY r.antecedent, r.consequent, r.confidence""",
+)
+
+SHIPPED_PROFILE_MATCH_COUNTS_SQL = _with(
+    _SHIPPED_MATCHING,
+    """
+SELECT p.profile_id, count(m.consequent)::BIGINT AS n_rules, count(DISTINCT m.consequent)::BIGINT AS n_items
+FROM p LEFT JOIN matches m USING (profile_id) GROUP BY p.profile_id""",
+)
+
+SHIPPED_RECOMMENDED_ITEM_COUNTS_SQL = _with(
+    _SHIPPED_MATCHING, "\nSELECT item, count(*)::BIGINT AS n_profiles FROM best GROUP BY item"
+)
+
+SHIPPED_TIED_TOP_SQL = _with(
+    _SHIPPED_MATCHING,
+    """,
+top AS (SELECT profile_id, max(score) AS score FROM scores GROUP BY profile_id)
+SELECT t.profile_id, t.score, count(*)::BIGINT AS n_tied
+FROM top t JOIN scores s ON s.profile_id = t.profile_id AND s.score = t.score
+GROUP BY t.profile_id, t.score HAVING count(*) >= 2""",
 )
 
-BASKET_ITEMS_SQL = "WITH RECURSIVE" + _SHIPPED + "\nSELECT basket_id, item FROM bi"
+SHIPPED_FALLBACK_PROFILES_SQL = _with(
+    _SHIPPED_MATCHING,
+    """,
+vocab AS (SELECT DISTINCT item FROM bi)
+SELECT p.profile_id,
+       CASE WHEN len(p.items) = 0 THEN 'empty'
+            WHEN NOT EXISTS (SELECT 1 FROM vocab v WHERE list_contains(p.items, v.item)) THEN 'unknown_items'
+            ELSE 'no_rule' END AS reason
+FROM p WHERE p.profile_id NOT IN (SELECT profile_id FROM matches)""",
+)
 
-_PATTERN_SETS = """
-ps AS (
-  SELECT DISTINCT list_sort(list_distinct(list_filter(string_split(line, ' '), lambda x: x <> ''))) AS items
-  FROM pattern_lines),
-sets AS (SELECT items FROM ps WHERE len(items) > 0),
-b AS (SELECT basket_id, any_value(line) AS line FROM basket_lines GROUP BY basket_id),
-bs AS (
-  SELECT basket_id,
-         list_distinct(list_filter(string_split(coalesce(line, ''), ' '), lambda x: x <> '')) AS items
-  FROM b)"""
+_ANSWERS = """,
+ans AS (SELECT profile_id, any_value(item) AS item FROM answer_lines GROUP BY profile_id),
+recs AS (SELECT p.profile_id, coalesce(best.item, '0') AS item FROM p LEFT JOIN best USING (profile_id))"""
+
+SHIPPED_ACCURACY_SQL = _with(
+    _SHIPPED_MATCHING,
+    _ANSWERS,
+    """
+SELECT count(*)::BIGINT AS n_users,
+       count(*) FILTER (WHERE r.item IS NOT NULL AND a.item IS NOT NULL AND r.item = trim(a.item, ' '))::BIGINT AS n_equal,
+       CASE WHEN count(*) > 0 THEN
+         (count(*) FILTER (WHERE r.item IS NOT NULL AND a.item IS NOT NULL AND r.item = trim(a.item, ' ')))::DOUBLE / count(*)
+       END AS accuracy
+FROM ans a LEFT JOIN recs r USING (profile_id)""",
+)
+
+# -- saved pattern file --------------------------------------------------------
+
+_PATTERN_SETS = f"""
+sets AS (SELECT DISTINCT items FROM (SELECT {_set('line')} AS items FROM pattern_lines) WHERE len(items) > 0),
+bd AS (SELECT basket_id, any_value(line) AS line FROM basket_lines GROUP BY basket_id),
+bs AS (SELECT basket_id, {_set('line')} AS items FROM bd)"""
 
 SAVED_PATTERN_SUPPORT_SQL = (
     "WITH"
@@ -193,18 +328,166 @@ scored AS (
 )
 
 SAVED_PATTERN_RULES_SQL = (
-    "WITH"
-    + _PATTERN_RULES
-    + "\nSELECT antecedent, consequent, itemset_freq, antecedent_freq, confidence FROM scored"
+    "WITH" + _PATTERN_RULES + "\nSELECT antecedent, consequent, itemset_freq, antecedent_freq, confidence FROM scored"
 )
 
-SAVED_PATTERN_TOP1_SQL = (
-    "WITH"
-    + _PATTERN_RULES
-    + """,
-rules AS (SELECT antecedent, consequent, confidence FROM scored WHERE confidence IS NOT NULL)"""
-    + _PROFILES
-    + """
-SELECT p.profile_id, coalesce(best.item, '') AS item, coalesce(best.score, 0.0)::DOUBLE AS score
-FROM p LEFT JOIN best USING (profile_id)"""
+SAVED_PATTERN_TOP1_SQL = _with(
+    _PATTERN_RULES,
+    """,
+rules AS (SELECT antecedent, consequent, confidence FROM scored WHERE confidence IS NOT NULL)""",
+    _PROFILES_FROM_LINES,
+    _MATCHING,
+    _top1(""),
+)
+
+# -- reports -------------------------------------------------------------------
+
+_BASKET_SETS = _DISTINCT_BASKETS + f""",
+bs AS (SELECT basket_id, store_id, checkout_at, received_at, {_set('line')} AS items FROM b),
+bi AS (SELECT basket_id, unnest(items) AS item FROM bs)"""
+
+ITEM_FREQUENCIES_SQL = _with(
+    _BASKET_SETS,
+    "\nSELECT item, count(*)::BIGINT AS freq, count(*)::DOUBLE / (SELECT count(*) FROM bs) AS support FROM bi GROUP BY item",
+)
+
+BASKET_ITEMS_SQL = _with(_BASKET_SETS, "\nSELECT basket_id, item FROM bi")
+
+BASKET_SIZE_HISTOGRAM_SQL = _with(
+    _BASKET_SETS, "\nSELECT len(items)::BIGINT AS n_items, count(*)::BIGINT AS n_baskets FROM bs GROUP BY 1"
 )
+
+LATE_ARRIVAL_SQL = _with(
+    _BASKET_SETS,
+    """
+SELECT (checkout_at AT TIME ZONE 'UTC')::DATE AS checkout_date, count(*)::BIGINT AS n_baskets,
+       count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(checkout_at) > 86400000000)::BIGINT AS n_late
+FROM bs WHERE checkout_at IS NOT NULL GROUP BY 1""",
+)
+
+STORE_BASKET_COUNTS_SQL = _with(
+    _BASKET_SETS,
+    """
+SELECT store_id, count(*)::BIGINT AS n_baskets, count(*)::DOUBLE / (SELECT count(*) FROM bs) AS share
+FROM bs GROUP BY store_id""",
+)
+
+REDELIVERED_BASKETS_SQL = """
+SELECT basket_id, count(*)::BIGINT AS n_rows FROM basket_lines GROUP BY basket_id HAVING count(*) >= 2"""
+
+
+def _line_faults(table: str) -> str:
+    toks = "list_filter(string_split(line, ' '), lambda x: x <> '')"
+    has = f"(line IS NOT NULL AND len({toks}) > 0)"
+    faults = [
+        ("null_line", "line IS NULL"),
+        ("blank_line", f"line IS NOT NULL AND len({toks}) = 0"),
+        ("leading_space", f"{has} AND starts_with(line, ' ')"),
+        ("trailing_space", f"{has} AND suffix(line, ' ')"),
+        ("double_space", f"{has} AND contains(line, '  ')"),
+        ("tab", f"{has} AND contains(line, chr(9))"),
+        ("nbsp", f"{has} AND contains(line, chr(160))"),
+        ("repeated_item", f"{has} AND len(list_distinct({toks})) < len({toks})"),
+    ]
+    return "\nUNION ALL\n".join(
+        f"SELECT '{table}' AS source, '{name}' AS fault, count(*) FILTER (WHERE {cond})::BIGINT AS n_lines FROM {table}"
+        for name, cond in faults
+    )
+
+
+LINE_QUALITY_SQL = _line_faults("basket_lines") + "\nUNION ALL\n" + _line_faults("profile_lines")
+
+ANSWER_QUALITY_SQL = """
+SELECT 'repeated_row' AS fault, (count(*) - count(DISTINCT profile_id))::BIGINT AS n FROM answer_lines
+UNION ALL SELECT 'null_item', count(*) FILTER (WHERE item IS NULL)::BIGINT FROM answer_lines
+UNION ALL SELECT 'padded_item', count(*) FILTER (WHERE starts_with(item, ' ') OR suffix(item, ' '))::BIGINT FROM answer_lines
+UNION ALL SELECT 'unknown_profile', count(DISTINCT profile_id)::BIGINT FROM answer_lines
+  WHERE profile_id NOT IN (SELECT profile_id FROM profile_lines)"""
+
+UNKNOWN_PROFILE_ITEMS_SQL = _with(
+    _BASKET_SETS,
+    _PROFILES_FROM_LINES,
+    """
+SELECT item, count(*)::BIGINT AS n_profiles FROM (SELECT unnest(items) AS item FROM p)
+WHERE item NOT IN (SELECT item FROM bi) GROUP BY item""",
+)
+
+TOP_ITEM_PAIRS_SQL = _with(
+    _BASKET_SETS,
+    """
+SELECT row_number() OVER (ORDER BY count(*) DESC, a.item, b.item)::BIGINT AS rank,
+       a.item AS item_a, b.item AS item_b, count(*)::BIGINT AS freq
+FROM bi a JOIN bi b ON a.basket_id = b.basket_id AND a.item < b.item
+GROUP BY a.item, b.item
+ORDER BY rank LIMIT 100""",
+)
+
+# -- per store and per month -----------------------------------------------------
+
+_STORE = _mined("0.2", "ceil", group="store_id", at_least=20)
+_MONTH = _mined(
+    "0.2", "ceil", group="date_trunc('month', checkout_at AT TIME ZONE 'UTC')::DATE", where="checkout_at IS NOT NULL"
+)
+
+STORE_ITEMSETS_SQL = _with(_STORE, "\nSELECT g AS store_id, items, freq FROM fi")
+STORE_RULES_SQL = _with(_STORE, _rules(), "\nSELECT g AS store_id, antecedent, consequent, confidence FROM rules")
+MONTH_ITEMSETS_SQL = _with(_MONTH, "\nSELECT g AS month, items, freq FROM fi")
+MONTH_RULES_SQL = _with(_MONTH, _rules(), "\nSELECT g AS month, antecedent, consequent, confidence FROM rules")
+
+# -- order lines -------------------------------------------------------------------
+
+_SALES = """
+sales AS (
+  SELECT l_orderkey, o_custkey, year(o_orderdate) AS yr, p_type, p_brand
+  FROM lineitem JOIN orders ON l_orderkey = o_orderkey JOIN part ON l_partkey = p_partkey
+  WHERE l_orderkey IS NOT NULL AND o_custkey IS NOT NULL AND o_orderdate IS NOT NULL),"""
+
+
+def _order_mined(item: str, basket_key: str, support: str, rounding: str) -> str:
+    return (
+        _SALES
+        + f"""
+bi AS (SELECT DISTINCT 0 AS g, {basket_key} AS basket_id, {item} AS item FROM sales WHERE {item} IS NOT NULL),
+nb AS (SELECT 0 AS g, count(DISTINCT basket_id) AS n FROM bi),"""
+        + _mined_tail(support, rounding)
+    )
+
+
+def _order_profiles(item: str, key: str) -> str:
+    return f""",
+p AS (
+  SELECT {key} AS profile_id, list_sort(list(DISTINCT {item})) AS items
+  FROM sales WHERE yr = 2001 AND {item} IS NOT NULL GROUP BY 1)"""
+
+
+_TYPES = _order_mined("p_type", "o_custkey * 10000 + yr", "0.2", "ceil")
+_TYPES_VARIANT = _order_mined("p_type", "o_custkey * 10000 + yr", "0.092", "floor")
+_BRANDS = _order_mined("p_brand", "l_orderkey", "0.003", "ceil")
+
+PART_TYPE_ITEMSETS_SQL = _with(_TYPES, "\nSELECT items, freq FROM fi")
+PART_TYPE_RULES_SQL = _with(_TYPES, _rules(), "\nSELECT antecedent, consequent, confidence FROM rules")
+PART_TYPE_TOP1_SQL = _with(_TYPES, _rules(), _order_profiles("p_type", "l_orderkey"), _MATCHING, _top1("0", "order_key"))
+PART_TYPE_TOP3_SQL = _with(_TYPES, _rules(), _order_profiles("p_type", "l_orderkey"), _MATCHING, _top3("order_key"))
+PART_TYPE_VARIANT_TOP1_SQL = _with(
+    _TYPES_VARIANT, _ROUNDED_RULES, _order_profiles("p_type", "l_orderkey"), _MATCHING, _top1("", "order_key")
+)
+BRAND_ITEMSETS_SQL = _with(_BRANDS, "\nSELECT items, freq FROM fi")
+BRAND_TOP1_SQL = _with(
+    _BRANDS, _rules("0.16"), _order_profiles("p_brand", "o_custkey"), _MATCHING, _top1("0", "customer_key")
+)
+
+# -- streams -------------------------------------------------------------------------
+
+DAILY_ITEM_COUNTS_SQL = """
+WITH ok AS (
+  SELECT DISTINCT basket_id, line, (checkout_at AT TIME ZONE 'UTC')::DATE AS checkout_date
+  FROM basket_lines
+  WHERE checkout_at IS NOT NULL
+    AND epoch_us(received_at) < epoch_us(date_trunc('day', checkout_at AT TIME ZONE 'UTC')) + 3 * 86400000000),
+items AS (
+  SELECT DISTINCT basket_id, checkout_date, t AS item
+  FROM (SELECT basket_id, checkout_date, unnest(string_split(coalesce(line, ''), ' ')) AS t FROM ok)
+  WHERE t <> '')
+SELECT checkout_date, item, count(*)::BIGINT AS n_baskets FROM items GROUP BY 1, 2"""
+
+STREAM_ITEM_COUNTS_SQL = _with(_BASKET_SETS, "\nSELECT item, count(*)::BIGINT AS freq FROM bi GROUP BY item")
