@@ -21,13 +21,14 @@ computed in double precision and raised to at least one basket.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlab.functions import is_subset
-from basketlab.runtime import bounded_broadcast, cut_lineage
+from basketlab.runtime import bounded_broadcast, broadcast_limit, cut_lineage
 
 # Internal constant group key, so ungrouped mining uses the same equi-joins.
 _G = "_all"
@@ -123,6 +124,86 @@ def _count_contained(anchored: DataFrame, transactions: DataFrame, g: list[str])
     return joined.groupBy(*g, F.col("_set").alias("items")).agg(F.sum("_w").alias("freq"))
 
 
+# A transaction is expanded into its k-subsets when it has at most this many;
+# larger ones go through the anchored containment join instead.
+SUBSET_EXPANSION_LIMIT = 256
+
+
+def max_expandable_size(k: int, limit: int = SUBSET_EXPANSION_LIMIT) -> int:
+    """Largest transaction size t with C(t, k) <= limit (at least k)."""
+    t = k
+    while math.comb(t + 1, k) <= limit:
+        t += 1
+    return t
+
+
+def k_subsets(transactions: DataFrame, k: int, keep: Sequence[str]) -> DataFrame:
+    """Every k-subset of each transaction's sorted ``items``, as ``_sub``.
+
+    Built by k explodes over increasing positions, so a transaction of size t
+    yields exactly C(t, k) rows, each subset sorted.  Transactions must hold at
+    least k items.
+    """
+    df = transactions.select(*keep, "items", F.array().cast("array<string>").alias("_sub"), F.lit(1).alias("_next"))
+    for step in range(k):
+        last_start = F.size("items") - F.lit(k - step) + 1
+        df = df.select(*keep, "items", "_sub", F.explode(F.sequence(F.col("_next"), last_start)).alias("_i"))
+        df = df.select(
+            *keep,
+            "items",
+            F.concat("_sub", F.array(F.element_at("items", F.col("_i")))).alias("_sub"),
+            (F.col("_i") + 1).alias("_next"),
+        )
+    return df.select(*keep, "_sub")
+
+
+# Every subset of every reduced transaction is enumerated in one pass when no
+# transaction holds more than ALL_SUBSETS_MAX_SIZE items (at most 2^16 rows
+# from one row) and the expansion averages at most ALL_SUBSETS_MEAN_ROWS rows
+# per transaction; otherwise mining goes level by level.
+ALL_SUBSETS_MAX_SIZE = 16
+ALL_SUBSETS_MEAN_ROWS = 64
+
+
+def all_subsets(transactions: DataFrame, keep: Sequence[str], min_size: int = 2) -> DataFrame:
+    """Every subset of each sorted ``items`` with at least ``min_size`` items, as ``_sub``.
+
+    A transaction of size t yields one row per bit mask in [1, 2^t), keeping
+    the items whose bit is set; subsets stay sorted.
+    """
+    masks = transactions.select(
+        *keep, "items", F.explode(F.expr("sequence(1, shiftleft(1, size(items)) - 1)")).alias("_m")
+    )
+    subs = masks.select(*keep, F.expr("filter(items, (x, i) -> (shiftright(_m, i) & 1) = 1)").alias("_sub"))
+    return subs.filter(F.size("_sub") >= min_size)
+
+
+def _count_level(
+    cands: DataFrame, item_freq: DataFrame, transactions: DataFrame, k: int, g: list[str], longest: int
+) -> DataFrame:
+    """Weighted counts of size-k candidates over transactions of size >= k.
+
+    Small transactions are expanded into their k-subsets and hash-joined to the
+    candidates (``cands`` is size-checked and broadcast by the caller); larger
+    ones meet the candidates through the anchored containment join.  Every
+    transaction takes exactly one of the two paths.  ``longest`` is the size
+    of the largest transaction; the anchored path is skipped when none is
+    too large to expand.
+    """
+    t_max = max_expandable_size(k)
+    sized = transactions.filter(F.size("items") >= k)
+    small = sized.filter(F.size("items") <= t_max)
+    keys = cands.select(*g, F.col("items").alias("_sub"))
+    subs = k_subsets(small, k, [*g, "_w"]).join(keys, [*g, "_sub"])
+    by_subsets = subs.groupBy(*g, F.col("_sub").alias("items")).agg(F.sum("_w").alias("freq"))
+    if longest <= t_max:
+        return by_subsets
+    large = sized.filter(F.size("items") > t_max)
+    by_anchor = _count_contained(_anchor_on_rarest(cands, item_freq, g), large, g)
+    both = by_subsets.unionByName(by_anchor)
+    return both.groupBy(*g, "items").agg(F.sum("freq").alias("freq"))
+
+
 def _candidates(prev: DataFrame, k: int, g: list[str]) -> DataFrame:
     """Size-k candidates from frequent (k-1)-sets sharing their first k-2 items."""
     a = prev.select(*g, F.col("items").alias("_a"))
@@ -159,51 +240,76 @@ def mine_itemsets(
     a weight: the number of baskets a row stands for).  ``thresholds`` has the
     group columns and ``min_count``.  Single items are included.  ``max_size``
     optionally stops after that itemset size.
+
+    Each level costs two small jobs: counting its candidates (which also
+    bounds what is broadcast) and writing its frequent sets to a checkpoint.
     """
     b, g = _with_group(baskets, group_cols)
-    th, _ = _with_group(thresholds.select(*group_cols, "min_count"), group_cols)
-    th_b, _ = bounded_broadcast(th)
     w = F.col(weight_col).cast("long") if weight_col else F.lit(1).cast("long")
     tx = b.select(*g, "items", w.alias("_w"))
+    if group_cols:
+        th_b, _ = bounded_broadcast(thresholds.select(*group_cols, "min_count"))
+
+        def frequent(counts: DataFrame, cols: list[str]) -> DataFrame:
+            joined = counts.join(th_b, g)
+            return joined.filter(F.col("freq") >= F.col("min_count")).select(*g, *cols, "freq")
+    else:
+        min_count = int(thresholds.select("min_count").first()[0])
+
+        def frequent(counts: DataFrame, cols: list[str]) -> DataFrame:
+            return counts.filter(F.col("freq") >= F.lit(min_count)).select(*g, *cols, "freq")
 
     # Level 1: single items.
-    counts = item_counts(tx, g, "_w")
-    l1 = cut_lineage(
-        counts.join(th_b, g).filter(F.col("freq") >= F.col("min_count")).select(*g, "item", "freq")
-    )
+    l1 = cut_lineage(frequent(item_counts(tx, g, "_w"), ["item"]))
     levels = [l1.select(*g, F.array("item").alias("items"), "freq")]
     if max_size is not None and max_size < 2:
         return _union(levels, group_cols)
+    l1_b, n_items = bounded_broadcast(l1)
+    if n_items == 0:
+        return _union(levels, group_cols)
 
     # Reduce baskets to their frequent items, drop those left with < 2 items,
     # and pre-aggregate equal reduced baskets into weighted transactions.
-    frequent_lists, _ = bounded_broadcast(
-        l1.groupBy(*g).agg(F.array_sort(F.collect_list("item")).alias("_f"))
-    )
-    reduced = (
+    frequent_lists = l1_b.groupBy(*g).agg(F.array_sort(F.collect_list("item")).alias("_f"))
+    if n_items <= broadcast_limit(baskets.sparkSession):
+        frequent_lists = F.broadcast(frequent_lists)
+    reduced = cut_lineage(
         tx.join(frequent_lists, g)
         .select(*g, F.array_sort(F.array_intersect("items", "_f")).alias("items"), "_w")
         .filter(F.size("items") >= 2)
         .groupBy(*g, "items")
         .agg(F.sum("_w").alias("_w"))
     )
-    reduced = cut_lineage(reduced)
+    stats = reduced.agg(
+        F.max(F.size("items")).alias("longest"),
+        F.sum(F.pow(F.lit(2.0), F.size("items"))).alias("expansion"),
+        F.count(F.lit(1)).alias("rows"),
+    ).first()
+    longest = stats["longest"] or 0
+    expansion_ok = (stats["expansion"] or 0) <= ALL_SUBSETS_MEAN_ROWS * max(stats["rows"], 1)
+    if longest <= ALL_SUBSETS_MAX_SIZE and expansion_ok:
+        # Short transactions: count every subset of size >= 2 in one pass.
+        subs = all_subsets(reduced, [*g, "_w"])
+        if max_size is not None:
+            subs = subs.filter(F.size("_sub") <= max_size)
+        counted = subs.groupBy(*g, F.col("_sub").alias("items")).agg(F.sum("_w").alias("freq"))
+        levels.append(frequent(counted, ["items"]))
+        return _union(levels, group_cols)
 
-    prev = levels[0]
+    prev = levels[0] if n_items > broadcast_limit(baskets.sparkSession) else F.broadcast(levels[0])
     k = 2
-    while max_size is None or k <= max_size:
+    while k <= longest and (max_size is None or k <= max_size):
         cands = _candidates(prev, k, g)
         if k > 2:
             cands = _prune(cands, prev, k, g)
-        anchored = _anchor_on_rarest(cands, l1, g)
-        counted = _count_contained(anchored, reduced.filter(F.size("items") >= k), g)
-        level = cut_lineage(
-            counted.join(th_b, g).filter(F.col("freq") >= F.col("min_count")).select(*g, "items", "freq")
-        )
-        if level.isEmpty():
+        cands, n_cands = bounded_broadcast(cands)
+        if n_cands == 0:
             break
+        counted = _count_level(cands, l1_b, reduced, k, g, longest)
+        level = cut_lineage(frequent(counted, ["items"]))
         levels.append(level)
-        prev = level
+        # A level is never larger than its candidate set, which was checked.
+        prev = F.broadcast(level) if n_cands <= broadcast_limit(baskets.sparkSession) else level
         k += 1
     return _union(levels, group_cols)
 
