@@ -6,6 +6,7 @@ registering the checkpoint directory that the session already names.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark import StorageLevel
@@ -37,7 +38,12 @@ def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> tuple[DataF
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the session names, registered on the context."""
+    """The shared checkpoint folder the session names, registered on the context.
+
+    When the session names none and runs in local mode (one machine is the
+    whole cluster), a fresh scratch folder is registered; on a real cluster an
+    unset folder stays unset and callers fall back or fail loudly.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -46,6 +52,9 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="basketlab-checkpoints-"))
+        return sc.getCheckpointDir()
     return None
 
 
