@@ -178,6 +178,53 @@ def all_subsets(transactions: DataFrame, keep: Sequence[str], min_size: int = 2)
     return subs.filter(F.size("_sub") >= min_size)
 
 
+# Subsets are keyed on a bit mask over positions in the group's sorted list
+# of frequent items when the list fits in a signed long.
+MASK_MAX_ITEMS = 62
+
+
+def _subset_mask_expr(max_size: int) -> Column:
+    """Bit mask of the subset that local mask ``_m`` picks from positions ``_p``.
+
+    Unrolled over at most ``max_size`` positions so it stays a plain
+    code-generated expression (no lambda per subset row).
+    """
+    terms = [
+        f"IF(size(_p) > {i}, shiftleft(CAST(shiftright(_m, {i}) & 1 AS BIGINT), element_at(_p, {i + 1})), 0L)"
+        for i in range(max_size)
+    ]
+    return F.expr(" | ".join(terms))
+
+
+def count_all_subsets_by_mask(
+    reduced: DataFrame, frequent_lists: DataFrame, g: list[str], max_size: int | None, longest: int
+) -> DataFrame:
+    """Weighted counts of every subset (size >= 2) of short transactions.
+
+    ``frequent_lists`` holds each group's sorted frequent items ``_f`` (at most
+    MASK_MAX_ITEMS); every transaction's items are in its group's list.  A
+    transaction of t items explodes into its 2^t - 1 local masks; each maps to
+    a global mask over ``_f`` positions, so the shuffle key is (group, long).
+    Only the counted masks are decoded back to item arrays.  Columns: groups,
+    ``_k`` (mask), ``freq``.
+    """
+    positions = reduced.join(frequent_lists, g).select(
+        *g, "_w", F.expr("transform(items, x -> array_position(_f, x) - 1)").alias("_p")
+    )
+    masks = positions.select(*g, "_w", "_p", F.explode(F.expr("sequence(1, shiftleft(1, size(_p)) - 1)")).alias("_m"))
+    wanted = F.expr("bit_count(_m)") >= 2
+    if max_size is not None:
+        wanted = wanted & (F.expr("bit_count(_m)") <= max_size)
+    keyed = masks.filter(wanted).select(*g, "_w", _subset_mask_expr(longest).alias("_k"))
+    return keyed.groupBy(*g, "_k").agg(F.sum("_w").alias("freq"))
+
+
+def decode_masks(counted: DataFrame, frequent_lists: DataFrame, g: list[str]) -> DataFrame:
+    """Item arrays of mask-keyed sets: the ``_f`` items whose bit is set."""
+    joined = counted.join(frequent_lists, g)
+    return joined.select(*g, F.expr("filter(_f, (x, i) -> (shiftright(_k, i) & 1) = 1)").alias("items"), "freq")
+
+
 def _count_level(
     cands: DataFrame, item_freq: DataFrame, transactions: DataFrame, k: int, g: list[str], longest: int
 ) -> DataFrame:
@@ -289,6 +336,11 @@ def mine_itemsets(
     expansion_ok = (stats["expansion"] or 0) <= ALL_SUBSETS_MEAN_ROWS * max(stats["rows"], 1)
     if longest <= ALL_SUBSETS_MAX_SIZE and expansion_ok:
         # Short transactions: count every subset of size >= 2 in one pass.
+        widest = frequent_lists.agg(F.max(F.size("_f"))).first()[0] or 0
+        if widest <= MASK_MAX_ITEMS:
+            counted = count_all_subsets_by_mask(reduced, frequent_lists, g, max_size, longest)
+            levels.append(decode_masks(frequent(counted, ["_k"]), frequent_lists, g))
+            return _union(levels, group_cols)
         subs = all_subsets(reduced, [*g, "_w"])
         if max_size is not None:
             subs = subs.filter(F.size("_sub") <= max_size)

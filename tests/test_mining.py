@@ -155,3 +155,15 @@ def test_subset_generators_enumerate_exactly(spark):
     every = mining.all_subsets(df, [], min_size=2).collect()
     assert len(every) == 11 and all(list(r._sub) == sorted(r._sub) for r in every)
     assert mining.max_expandable_size(2) == 23
+
+
+@pytest.mark.parametrize("grouped", [False, True])
+def test_single_pass_array_keys_match_mask_keys(spark, monkeypatch, grouped):
+    rows = _random_baskets(8, 300, groups=("hot", "a"), long_basket=False)
+    baskets = _df(spark, rows)
+    group_cols = ["g"] if grouped else []
+    thresholds = mining.support_thresholds(baskets, 0.05, "ceil", group_cols)
+    by_mask = _as_dict(mining.mine_itemsets(baskets, thresholds, group_cols).collect(), group=grouped)
+    monkeypatch.setattr(mining, "MASK_MAX_ITEMS", 0)
+    by_array = _as_dict(mining.mine_itemsets(baskets, thresholds, group_cols).collect(), group=grouped)
+    assert by_mask == by_array and by_mask
