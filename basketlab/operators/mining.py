@@ -162,7 +162,7 @@ def k_subsets(transactions: DataFrame, k: int, keep: Sequence[str]) -> DataFrame
 # from one row) and the expansion averages at most ALL_SUBSETS_MEAN_ROWS rows
 # per transaction; otherwise mining goes level by level.
 ALL_SUBSETS_MAX_SIZE = 16
-ALL_SUBSETS_MEAN_ROWS = 64
+ALL_SUBSETS_MEAN_ROWS = 128
 
 
 def all_subsets(transactions: DataFrame, keep: Sequence[str], min_size: int = 2) -> DataFrame:
