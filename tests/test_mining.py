@@ -167,3 +167,17 @@ def test_single_pass_array_keys_match_mask_keys(spark, monkeypatch, grouped):
     monkeypatch.setattr(mining, "MASK_MAX_ITEMS", 0)
     by_array = _as_dict(mining.mine_itemsets(baskets, thresholds, group_cols).collect(), group=grouped)
     assert by_mask == by_array and by_mask
+
+
+@pytest.mark.parametrize("array_max", [10_000, 0])
+def test_reduce_to_merges_equal_reduced_baskets(spark, monkeypatch, array_max):
+    from basketlab.operators import pairs
+
+    monkeypatch.setattr(pairs, "ARRAY_MAX_ITEMS", array_max)
+    rows = [(["a", "b", "c"],), (["a", "b"],), (["b", "a", "x"],), (["c"],), ([],), (["a", "b", "c"],)]
+    baskets = spark.createDataFrame(rows, "items array<string>")
+    items = spark.createDataFrame([("a",), ("b",), ("c",)], "item string")
+    got = {tuple(r.items): r._w for r in pairs.reduce_to(baskets, items).collect()}
+    assert got == {("a", "b", "c"): 2, ("a", "b"): 2}
+    counts = {(r.item_a, r.item_b): r.freq for r in pairs.pair_counts(pairs.reduce_to(baskets, items)).collect()}
+    assert counts == {("a", "b"): 4, ("a", "c"): 2, ("b", "c"): 2}
