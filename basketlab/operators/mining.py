@@ -339,13 +339,13 @@ def mine_itemsets(
         widest = frequent_lists.agg(F.max(F.size("_f"))).first()[0] or 0
         if widest <= MASK_MAX_ITEMS:
             counted = count_all_subsets_by_mask(reduced, frequent_lists, g, max_size, longest)
-            levels.append(decode_masks(frequent(counted, ["_k"]), frequent_lists, g))
+            levels.append(cut_lineage(decode_masks(frequent(counted, ["_k"]), frequent_lists, g)))
             return _union(levels, group_cols)
         subs = all_subsets(reduced, [*g, "_w"])
         if max_size is not None:
             subs = subs.filter(F.size("_sub") <= max_size)
         counted = subs.groupBy(*g, F.col("_sub").alias("items")).agg(F.sum("_w").alias("freq"))
-        levels.append(frequent(counted, ["items"]))
+        levels.append(cut_lineage(frequent(counted, ["items"])))
         return _union(levels, group_cols)
 
     prev = levels[0] if n_items > broadcast_limit(baskets.sparkSession) else F.broadcast(levels[0])

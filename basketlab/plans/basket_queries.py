@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from basketlab.operators import mining, recommend
 from basketlab.operators import rules as rule_ops
-from basketlab.operators.quality import answer_quality
 from basketlab.operators.scoring import agreement, recommendation_accuracy as accuracy_of
 from basketlab.plans import jobs
 from basketlab.plans.model import (
@@ -293,8 +292,6 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommendation_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of answered profiles whose shipped recommendation equals the answer."""
     raw_answers = load_named(spark, data_dir, "answer_lines")
-    checks = answer_quality(raw_answers, load_named(spark, data_dir, "profile_lines"))
-    jobs.log.info("answer checks: %s", {r["fault"]: r["n"] for r in checks.collect()})
     return accuracy_of(recommend_top1(spark, data_dir), parse_answers(raw_answers))
 
 
