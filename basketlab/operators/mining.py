@@ -90,6 +90,36 @@ def frequent_items(baskets: DataFrame, thresholds: DataFrame, group_cols: Sequen
     return joined.filter(F.col("freq") >= F.col("min_count")).select(*group_cols, "item", "freq")
 
 
+# Up to this many allowed (group, item) pairs are shipped to every task as one
+# sorted array per group and intersected with each basket in place; more go
+# through a join.
+ARRAY_MAX_ITEMS = 10_000
+
+
+def reduce_transactions(tx: DataFrame, items: DataFrame, g: Sequence[str], min_size: int = 2) -> DataFrame:
+    """Weighted transactions reduced to allowed items, equal ones merged.
+
+    ``tx`` has the group columns ``g``, ``items`` and a weight ``_w``;
+    ``items`` lists the allowed ``(g..., item)``.  Reduced sets with fewer
+    than ``min_size`` items are dropped.  A small allowed list is intersected
+    with each transaction where it lies.  A large one is joined to the
+    exploded transactions instead (broadcast only under the checked size
+    limit), after equal transactions are merged, so no list of all items is
+    gathered in one place.  Columns: ``g...``, ``items``, ``_w``.
+    """
+    g = list(g)
+    allowed, n = bounded_broadcast(items.select(*g, "item").distinct())
+    if n <= ARRAY_MAX_ITEMS:
+        lists = F.broadcast(allowed.groupBy(*g).agg(F.array_sort(F.collect_list("item")).alias("_u")))
+        reduced = tx.join(lists, g).select(*g, F.array_sort(F.array_intersect("items", "_u")).alias("items"), "_w")
+    else:
+        merged = tx.groupBy(*g, F.col("items").alias("_t")).agg(F.sum("_w").alias("_w"))
+        kept = merged.select(*g, "_t", "_w", F.explode("_t").alias("item")).join(allowed, [*g, "item"])
+        reduced = kept.groupBy(*g, "_t", "_w").agg(F.array_sort(F.collect_list("item")).alias("items"))
+    out = reduced.filter(F.size("items") >= min_size).groupBy(*g, "items").agg(F.sum("_w").alias("_w"))
+    return out.select(*g, "items", F.col("_w").cast("long").alias("_w"))
+
+
 def _with_group(df: DataFrame, group_cols: Sequence[str]) -> tuple[DataFrame, list[str]]:
     if group_cols:
         return df, list(group_cols)
@@ -391,18 +421,8 @@ def count_itemsets(
     w = F.col(weight_col).cast("long") if weight_col else F.lit(1).cast("long")
     tx = b.select(*g, "items", w.alias("_w"))
 
-    universe, _ = bounded_broadcast(
-        sets.select(*g, F.explode("items").alias("item"))
-        .groupBy(*g)
-        .agg(F.array_sort(F.collect_set("item")).alias("_u"))
-    )
-    reduced = cut_lineage(
-        tx.join(universe, g)
-        .select(*g, F.array_sort(F.array_intersect("items", "_u")).alias("items"), "_w")
-        .filter(F.size("items") >= 1)
-        .groupBy(*g, "items")
-        .agg(F.sum("_w").alias("_w"))
-    )
+    listed = sets.select(*g, F.explode("items").alias("item"))
+    reduced = cut_lineage(reduce_transactions(tx, listed, g, min_size=1))
     freq_of_item = item_counts(reduced, g, "_w")
     non_empty = sets.filter(F.size("items") > 0)
     anchored = _anchor_on_rarest(non_empty, freq_of_item, g)

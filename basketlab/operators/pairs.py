@@ -10,40 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlab.runtime import bounded_broadcast, cut_lineage
-
-
-# Up to this many allowed items are shipped to every task as one sorted array
-# and intersected with each basket in place; more go through a join.
-ARRAY_MAX_ITEMS = 10_000
+from basketlab.operators.mining import reduce_transactions
+from basketlab.runtime import cut_lineage
 
 
 def reduce_to(baskets: DataFrame, items: DataFrame, min_size: int = 2) -> DataFrame:
     """Weighted transactions: baskets reduced to ``items`` (item), equal ones merged.
 
-    Columns: items (canonical), _w (number of baskets).  A small item list is
-    intersected with each basket where it lies (no shuffle before the merge).
-    A large one is joined to the exploded baskets instead (broadcast only
-    under the checked size limit), after identical baskets are merged, so no
-    list of all items is gathered in one place.
+    Columns: items (canonical), _w (number of baskets).
     """
-    allowed, n = bounded_broadcast(items.select("item").distinct())
-    if n <= ARRAY_MAX_ITEMS:
-        # One row holding the sorted list, attached to every basket by a
-        # broadcast equi-join on a constant key.
-        listed = allowed.groupBy(F.lit(0).alias("_k")).agg(F.array_sort(F.collect_list("item")).alias("_u"))
-        keyed = baskets.select(F.lit(0).alias("_k"), "items")
-        reduced = keyed.join(F.broadcast(listed), "_k").select(
-            F.array_sort(F.array_intersect("items", "_u")).alias("items")
-        )
-        weighted = reduced.select("items", F.lit(1).cast("long").alias("_w"))
-    else:
-        merged = baskets.groupBy(F.col("items").alias("_basket")).agg(F.count(F.lit(1)).alias("_w"))
-        exploded = merged.select("_basket", "_w", F.explode("_basket").alias("item"))
-        kept = exploded.join(allowed, "item")
-        weighted = kept.groupBy("_basket", "_w").agg(F.array_sort(F.collect_list("item")).alias("items"))
-    out = weighted.filter(F.size("items") >= min_size).groupBy("items").agg(F.sum("_w").alias("_w"))
-    return out.select("items", F.col("_w").cast("long").alias("_w"))
+    tx = baskets.select(F.lit(0).alias("_g"), "items", F.lit(1).cast("long").alias("_w"))
+    listed = items.select(F.lit(0).alias("_g"), "item")
+    return reduce_transactions(tx, listed, ["_g"], min_size).drop("_g")
 
 
 def pair_counts(transactions: DataFrame) -> DataFrame:

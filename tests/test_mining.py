@@ -128,7 +128,9 @@ def test_fpgrowth_agrees_with_level_wise(spark):
     assert fp == frequent_itemsets([items for _, items in rows], 12)
 
 
-def test_count_itemsets_includes_zero_and_empty_sets(spark):
+@pytest.mark.parametrize("array_max", [10_000, 0])
+def test_count_itemsets_includes_zero_and_empty_sets(spark, monkeypatch, array_max):
+    monkeypatch.setattr(mining, "ARRAY_MAX_ITEMS", array_max)
     rows = _random_baskets(7, 150)
     baskets = _df(spark, rows).select("items")
     wanted = [["i00"], ["i00", "i01"], ["i00", "i01", "i02"], ["never"], [], ["i03", "x y"]]
@@ -173,7 +175,7 @@ def test_single_pass_array_keys_match_mask_keys(spark, monkeypatch, grouped):
 def test_reduce_to_merges_equal_reduced_baskets(spark, monkeypatch, array_max):
     from basketlab.operators import pairs
 
-    monkeypatch.setattr(pairs, "ARRAY_MAX_ITEMS", array_max)
+    monkeypatch.setattr(mining, "ARRAY_MAX_ITEMS", array_max)
     rows = [(["a", "b", "c"],), (["a", "b"],), (["b", "a", "x"],), (["c"],), ([],), (["a", "b", "c"],)]
     baskets = spark.createDataFrame(rows, "items array<string>")
     items = spark.createDataFrame([("a",), ("b",), ("c",)], "item string")
