@@ -6,6 +6,7 @@ registering the checkpoint directory that the session already names.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -37,47 +38,45 @@ def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> tuple[DataF
     return (F.broadcast(df) if n <= limit else df), n
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
+def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the session names, registered on the context.
 
-    When the session names none and runs in local mode (one machine is the
-    whole cluster), a fresh scratch folder is registered; on a real cluster an
-    unset folder stays unset and callers fall back or fail loudly.
+    A session that runs in one process (master ``local`` or ``local[n]``) and
+    names none gets a fresh scratch folder.  Any other session must name one
+    that all its executors can reach.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    if sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="basketlab-checkpoints-"))
+    if sc.getCheckpointDir():
         return sc.getCheckpointDir()
-    return None
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+        configured = tempfile.mkdtemp(prefix="basketlab-checkpoints-")
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir()
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` and cut its lineage.
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 
-    Uses a reliable ``checkpoint()`` into the session's shared checkpoint folder,
-    which survives the loss of executors.  Without a configured folder the
-    table is persisted (memory and disk) and recomputed from lineage on loss.
+    The written copy survives the loss of executors.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    df.count()
-    return df
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def shared_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the session's shared checkpoint folder."""
-    base = checkpoint_dir(spark)
-    if not base:
-        raise RuntimeError(
-            "No shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
-            "to a location every executor can reach."
-        )
-    return f"{base.rstrip('/')}/basketlab/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{checkpoint_dir(spark).rstrip('/')}/basketlab/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def saved_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet in the shared checkpoint folder and read it back.
+
+    Like :func:`cut_lineage`, but later reads can skip columns and the planner
+    knows the table's size.
+    """
+    path = shared_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
