@@ -46,9 +46,10 @@ def exact_duplicates(docs: DataFrame, digest: Column | None = None, salts: int =
     texts = texts.withColumn("digest", F.col("text_sha256") if digest is None else digest)
     repeated = texts.groupBy("digest").count().where("count > 1").select("digest", F.lit(True).alias("repeated"))
     # Saved, so that both sides of the join below come straight from a shuffle
-    # and Spark can split the partition of a very frequent text.
+    # and Spark can split the partition of a very frequent text.  The list grows
+    # with the corpus, so it is merged rather than broadcast, whatever its size.
     repeated = saved_table(repeated, "repeated-digests")
-    marked = texts.join(repeated, "digest", "left")
+    marked = texts.join(repeated.hint("merge"), "digest", "left")
     marked = marked.withColumn("text", F.when(F.col("repeated"), F.col("text")))
     marked = saved_table(marked, "marked-documents")
 
