@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlab.llm import exact_dedup, url_filter
+from basketlab.llm import exact_dedup, url_filter, warc
 from basketlab.sources.tables import table_path
 
 URL_RULES = (
@@ -30,3 +30,9 @@ def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document stands for each group of identical texts."""
     return exact_dedup.exact_duplicates(_table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crawled pages written to web archives, equal content once, and read back."""
+    manifest = warc.write_archives(_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return warc.read_archives(manifest).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "intact")
