@@ -6,8 +6,9 @@ Each function takes ``(spark, data_dir)`` and returns a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from basketlab.llm import exact_dedup, url_filter, warc
+from basketlab.llm import exact_dedup, packing, secret_scan, url_filter, warc
 from basketlab.sources.tables import table_path
 
 URL_RULES = (
@@ -36,3 +37,15 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crawled pages written to web archives, equal content once, and read back."""
     manifest = warc.write_archives(_table(spark, data_dir, "pages").select("page_id", "url", "html"))
     return warc.read_archives(manifest).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "intact")
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as token sequences of up to 1024, with a checksum of each piece."""
+    pieces = packing.pack_documents(_table(spark, data_dir, "documents"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials and random strings in every document."""
+    found = secret_scan.scan_secrets(_table(spark, data_dir, "documents"))
+    return found.withColumn("base_sha256", F.sha2("pattern_spans", 256))

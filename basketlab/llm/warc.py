@@ -216,7 +216,8 @@ def read_archives(manifest: DataFrame) -> DataFrame:
                     yield pd.DataFrame(rows, columns=columns)
 
     columns = ["page_id", "url", "record_type", "refers_to", "payload_bytes", "payload_digest", "payload", "intact"]
-    found = manifest.repartition("archive").mapInPandas(
+    # As many tasks as archives: by their few manifest rows, Spark would merge them all into one.
+    found = manifest.repartition(max(1, manifest.count())).mapInPandas(
         read,
         "page_id string, url string, record_type string, refers_to string, payload_bytes long, payload_digest string, "
         "payload binary, intact boolean",
