@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from collections import deque
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -26,50 +27,77 @@ from basketlab.llm.wordhash import text_blocks
 # fullest from the emptiest.  Bounds memory where no two documents fit together.
 MAX_OPEN_WINDOWS = 4096
 
-_BLOCK_BYTES = 8 << 20
-_KNOWN_PIECES = 400_000
+_BLOCK_BYTES = 4 << 20
+_KNOWN_PIECES = 300_000
+_ENCODE_AT_ONCE = 20_000
+
+
+def _bytes(*ranges: range) -> np.ndarray:
+    """A table of 256 that is true for the given byte values."""
+    table = np.zeros(256, dtype=bool)
+    for values in ranges:
+        table[values] = True
+    return table
+
+
+_LETTER = _bytes(range(0x41, 0x5B), range(0x61, 0x7B))
+# ASCII marks but the apostrophe, which contractions hold.
+_MARK = _bytes(range(0x21, 0x27), range(0x28, 0x30), range(0x3A, 0x41), range(0x5B, 0x61), range(0x7B, 0x7F))
+# No white space begins with these; 0xC3 leads the accented Latin letters.
+_VISIBLE = _bytes(range(0x21, 0x7F), range(0xC3, 0xC4))
 
 
 class TextTokenizer:
     """Token ids of whole texts, from a byte-level BPE file of the tokenizers library.
 
-    Such a tokenizer never joins a space, or what stands before it, with the
-    visible character that follows the space's word start.  So texts are cut
-    before each space that a common character follows, and every distinct piece
-    is encoded once; the ids are those of the whole text.
+    No token of such a vocabulary reaches across a word's end: the place before a
+    space that a visible character follows, between a letter and a mark, or
+    between a visible character and a line feed.  Texts are cut there, and each
+    distinct piece is encoded only once; the ids are those of the whole text.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[bytes, np.ndarray] = {}
-
-    def _ids_of(self, pieces: list[bytes]) -> list[np.ndarray]:
-        new = [piece for piece in pieces if piece not in self.known]
-        if len(self.known) + len(new) > _KNOWN_PIECES:
-            self.known, new = {}, pieces
-        found = self.tokenizer.encode_batch_fast([piece.decode() for piece in new], add_special_tokens=False)
-        self.known.update((piece, np.array(x.ids, dtype=np.uint32)) for piece, x in zip(new, found, strict=True))
-        return [self.known[piece] for piece in pieces]
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[bytes, int] = {}
+        self.ids = np.empty(0, dtype=np.uint32)
+        self.starts = np.zeros(1, dtype=np.int64)  # of each known piece's ids, and the end of the last
+
+    def _learn(self, pieces: list[bytes]) -> None:
+        ids, lengths = [self.ids], [np.diff(self.starts)]
+        for k in range(0, len(pieces), _ENCODE_AT_ONCE):
+            part = [piece.decode() for piece in pieces[k : k + _ENCODE_AT_ONCE]]
+            found = [x.ids for x in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+            lengths.append(np.fromiter(map(len, found), np.int64, len(found)))
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
+        self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces)), strict=True))
+        self.ids = np.concatenate(ids)
+        self.starts = np.concatenate(([0], np.cumsum(np.concatenate(lengths))))
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts of a block in one array, and where each text's begin."""
-        follows = np.zeros(256, dtype=bool)
-        follows[0x21:0x7F] = True
-        follows[0xC3] = True  # leads the accented Latin letters
-        inside = np.flatnonzero((data[:-1] == 0x20) & follows[data[1:]]) if len(data) else np.empty(0, np.int64)
-        cuts = np.unique(np.concatenate((inside, offsets)))
-        pieces = pa.LargeBinaryArray.from_buffers(
-            pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))]
-        )
-        coded = pieces.dictionary_encode()
-        ids = self._ids_of(coded.dictionary.to_pylist())
-        lengths = np.array([len(x) for x in ids], dtype=np.int64)
-        starts = np.concatenate(([0], np.cumsum(lengths)))
-        flat = np.concatenate(ids) if ids else np.empty(0, np.uint32)
-        code = np.asarray(coded.indices)
-        ends = np.concatenate(([0], np.cumsum(lengths[code])))
-        tokens = flat[np.arange(ends[-1]) + np.repeat(starts[code] - ends[:-1], lengths[code])]
+        left, right = data[:-1], data[1:]
+        cut = np.zeros(len(data) + 1, dtype=bool)
+        cut[1:-1] = (_LETTER[left] & _MARK[right]) | (_VISIBLE[left] & (right == 0x0A))
+        cut[: len(right)] |= (left == 0x20) & _VISIBLE[right]
+        cut[offsets] = True
+        cuts = np.flatnonzero(cut)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(np.ascontiguousarray(data))]
+        coded = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        pieces = coded.dictionary.to_pylist()
+        new = [piece for piece in pieces if piece not in self.known]
+        if len(self.known) + len(new) > _KNOWN_PIECES:
+            self._forget()
+            new = pieces
+        self._learn(new)
+        piece = np.fromiter((self.known[piece] for piece in pieces), np.int64, len(pieces))[np.asarray(coded.indices)]
+        starts = self.starts[piece]
+        lengths = self.starts[piece + 1] - starts
+        ends = np.concatenate(([0], np.cumsum(lengths)))
+        tokens = self.ids[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], lengths)]
         return tokens, ends[np.searchsorted(cuts, offsets)]
 
 
