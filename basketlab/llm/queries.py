@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlab.llm import exact_dedup, packing, secret_scan, url_filter, warc
+from basketlab.llm import exact_dedup, jaccard_join, packing, secret_scan, url_filter, warc
 from basketlab.sources.tables import table_path
 
 URL_RULES = (
@@ -28,6 +28,11 @@ def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_filter.judge_urls(_table(spark, data_dir, "pages"), URL_RULES)
 
 
+def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 85 % of their four-word shingles, directly or through others."""
+    return jaccard_join.near_duplicates(_table(spark, data_dir, "documents"), width=4, percent=85)
+
+
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document stands for each group of identical texts."""
     return exact_dedup.exact_duplicates(_table(spark, data_dir, "documents"))
