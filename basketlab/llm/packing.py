@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from collections import deque
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 from typing import NamedTuple
 
@@ -27,7 +28,7 @@ from basketlab.llm.wordhash import text_blocks
 # fullest from the emptiest.  Bounds memory where no two documents fit together.
 MAX_OPEN_WINDOWS = 4096
 
-_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES = 2 << 20
 _KNOWN_PIECES = 300_000
 _ENCODE_AT_ONCE = 20_000
 
@@ -101,6 +102,13 @@ class TextTokenizer:
         return tokens, ends[np.searchsorted(cuts, offsets)]
 
 
+@lru_cache(maxsize=1)
+def load_tokenizer(path: str) -> TextTokenizer:
+    """One tokenizer per Python worker, so that later tasks know the pieces of earlier ones."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
+    return TextTokenizer(path)
+
+
 class Piece(NamedTuple):
     """A run of one document's tokens."""
 
@@ -215,7 +223,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, size: int
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = TextTokenizer(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+        tokenizer = load_tokenizer(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
         packer = SumOfSquaresPacker(size)
         sequence = TaskContext.get().partitionId() << 33
         end = np.array([end_id], dtype=np.uint32)
