@@ -14,6 +14,7 @@ a text cost a thousand rows, not half a million pairs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -184,14 +185,24 @@ def _fingerprints(docs: DataFrame, order, width: int) -> DataFrame:
     return docs.mapInArrow(fingerprint, schema)
 
 
-def _groups(prefixes: DataFrame) -> DataFrame:
-    """Groups such that any two documents with a common prefix token share one: ``group, doc_id, n_shingles``.
+def _groups(prefixes: DataFrame, percent: int) -> DataFrame:
+    """Groups in which any two documents meet that may be similar: ``group, doc_id, n_shingles``.
 
-    A token's group is the smallest token that one of its documents also holds, so
-    the many tokens that near copies have in common lead to one group or a few.
+    Such documents have a common prefix token, and sizes that differ by no more
+    than the similarity allows.  A token's group is the smallest token that one of
+    its documents also holds, so the many tokens that near copies have in common
+    lead to one group or a few.
     """
     tokens = prefixes.select("doc_id", "n_shingles", F.explode("prefix").alias("token"))
     repeated = tokens.groupBy("token").count().where("count > 1").select("token")
+    tokens = tokens.join(repeated.hint("merge"), "token")
+    # Sizes fall into bands as wide as the largest ratio of two similar sets, so
+    # these lie in the same band or in neighbours.  Each document takes its token
+    # to its own band and the next.
+    band = F.floor(F.log("n_shingles") / (1.000001 * math.log(100 / percent) + 1e-9))
+    tokens = tokens.withColumn("band", F.explode(F.array(band, band + 1)))
+    tokens = saved_table(tokens.select(F.xxhash64("token", "band").alias("token"), "doc_id", "n_shingles"), "banded-tokens")
+    repeated = tokens.groupBy("token").count().where("count > 1").select("token")
     tokens = saved_table(tokens.join(repeated.hint("merge"), "token"), "shared-tokens")
     smallest = tokens.groupBy("doc_id").agg(F.min("token").alias("smallest"))
     group = tokens.join(smallest, "doc_id").groupBy("token").agg(F.min("smallest").alias("group"))
@@ -231,7 +242,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     key = ["n_shingles", "print1", "print2"]
     classes = saved_table(prints.where("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("class_id")), "shingle-classes")
     first = classes.select(F.col("class_id").alias("doc_id"))
-    groups = _in_blocks(_groups(prints.join(first.hint("merge"), "doc_id", "left_semi")))
+    groups = _in_blocks(_groups(prints.join(first.hint("merge"), "doc_id", "left_semi"), percent))
 
     def link(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
