@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlab.llm import exact_dedup, jaccard_join, packing, secret_scan, url_filter, warc
+from basketlab.llm import decontaminate, exact_dedup, jaccard_join, packing, secret_scan, url_filter, warc
 from basketlab.sources.tables import table_path
 
 URL_RULES = (
@@ -38,6 +38,11 @@ def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.exact_duplicates(_table(spark, data_dir, "documents"))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, whole or in pieces."""
+    return decontaminate.contaminated_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crawled pages written to web archives, equal content once, and read back."""
     manifest = warc.write_archives(_table(spark, data_dir, "pages").select("page_id", "url", "html"))
