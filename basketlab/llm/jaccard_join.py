@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlab.llm.components import connected_components
+from basketlab.llm.counters import total_counts
 from basketlab.llm.wordhash import distinct_per_text, mix, shingle_hashes, text_blocks, word_hashes, word_spans
 from basketlab.runtime import saved_table
 
@@ -30,7 +31,6 @@ from basketlab.runtime import saved_table
 # places.  More make the estimate sharper on a larger corpus; results don't
 # depend on it.
 SKETCH_BITS = 21
-_SLICE_BITS = 13
 
 # A prefix may ask for up to this many shared tokens.
 MAX_SHARED = 4
@@ -88,32 +88,13 @@ class ShingleOrder:
 def shingle_order(docs: DataFrame, width: int, percent: int) -> ShingleOrder:
     """Count the shingles of all documents into the shared counters."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batch: pa.RecordBatch) -> np.ndarray:
         counts = np.zeros(1 << SKETCH_BITS, dtype=np.int64)
-        for batch in batches:
-            for _, hashes, _ in shingle_sets(batch["text"], width):
-                counts += np.bincount((hashes >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), minlength=len(counts))
-        yield slices(enumerate(np.minimum(counts, 2**32 - 1).astype("<u4").reshape(-1, 1 << _SLICE_BITS)), "<u4")
+        for _, hashes, _ in shingle_sets(batch["text"], width):
+            counts += np.bincount((hashes >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), minlength=len(counts))
+        return counts
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for place, counts in zip(batch["slice"].to_pylist(), batch["counts"], strict=True):
-                total[place] = total.get(place, 0) + np.frombuffer(counts.as_buffer(), dtype="<u4").astype("<u8")
-        yield slices(total.items(), "<u8")
-
-    def slices(items, kind: str) -> pa.RecordBatch:
-        found = [(place, counts.astype(kind).tobytes()) for place, counts in items]
-        return pa.RecordBatch.from_arrays(
-            [pa.array([x[0] for x in found], pa.int32()), pa.array([x[1] for x in found], pa.binary())], ["slice", "counts"]
-        )
-
-    schema = "slice int, counts binary"
-    counted = docs.select("text").mapInArrow(count, schema).repartition("slice").mapInArrow(add, schema)
-    counts = np.zeros((1 << SKETCH_BITS - _SLICE_BITS, 1 << _SLICE_BITS), dtype=np.int64)
-    for place, part in counted.collect():  # as many bytes at any corpus size
-        counts[place] = np.frombuffer(part, dtype="<u8")
-    return ShingleOrder(counts.reshape(-1), percent)
+    return ShingleOrder(total_counts(docs.select("text"), count, 1 << SKETCH_BITS), percent)
 
 
 def _roots(linked: np.ndarray) -> np.ndarray:

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlab.llm import decontaminate, exact_dedup, jaccard_join, packing, secret_scan, url_filter, warc
+from basketlab.llm import decontaminate, exact_dedup, jaccard_join, language, packing, secret_scan, toxicity, url_filter, warc
 from basketlab.sources.tables import table_path
 
 URL_RULES = (
@@ -18,6 +18,8 @@ URL_RULES = (
     url_filter.UrlRule("allow", "org", "/fr/"),
 )
 
+LANGUAGES = ("en", "de", "fr", "es")
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -33,6 +35,11 @@ def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join.near_duplicates(_table(spark, data_dir, "documents"), width=4, percent=85)
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, and whether it is sure enough to keep."""
+    return language.identify_languages(_table(spark, data_dir, "documents"), LANGUAGES)
+
+
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document stands for each group of identical texts."""
     return exact_dedup.exact_duplicates(_table(spark, data_dir, "documents"))
@@ -59,3 +66,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials and random strings in every document."""
     found = secret_scan.scan_secrets(_table(spark, data_dir, "documents"))
     return found.withColumn("base_sha256", F.sha2("pattern_spans", 256))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from the labelled ones."""
+    return toxicity.score_toxicity(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
