@@ -18,6 +18,7 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,9 @@ from basketlab.runtime import saved_table
 # depend on it.
 SKETCH_BITS = 21
 
+# Documents without near copies are told by 2 ** ID_BITS hashed ids.
+ID_BITS = 22
+
 # A prefix may ask for up to this many shared tokens.
 MAX_SHARED = 4
 
@@ -201,6 +205,30 @@ def _in_blocks(groups: DataFrame) -> DataFrame:
     return placed.select("group", F.least("own", "met").alias("left"), F.greatest("own", "met").alias("right"), "doc_id")
 
 
+def _with_texts(groups: DataFrame, docs: DataFrame) -> DataFrame:
+    """Adds the texts to documents in groups.
+
+    Most documents are in no group.  A table of hashed ids tells nearly all of
+    those, so that their texts aren't shuffled for the join.
+    """
+
+    def place(doc_ids: np.ndarray) -> np.ndarray:
+        return (mix(doc_ids.astype(np.int64).view(np.uint64)) >> np.uint64(64 - ID_BITS)).astype(np.int64)
+
+    def count(batch: pa.RecordBatch) -> np.ndarray:
+        return np.bincount(place(np.asarray(batch["doc_id"])), minlength=1 << ID_BITS)
+
+    grouped = np.packbits(total_counts(groups.select("doc_id"), count, 1 << ID_BITS) > 0)
+    sent = docs.sparkSession.sparkContext.broadcast(grouped)
+
+    @F.pandas_udf("boolean")
+    def may_be_grouped(doc_ids: pd.Series) -> pd.Series:
+        at = place(doc_ids.to_numpy())
+        return pd.Series((sent.value[at >> 3] >> (7 - (at & 7)) & 1).astype(bool))
+
+    return docs.where("doc_id is not null").where(may_be_grouped("doc_id")).join(groups.hint("merge"), "doc_id")
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id``.
 
@@ -232,8 +260,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         linked = roots != ids
         return pa.table({"a": ids[linked], "b": roots[linked]})
 
-    texts = docs.join(groups.hint("merge"), "doc_id")
-    links = texts.groupBy("group", "left", "right").applyInArrow(link, "a long, b long")
+    links = _with_texts(saved_table(groups, "compared-documents"), docs).groupBy("group", "left", "right").applyInArrow(link, "a long, b long")
     components = connected_components(links)
     found = classes.join(components, classes["class_id"] == components["node"], "left")
     found = saved_table(found.select(*key, F.coalesce("component", "class_id").alias("component_id")), "shingle-components")
