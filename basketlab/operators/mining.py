@@ -21,7 +21,6 @@ computed in double precision and raised to at least one basket.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -154,133 +153,6 @@ def _count_contained(anchored: DataFrame, transactions: DataFrame, g: list[str])
     return joined.groupBy(*g, F.col("_set").alias("items")).agg(F.sum("_w").alias("freq"))
 
 
-# A transaction is expanded into its k-subsets when it has at most this many;
-# larger ones go through the anchored containment join instead.
-SUBSET_EXPANSION_LIMIT = 256
-
-
-def max_expandable_size(k: int, limit: int = SUBSET_EXPANSION_LIMIT) -> int:
-    """Largest transaction size t with C(t, k) <= limit (at least k)."""
-    t = k
-    while math.comb(t + 1, k) <= limit:
-        t += 1
-    return t
-
-
-def k_subsets(transactions: DataFrame, k: int, keep: Sequence[str]) -> DataFrame:
-    """Every k-subset of each transaction's sorted ``items``, as ``_sub``.
-
-    Built by k explodes over increasing positions, so a transaction of size t
-    yields exactly C(t, k) rows, each subset sorted.  Transactions must hold at
-    least k items.
-    """
-    df = transactions.select(*keep, "items", F.array().cast("array<string>").alias("_sub"), F.lit(1).alias("_next"))
-    for step in range(k):
-        last_start = F.size("items") - F.lit(k - step) + 1
-        df = df.select(*keep, "items", "_sub", F.explode(F.sequence(F.col("_next"), last_start)).alias("_i"))
-        df = df.select(
-            *keep,
-            "items",
-            F.concat("_sub", F.array(F.element_at("items", F.col("_i")))).alias("_sub"),
-            (F.col("_i") + 1).alias("_next"),
-        )
-    return df.select(*keep, "_sub")
-
-
-# Every subset of every reduced transaction is enumerated in one pass when no
-# transaction holds more than ALL_SUBSETS_MAX_SIZE items (at most 2^16 rows
-# from one row) and the expansion averages at most ALL_SUBSETS_MEAN_ROWS rows
-# per transaction; otherwise mining goes level by level.
-ALL_SUBSETS_MAX_SIZE = 16
-ALL_SUBSETS_MEAN_ROWS = 128
-
-
-def all_subsets(transactions: DataFrame, keep: Sequence[str], min_size: int = 2) -> DataFrame:
-    """Every subset of each sorted ``items`` with at least ``min_size`` items, as ``_sub``.
-
-    A transaction of size t yields one row per bit mask in [1, 2^t), keeping
-    the items whose bit is set; subsets stay sorted.
-    """
-    masks = transactions.select(
-        *keep, "items", F.explode(F.expr("sequence(1, shiftleft(1, size(items)) - 1)")).alias("_m")
-    )
-    subs = masks.select(*keep, F.expr("filter(items, (x, i) -> (shiftright(_m, i) & 1) = 1)").alias("_sub"))
-    return subs.filter(F.size("_sub") >= min_size)
-
-
-# Subsets are keyed on a bit mask over positions in the group's sorted list
-# of frequent items when the list fits in a signed long.
-MASK_MAX_ITEMS = 62
-
-
-def _subset_mask_expr(max_size: int) -> Column:
-    """Bit mask of the subset that local mask ``_m`` picks from positions ``_p``.
-
-    Unrolled over at most ``max_size`` positions so it stays a plain
-    code-generated expression (no lambda per subset row).
-    """
-    terms = [
-        f"IF(size(_p) > {i}, shiftleft(CAST(shiftright(_m, {i}) & 1 AS BIGINT), element_at(_p, {i + 1})), 0L)"
-        for i in range(max_size)
-    ]
-    return F.expr(" | ".join(terms))
-
-
-def count_all_subsets_by_mask(
-    reduced: DataFrame, frequent_lists: DataFrame, g: list[str], max_size: int | None, longest: int
-) -> DataFrame:
-    """Weighted counts of every subset (size >= 2) of short transactions.
-
-    ``frequent_lists`` holds each group's sorted frequent items ``_f`` (at most
-    MASK_MAX_ITEMS); every transaction's items are in its group's list.  A
-    transaction of t items explodes into its 2^t - 1 local masks; each maps to
-    a global mask over ``_f`` positions, so the shuffle key is (group, long).
-    Only the counted masks are decoded back to item arrays.  Columns: groups,
-    ``_k`` (mask), ``freq``.
-    """
-    positions = reduced.join(frequent_lists, g).select(
-        *g, "_w", F.expr("transform(items, x -> array_position(_f, x) - 1)").alias("_p")
-    )
-    masks = positions.select(*g, "_w", "_p", F.explode(F.expr("sequence(1, shiftleft(1, size(_p)) - 1)")).alias("_m"))
-    wanted = F.expr("bit_count(_m)") >= 2
-    if max_size is not None:
-        wanted = wanted & (F.expr("bit_count(_m)") <= max_size)
-    keyed = masks.filter(wanted).select(*g, "_w", _subset_mask_expr(longest).alias("_k"))
-    return keyed.groupBy(*g, "_k").agg(F.sum("_w").alias("freq"))
-
-
-def decode_masks(counted: DataFrame, frequent_lists: DataFrame, g: list[str]) -> DataFrame:
-    """Item arrays of mask-keyed sets: the ``_f`` items whose bit is set."""
-    joined = counted.join(frequent_lists, g)
-    return joined.select(*g, F.expr("filter(_f, (x, i) -> (shiftright(_k, i) & 1) = 1)").alias("items"), "freq")
-
-
-def _count_level(
-    cands: DataFrame, item_freq: DataFrame, transactions: DataFrame, k: int, g: list[str], longest: int
-) -> DataFrame:
-    """Weighted counts of size-k candidates over transactions of size >= k.
-
-    Small transactions are expanded into their k-subsets and hash-joined to the
-    candidates (``cands`` is size-checked and broadcast by the caller); larger
-    ones meet the candidates through the anchored containment join.  Every
-    transaction takes exactly one of the two paths.  ``longest`` is the size
-    of the largest transaction; the anchored path is skipped when none is
-    too large to expand.
-    """
-    t_max = max_expandable_size(k)
-    sized = transactions.filter(F.size("items") >= k)
-    small = sized.filter(F.size("items") <= t_max)
-    keys = cands.select(*g, F.col("items").alias("_sub"))
-    subs = k_subsets(small, k, [*g, "_w"]).join(keys, [*g, "_sub"])
-    by_subsets = subs.groupBy(*g, F.col("_sub").alias("items")).agg(F.sum("_w").alias("freq"))
-    if longest <= t_max:
-        return by_subsets
-    large = sized.filter(F.size("items") > t_max)
-    by_anchor = _count_contained(_anchor_on_rarest(cands, item_freq, g), large, g)
-    both = by_subsets.unionByName(by_anchor)
-    return both.groupBy(*g, "items").agg(F.sum("freq").alias("freq"))
-
-
 def _candidates(prev: DataFrame, k: int, g: list[str]) -> DataFrame:
     """Size-k candidates from frequent (k-1)-sets sharing their first k-2 items."""
     a = prev.select(*g, F.col("items").alias("_a"))
@@ -357,26 +229,7 @@ def mine_itemsets(
         .groupBy(*g, "items")
         .agg(F.sum("_w").alias("_w"))
     )
-    stats = reduced.agg(
-        F.max(F.size("items")).alias("longest"),
-        F.sum(F.pow(F.lit(2.0), F.size("items"))).alias("expansion"),
-        F.count(F.lit(1)).alias("rows"),
-    ).first()
-    longest = stats["longest"] or 0
-    expansion_ok = (stats["expansion"] or 0) <= ALL_SUBSETS_MEAN_ROWS * max(stats["rows"], 1)
-    if longest <= ALL_SUBSETS_MAX_SIZE and expansion_ok:
-        # Short transactions: count every subset of size >= 2 in one pass.
-        widest = frequent_lists.agg(F.max(F.size("_f"))).first()[0] or 0
-        if widest <= MASK_MAX_ITEMS:
-            counted = count_all_subsets_by_mask(reduced, frequent_lists, g, max_size, longest)
-            levels.append(cut_lineage(decode_masks(frequent(counted, ["_k"]), frequent_lists, g)))
-            return _union(levels, group_cols)
-        subs = all_subsets(reduced, [*g, "_w"])
-        if max_size is not None:
-            subs = subs.filter(F.size("_sub") <= max_size)
-        counted = subs.groupBy(*g, F.col("_sub").alias("items")).agg(F.sum("_w").alias("freq"))
-        levels.append(cut_lineage(frequent(counted, ["items"])))
-        return _union(levels, group_cols)
+    longest = reduced.agg(F.max(F.size("items"))).first()[0] or 0
 
     prev = levels[0] if n_items > broadcast_limit(baskets.sparkSession) else F.broadcast(levels[0])
     k = 2
@@ -387,8 +240,10 @@ def mine_itemsets(
         cands, n_cands = bounded_broadcast(cands)
         if n_cands == 0:
             break
-        counted = _count_level(cands, l1_b, reduced, k, g, longest)
+        counted = _count_contained(_anchor_on_rarest(cands, l1_b, g), reduced.filter(F.size("items") >= k), g)
         level = cut_lineage(frequent(counted, ["items"]))
+        if level.isEmpty():
+            break
         levels.append(level)
         # A level is never larger than its candidate set, which was checked.
         prev = F.broadcast(level) if n_cands <= broadcast_limit(baskets.sparkSession) else level

@@ -1,6 +1,6 @@
-"""Approximate answers from a basket sample or a cardinality sketch.
+"""Approximate answers from cardinality sketches or a basket sample.
 
-Sampling is by basket id: a basket is kept when a hash of its id falls below
+The sketches read all baskets.  Sampling, for mining on part of the baskets, is by id: a basket is kept when a hash of its id falls below
 ``p`` of the hash range.  Redelivered copies share the id, so they are kept
 or dropped together and the de-duplication shuffle only sees the sample.
 The fraction is chosen from an absolute error target on shares:
@@ -17,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_HASH_BUCKETS = 1 << 24
 DEFAULT_Z = 6.0
 
 
@@ -32,8 +31,20 @@ def sample_by_key(df: DataFrame, key: str, fraction: float, seed: int = 42) -> D
     """Rows whose key hashes below ``fraction`` of the range (all copies of a key together)."""
     if fraction >= 1.0:
         return df
-    bucket = F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.lit(_HASH_BUCKETS))
-    return df.filter(bucket < F.lit(int(fraction * _HASH_BUCKETS)))
+    return df.filter(F.xxhash64(F.col(key), F.lit(seed)) < F.lit(hash_limit(fraction)))
+
+
+def hash_limit(fraction: float) -> int:
+    """The 64-bit hash value that ``fraction`` of all hashes lie below."""
+    return int(fraction * 2**64) - 2**63
+
+
+def estimated_frequencies(rows: DataFrame, by: list[str], key: str = "basket_id", rsd: float = 0.005) -> DataFrame:
+    """Estimated number of distinct ``key`` values per group: ``(by..., est_freq)``.
+
+    Copies of a row share its key, so the rows need no de-duplication first.
+    """
+    return rows.groupBy(*by).agg(F.approx_count_distinct(key, rsd).cast("long").alias("est_freq"))
 
 
 def distinct_items_estimate(baskets: DataFrame, rsd: float = 0.005) -> DataFrame:

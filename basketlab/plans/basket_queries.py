@@ -8,11 +8,14 @@ in a fresh folder under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlab.operators import mining, recommend
 from basketlab.operators import rules as rule_ops
+from basketlab.operators.quality import answer_quality
 from basketlab.operators.scoring import agreement, recommendation_accuracy as accuracy_of
 from basketlab.plans import jobs
 from basketlab.plans.model import (
@@ -29,6 +32,8 @@ from basketlab.sources import text
 from basketlab.sources.lines import parse_answers, parse_baskets, parse_patterns, parse_profiles
 from basketlab.sources.tables import load_named, table_path
 
+log = logging.getLogger(__name__)
+
 
 def baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_baskets(load_named(spark, data_dir, "basket_lines"))
@@ -290,8 +295,13 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommendation_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Share of answered profiles whose shipped recommendation equals the answer."""
+    """Share of answered profiles whose shipped recommendation equals the answer.
+
+    The answers are checked first, and the numbers of their faults logged.
+    """
     raw_answers = load_named(spark, data_dir, "answer_lines")
+    faults = answer_quality(raw_answers, load_named(spark, data_dir, "profile_lines")).collect()
+    log.info("faults in the sample answers: %s", ", ".join(f"{r.fault}={r.n}" for r in faults))
     return accuracy_of(recommend_top1(spark, data_dir), parse_answers(raw_answers))
 
 

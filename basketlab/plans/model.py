@@ -64,10 +64,12 @@ def mine(
     """Thresholds and frequent itemsets for canonical baskets."""
     kept = keep_items(baskets, group_cols)
     thresholds = cut_lineage(support_thresholds(kept, min_support, rounding, group_cols, at_least))
-    if miner == "fpgrowth" and not group_cols:
+    if miner == "fpgrowth":
+        if group_cols:
+            raise ValueError("FP-growth mines all baskets together; use the level-wise miner for groups")
         min_count = thresholds.select("min_count").first()[0]
         itemsets = cut_lineage(fpgrowth_itemsets(kept, min_count))
-    elif miner in ("levelwise", "fpgrowth"):
+    elif miner == "levelwise":
         itemsets = mine_itemsets(kept, thresholds, group_cols)
     else:
         raise ValueError(f"unknown miner {miner!r}")

@@ -59,12 +59,10 @@ def read_pattern_text(spark: SparkSession, path: str) -> DataFrame:
     return sets.filter(F.size("items") > 0).distinct()
 
 
-def _write_text(lines: DataFrame, path: str, mode: str, single_file: bool) -> None:
-    if single_file:
-        # The rows are already range-sorted; coalescing concatenates the sorted
-        # ranges in order into one part file.
-        lines = lines.coalesce(1)
-    lines.write.mode(mode).text(path)
+def _write_text(lines: DataFrame, order: list[str], path: str, mode: str, single_file: bool) -> None:
+    """Write ``value`` in the given order, in one file or in several whose names follow it."""
+    ordered = lines.repartition(1).sortWithinPartitions(*order) if single_file else lines.orderBy(*order)
+    ordered.select("value").write.mode(mode).text(path)
 
 
 def write_patterns(itemsets: DataFrame, path: str, mode: str = "overwrite", single_file: bool = True) -> None:
@@ -74,23 +72,17 @@ def write_patterns(itemsets: DataFrame, path: str, mode: str = "overwrite", sing
     are not written.  ``mode`` is a Spark save mode ("overwrite" replaces an
     existing output, "errorifexists" refuses to touch it).
     """
-    lines = itemsets.select(set_key("items").alias("value"), "freq").orderBy("freq", "value")
-    _write_text(lines.select("value"), path, mode, single_file)
+    lines = itemsets.select(set_key("items").alias("value"), "freq")
+    _write_text(lines, ["freq", "value"], path, mode, single_file)
 
 
 def write_recommendations(recs: DataFrame, path: str, mode: str = "overwrite", single_file: bool = True) -> None:
     """Write one recommended item per line, in ascending ``profile_id`` order."""
-    lines = recs.select("profile_id", F.col("item").alias("value")).orderBy("profile_id")
-    _write_text(lines.select("value"), path, mode, single_file)
+    lines = recs.select("profile_id", F.col("item").alias("value"))
+    _write_text(lines, ["profile_id"], path, mode, single_file)
 
 
 def pattern_lines(itemsets: DataFrame) -> DataFrame:
     """The lines ``write_patterns`` writes, as ``(line_no, line)``."""
     lines = itemsets.select(set_key("items").alias("line"), "freq")
     return with_position(lines, [F.col("freq"), F.col("line")], "line_no").select("line_no", "line")
-
-
-def recommendation_lines(recs: DataFrame) -> DataFrame:
-    """The lines ``write_recommendations`` writes, as ``(line_no, line)``."""
-    ranked = with_position(recs.select("profile_id", "item"), [F.col("profile_id")], "line_no")
-    return ranked.select("line_no", F.col("item").alias("line"))

@@ -81,12 +81,11 @@ def stream_recommend_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_item_counts(spark: SparkSession, data_dir: str, now: dt.datetime | None = None) -> DataFrame:
     """Final daily item counts by checkout date, rows accepted up to two days late.
 
-    A clock tick at ``now`` (default: the current time) closes every date
-    whose limit has passed.
+    Dates whose limit ``now`` has passed (default: the current time) are
+    published, whatever arrives later.
     """
     table, checkpoint = _locations(spark, "daily")
-    control = f"{table}-clock"
-    streams.write_clock_tick(spark, control, now or dt.datetime.now(dt.timezone.utc))
+    now = now or dt.datetime.now(dt.timezone.utc)
     source = streams.exact_glob(table_path(data_dir, "basket_lines"))
-    _drain(streams.start_daily_item_counts(spark, source, control, table, checkpoint))
-    return spark.read.parquet(table).select("checkout_date", "item", "n_baskets")
+    _drain(streams.start_daily_item_counts(spark, source, f"{table}-rows", table, checkpoint, now))
+    return spark.read.schema("item string, n_baskets long, checkout_date date").parquet(table).select("checkout_date", "item", "n_baskets")

@@ -190,63 +190,50 @@ def start_profile_scoring(
     return _start(writer, trigger)
 
 
-def daily_item_counts_frame(stream: DataFrame) -> DataFrame:
-    """Daily basket counts per item with a lateness limit, for append output.
-
-    A row counts for its UTC checkout date when received before the date's
-    start plus three days; later rows are dropped.  The event time of a row is
-    that limit; the watermark trails the largest limit by three days, i.e. it
-    sits at the start of the latest checkout day seen (rows arrive in
-    reception order, and a checkout on a later day proves every earlier limit
-    has passed).  A date's counts are emitted once the watermark passes its
-    limit, and its state is then dropped.
-    """
-    dated = stream.filter(F.col("checkout_at").isNotNull()).withColumn(
-        "_day_start", utc_day_start_micros("checkout_at")
-    )
-    limit_micros = F.col("_day_start") + F.lit(ACCEPT_DAYS * _MICROS_PER_DAY)
-    timely = dated.filter(F.unix_micros("received_at") < limit_micros).withColumn(
-        "limit_at", F.timestamp_micros(limit_micros)
-    )
-    watermarked = timely.withWatermark("limit_at", f"{ACCEPT_DAYS} days")
-    deduped = watermarked.dropDuplicates(["basket_id", "limit_at"])
-    items = deduped.select(
-        "limit_at",
-        F.date_from_unix_date((F.col("_day_start") / F.lit(_MICROS_PER_DAY)).cast("int")).alias("checkout_date"),
-        F.explode(item_set("line")).alias("item"),
-    )
-    return items.groupBy("limit_at", "checkout_date", "item").agg(F.count(F.lit(1)).cast("long").alias("n_baskets"))
+def timely_baskets(lines: DataFrame) -> DataFrame:
+    """Rows that count for their UTC checkout date: ``checkout_date, basket_id, received_at, line``.
 
-
-def write_clock_tick(spark: SparkSession, control_dir: str, now: dt.datetime) -> None:
-    """Tell the daily-count stream that the clock has reached ``now``.
-
-    A tick is a row with no basket and no items whose checkout and reception
-    are ``now``: it counts nothing but moves the watermark, so dates whose
-    limit has passed are emitted even when no later basket arrives.
+    A row counts when it was received before the date's start plus three days.
     """
-    tick = spark.createDataFrame(
-        [(None, None, now, now, None)], BASKET_LINES_SCHEMA
-    )
-    tick.coalesce(1).write.mode("append").parquet(control_dir)
+    start = utc_day_start_micros("checkout_at")
+    timely = lines.where(F.col("checkout_at").isNotNull() & (F.unix_micros("received_at") < start + ACCEPT_DAYS * _MICROS_PER_DAY))
+    date = F.date_from_unix_date((start / _MICROS_PER_DAY).cast("int"))
+    return timely.select(date.alias("checkout_date"), "basket_id", "received_at", "line")
 
 
 def start_daily_item_counts(
     spark: SparkSession,
     source: str,
-    control_dir: str,
+    rows: str,
     table: str,
     checkpoint: str,
+    now: dt.datetime | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Append final daily item counts; ``control_dir`` receives clock ticks."""
-    data = basket_stream(spark, source)
-    ticks = basket_stream(spark, control_dir)
-    counts = daily_item_counts_frame(data.unionByName(ticks))
-    writer = (
-        counts.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", table)
-        .option("checkpointLocation", checkpoint)
-    )
+    """Publish the basket counts per item of each checkout date once no more rows can count for it.
+
+    Timely rows are kept under ``rows``, by batch and date.  A date is published
+    when the latest reception seen, or the clock ``now``, has passed its limit.  If
+    a timely row still arrives after that, its date is published again.  A batch
+    that is repeated after a stop replaces what it wrote before.
+    """
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        timely_baskets(batch).write.mode("overwrite").partitionBy("checkout_date").parquet(f"{rows}/batch_id={batch_id}")
+        schema = "basket_id long, received_at timestamp, line string, batch_id long, checkout_date date"
+        kept = spark.read.schema(schema).option("basePath", rows).parquet(rows).where(F.col("batch_id") <= batch_id)
+        days = kept.groupBy("checkout_date").agg(F.max(F.unix_micros("received_at")).alias("latest"), F.max("batch_id").alias("batch_id"))
+        days = days.collect()  # a row per calendar day
+        before = max((day["latest"] for day in days if day["batch_id"] < batch_id), default=None)
+        clock = max([day["latest"] for day in days] + ([int(now.timestamp() * 1_000_000)] if now else []), default=None)
+        epoch = dt.date(1970, 1, 1)
+        limit = {day["checkout_date"]: ((day["checkout_date"] - epoch).days + ACCEPT_DAYS) * _MICROS_PER_DAY for day in days}
+        changed = {day["checkout_date"] for day in days if day["batch_id"] == batch_id}
+        due = [day for day, end in limit.items() if end <= clock and (day in changed or before is None or now or end > before)]
+        baskets = kept.where(F.col("checkout_date").isin(due)).dropDuplicates(["checkout_date", "basket_id"])
+        counts = baskets.select("checkout_date", F.explode(item_set("line")).alias("item")).groupBy("checkout_date", "item")
+        counts = counts.agg(F.count(F.lit(1)).alias("n_baskets"))
+        counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("checkout_date").parquet(table)
+
+    writer = basket_stream(spark, source).writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
     return _start(writer, trigger)

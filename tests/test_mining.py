@@ -46,32 +46,17 @@ def _thresholds(spark, min_count: int):
     return spark.createDataFrame([(min_count,)], "min_count long")
 
 
-@pytest.mark.parametrize("min_count", [1, 8, 30])
-def test_single_pass_matches_brute_force(spark, monkeypatch, min_count):
-    calls = []
-    monkeypatch.setattr(mining, "_candidates", lambda *a: calls.append(a))
-    rows = _random_baskets(1, 300, long_basket=False)
+@pytest.mark.parametrize(("seed", "min_count", "long_basket"), [(1, 3, False), (1, 25, False), (2, 2, True), (2, 10, True)])
+def test_each_level_grows_from_the_one_before_until_one_is_empty(spark, monkeypatch, seed, min_count, long_basket):
+    built = []
+    candidates = mining._candidates
+    monkeypatch.setattr(mining, "_candidates", lambda prev, k, g: built.append(k) or candidates(prev, k, g))
+    rows = _random_baskets(seed, 300, long_basket=long_basket)
     got = mining.mine_itemsets(_df(spark, rows).select("items"), _thresholds(spark, min_count))
     want = frequent_itemsets([items for _, items in rows], min_count)
     assert _as_dict(got.collect()) == want
-    assert not calls, "short transactions should not be mined level by level"
-
-
-@pytest.mark.parametrize("min_count", [2, 10])
-def test_level_wise_matches_brute_force(spark, monkeypatch, min_count):
-    monkeypatch.setattr(mining, "ALL_SUBSETS_MAX_SIZE", 0)
-    rows = _random_baskets(2, 300)
-    got = mining.mine_itemsets(_df(spark, rows).select("items"), _thresholds(spark, min_count))
-    assert _as_dict(got.collect()) == frequent_itemsets([items for _, items in rows], min_count)
-
-
-def test_anchored_containment_path_matches_brute_force(spark, monkeypatch):
-    # Expand no transaction into subsets: every count goes through the anchored join.
-    monkeypatch.setattr(mining, "ALL_SUBSETS_MAX_SIZE", 0)
-    monkeypatch.setattr(mining, "max_expandable_size", lambda k, limit=0: k - 1)
-    rows = _random_baskets(3, 250)
-    got = mining.mine_itemsets(_df(spark, rows).select("items"), _thresholds(spark, 6))
-    assert _as_dict(got.collect()) == frequent_itemsets([items for _, items in rows], 6)
+    largest = max(map(len, want))
+    assert built in (list(range(2, largest + 1)), list(range(2, largest + 2)))
 
 
 def test_max_size_stops_early(spark):
@@ -80,10 +65,7 @@ def test_max_size_stops_early(spark):
     assert _as_dict(got.collect()) == frequent_itemsets([items for _, items in rows], 3, max_size=2)
 
 
-@pytest.mark.parametrize("level_wise", [False, True])
-def test_grouped_mining_uses_each_groups_threshold(spark, monkeypatch, level_wise):
-    if level_wise:
-        monkeypatch.setattr(mining, "ALL_SUBSETS_MAX_SIZE", 0)
+def test_grouped_mining_uses_each_groups_threshold(spark):
     rows = _random_baskets(5, 400, groups=("hot", "a", "b", "c"))
     baskets = _df(spark, rows)
     thresholds = mining.support_thresholds(baskets, 0.1, "ceil", ["g"])
@@ -150,27 +132,6 @@ def test_candidates_share_prefix_and_all_pairs(spark):
     assert pairs == sorted([("a", "b", "c"), ("a", "b", "d"), ("a", "b", "c", "d"), ("b", "c", "d")])
 
 
-def test_subset_generators_enumerate_exactly(spark):
-    df = spark.createDataFrame([(["a", "b", "c", "d"],), (["e"],)], "items array<string>")
-    three = sorted(tuple(r._sub) for r in mining.k_subsets(df.filter(F.size("items") >= 3), 3, []).collect())
-    assert three == [("a", "b", "c"), ("a", "b", "d"), ("a", "c", "d"), ("b", "c", "d")]
-    every = mining.all_subsets(df, [], min_size=2).collect()
-    assert len(every) == 11 and all(list(r._sub) == sorted(r._sub) for r in every)
-    assert mining.max_expandable_size(2) == 23
-
-
-@pytest.mark.parametrize("grouped", [False, True])
-def test_single_pass_array_keys_match_mask_keys(spark, monkeypatch, grouped):
-    rows = _random_baskets(8, 300, groups=("hot", "a"), long_basket=False)
-    baskets = _df(spark, rows)
-    group_cols = ["g"] if grouped else []
-    thresholds = mining.support_thresholds(baskets, 0.05, "ceil", group_cols)
-    by_mask = _as_dict(mining.mine_itemsets(baskets, thresholds, group_cols).collect(), group=grouped)
-    monkeypatch.setattr(mining, "MASK_MAX_ITEMS", 0)
-    by_array = _as_dict(mining.mine_itemsets(baskets, thresholds, group_cols).collect(), group=grouped)
-    assert by_mask == by_array and by_mask
-
-
 @pytest.mark.parametrize("array_max", [10_000, 0])
 def test_reduce_to_merges_equal_reduced_baskets(spark, monkeypatch, array_max):
     from basketlab.operators import pairs
