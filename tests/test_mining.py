@@ -6,7 +6,6 @@ import random
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from basketlab.operators import mining
 from brute import frequent_itemsets, itemset_counts
