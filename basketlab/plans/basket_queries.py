@@ -223,6 +223,11 @@ def recommend_from_saved_patterns(spark: SparkSession, data_dir: str) -> DataFra
     return recommend.recommend_top1(profiles(spark, data_dir), rules, VARIANT_FALLBACK)
 
 
+def recommend_topn_saved_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to three unheld items per profile from the saved pattern file's rules, best first."""
+    return recommend.recommend_topn(profiles(spark, data_dir), saved_pattern_rules(spark, data_dir), 3)
+
+
 def fallback_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profiles with no matching shipped rule, with the reason."""
     data = baskets(spark, data_dir)
