@@ -6,13 +6,12 @@ Two miners produce the same itemsets:
   basket to its frequent items and pre-aggregates identical reduced baskets
   into weighted transactions (map-side partial aggregation keeps the shuffle
   at one row per distinct reduced basket per task).  Each further level joins
-  frequent (k-1)-sets that share a (k-2)-prefix, prunes candidates that have
-  an infrequent subset, and counts the survivors with an *anchored
-  containment join*: every candidate is keyed on its rarest member, every
-  transaction is exploded on its items, the two meet on an equi-join and a
-  subset test keeps true containments.  Levels stop at the first empty one.
-  Any grouping columns (store, month, ...) are carried through every join, so
-  all groups are mined in the same jobs.
+  frequent (k-1)-sets that share a (k-2)-prefix and prunes candidates that have
+  an infrequent subset.  Every transaction keeps the sets it was found to hold;
+  each grows by one later item, an equi-join keeps the candidates, and these are
+  counted.  Levels stop at the first empty one.  Any grouping columns (store,
+  month, ...) are carried through every join, so all groups are mined in the
+  same jobs.
 * ``fpgrowth_itemsets``: MLlib's parallel FP-growth on the same baskets.
 
 Thresholds follow the project's rules: ``ceil(s * N)`` or ``floor(s * N)``
@@ -21,13 +20,16 @@ computed in double precision and raised to at least one basket.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlab.functions import is_subset
-from basketlab.runtime import bounded_broadcast, broadcast_limit, cut_lineage
+from basketlab.runtime import bounded_broadcast, broadcast_limit, cut_lineage, hold, release_after
+
+log = logging.getLogger(__name__)
 
 # Internal constant group key, so ungrouped mining uses the same equi-joins.
 _G = "_all"
@@ -190,67 +192,78 @@ def mine_itemsets(
     group columns and ``min_count``.  Single items are included.  ``max_size``
     optionally stops after that itemset size.
 
-    Each level costs two small jobs: counting its candidates (which also
-    bounds what is broadcast) and writing its frequent sets to a checkpoint.
+    Every level is written to a checkpoint.  The number of sets found so far is
+    logged after it, the first empty level included.
     """
+    with release_after():
+        return _mine(baskets, thresholds, group_cols, weight_col, max_size)
+
+
+def _mine(
+    baskets: DataFrame,
+    thresholds: DataFrame,
+    group_cols: Sequence[str],
+    weight_col: str | None,
+    max_size: int | None,
+) -> DataFrame:
     b, g = _with_group(baskets, group_cols)
     w = F.col(weight_col).cast("long") if weight_col else F.lit(1).cast("long")
     tx = b.select(*g, "items", w.alias("_w"))
     if group_cols:
-        th_b, _ = bounded_broadcast(thresholds.select(*group_cols, "min_count"))
-
-        def frequent(counts: DataFrame, cols: list[str]) -> DataFrame:
-            joined = counts.join(th_b, g)
-            return joined.filter(F.col("freq") >= F.col("min_count")).select(*g, *cols, "freq")
+        limits, _ = bounded_broadcast(thresholds.select(*group_cols, "min_count"))
     else:
+        limits = None
         min_count = int(thresholds.select("min_count").first()[0])
 
-        def frequent(counts: DataFrame, cols: list[str]) -> DataFrame:
-            return counts.filter(F.col("freq") >= F.lit(min_count)).select(*g, *cols, "freq")
-
-    # Level 1: single items.
-    l1 = cut_lineage(frequent(item_counts(tx, g, "_w"), ["item"]))
-    levels = [l1.select(*g, F.array("item").alias("items"), "freq")]
-    if max_size is not None and max_size < 2:
-        return _union(levels, group_cols)
-    l1_b, n_items = bounded_broadcast(l1)
-    if n_items == 0:
+    def frequent(counts: DataFrame) -> DataFrame:
+        reached = counts.join(limits, g) if group_cols else counts.withColumn("min_count", F.lit(min_count))
+        return cut_lineage(reached.filter(F.col("freq") >= F.col("min_count")).select(*counts.columns))
+
+    most = broadcast_limit(baskets.sparkSession)
+    singles = frequent(item_counts(tx, g, "_w"))
+    level = singles.select(*g, F.array("item").alias("items"), "freq")
+    levels = [level]
+    n = total = singles.count()
+    log.info("itemsets of up to 1 item: %d", total)
+    if n == 0 or (max_size is not None and max_size < 2):
         return _union(levels, group_cols)
-
-    # Reduce baskets to their frequent items, drop those left with < 2 items,
-    # and pre-aggregate equal reduced baskets into weighted transactions.
-    frequent_lists = l1_b.groupBy(*g).agg(F.array_sort(F.collect_list("item")).alias("_f"))
-    if n_items <= broadcast_limit(baskets.sparkSession):
-        frequent_lists = F.broadcast(frequent_lists)
-    reduced = cut_lineage(
-        tx.join(frequent_lists, g)
-        .select(*g, F.array_sort(F.array_intersect("items", "_f")).alias("items"), "_w")
-        .filter(F.size("items") >= 2)
-        .groupBy(*g, "items")
-        .agg(F.sum("_w").alias("_w"))
-    )
-    longest = reduced.agg(F.max(F.size("items"))).first()[0] or 0
-
-    prev = levels[0] if n_items > broadcast_limit(baskets.sparkSession) else F.broadcast(levels[0])
+    # Equal sets are merged by now, so there are few bytes but much to count: spread them.
+    tasks = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    reduced = cut_lineage(reduce_transactions(tx, singles, g).repartition(tasks))
+    starts = reduced.select(*g, F.array().cast("array<string>").alias("items"), F.col("items").alias("_rest"), "_w")
+    held = _grow(starts, g)
     k = 2
-    while k <= longest and (max_size is None or k <= max_size):
-        cands = _candidates(prev, k, g)
+    while max_size is None or k <= max_size:
+        grown = _grow(held, g)
         if k > 2:
-            cands = _prune(cands, prev, k, g)
-        cands, n_cands = bounded_broadcast(cands)
-        if n_cands == 0:
-            break
-        counted = _count_contained(_anchor_on_rarest(cands, l1_b, g), reduced.filter(F.size("items") >= k), g)
-        level = cut_lineage(frequent(counted, ["items"]))
-        if level.isEmpty():
+            known = F.broadcast(level) if n <= most else level
+            candidates, _ = bounded_broadcast(_prune(_candidates(known, k, g), known, k, g))
+            grown = grown.join(candidates, [*g, "items"])
+        grown = hold(grown)
+        level = frequent(grown.groupBy(*g, "items").agg(F.sum("_w").alias("freq")))
+        held.unpersist()
+        held = grown
+        n = level.count()
+        total += n
+        log.info("itemsets of up to %d items: %d", k, total)
+        if n == 0:
             break
         levels.append(level)
-        # A level is never larger than its candidate set, which was checked.
-        prev = F.broadcast(level) if n_cands <= broadcast_limit(baskets.sparkSession) else level
         k += 1
     return _union(levels, group_cols)
 
 
+def _grow(held: DataFrame, g: list[str]) -> DataFrame:
+    """Sets held by transactions, each grown by every later item of its transaction.
+
+    ``_rest`` has the transaction's items after the last one of the set, so each
+    set of a transaction is built once.
+    """
+    items = held.select(*g, "items", "_rest", "_w", F.posexplode("_rest").alias("_i", "_item"))
+    rest = F.slice("_rest", F.col("_i") + 2, F.size("_rest")).alias("_rest")
+    return items.select(*g, F.concat("items", F.array("_item")).alias("items"), rest, "_w")
+
+
 def _union(levels: list[DataFrame], group_cols: Sequence[str]) -> DataFrame:
     out = levels[0]
     for level in levels[1:]:
@@ -283,19 +296,12 @@ def count_itemsets(
     anchored = _anchor_on_rarest(non_empty, freq_of_item, g)
     counted = _count_contained(anchored, reduced, g)
 
-    totals = tx.groupBy(*g).agg(F.sum("_w").alias("_n"))
-    result = (
-        sets.join(counted, [*g, "items"], "left")
-        .join(totals, g, "left")
-        .select(
-            *g,
-            "items",
-            F.when(F.size("items") == 0, F.coalesce(F.col("_n"), F.lit(0)))
-            .otherwise(F.coalesce(F.col("freq"), F.lit(0)))
-            .cast("long")
-            .alias("freq"),
-        )
-    )
+    found = non_empty.join(counted, [*g, "items"], "left")
+    empty = sets.filter(F.size("items") == 0)
+    if not empty.isEmpty():
+        totals = tx.groupBy(*g).agg(F.sum("_w").alias("freq"))
+        found = found.unionByName(empty.join(totals, g, "left"))
+    result = found.select(*g, "items", F.coalesce("freq", F.lit(0)).cast("long").alias("freq"))
     return result if group_cols else result.drop(_G)
 
 

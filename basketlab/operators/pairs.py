@@ -7,6 +7,8 @@ per task rather than once per basket.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,13 +26,13 @@ def reduce_to(baskets: DataFrame, items: DataFrame, min_size: int = 2) -> DataFr
     return reduce_transactions(tx, listed, ["_g"], min_size).drop("_g")
 
 
-def pair_counts(transactions: DataFrame) -> DataFrame:
-    """Counts of unordered pairs (item_a < item_b) in weighted transactions."""
-    first = transactions.select("items", "_w", F.posexplode("items").alias("_i", "item_a"))
+def pair_counts(transactions: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
+    """Counts of unordered pairs (item_a < item_b) in weighted transactions, per group."""
+    first = transactions.select(*group_cols, "items", "_w", F.posexplode("items").alias("_i", "item_a"))
     second = first.select(
-        "item_a", "_w", F.explode(F.slice("items", F.col("_i") + 2, F.size("items"))).alias("item_b")
+        *group_cols, "item_a", "_w", F.explode(F.slice("items", F.col("_i") + 2, F.size("items"))).alias("item_b")
     )
-    return second.groupBy("item_a", "item_b").agg(F.sum("_w").cast("long").alias("freq"))
+    return second.groupBy(*group_cols, "item_a", "item_b").agg(F.sum("_w").cast("long").alias("freq"))
 
 
 def top_pairs(baskets: DataFrame, item_freq: DataFrame, k: int = 100, start_items: int = 64) -> DataFrame:
@@ -57,3 +59,15 @@ def top_pairs(baskets: DataFrame, item_freq: DataFrame, k: int = 100, start_item
     # At most k rows remain, so a single ordered window is cheap here.
     rank = F.row_number().over(Window.orderBy(F.col("freq").desc(), "item_a", "item_b")).cast("long")
     return best.select(rank.alias("rank"), "item_a", "item_b", "freq")
+
+
+def top_pairs_per_group(baskets: DataFrame, group: str, k: int = 100) -> DataFrame:
+    """The ``k`` most frequent pairs of each group's baskets: (group, rank, item_a, item_b, freq).
+
+    Every pair is counted.  Spark keeps only the ``k`` best of a group in each
+    task before it brings the group together.
+    """
+    counts = pair_counts(baskets.select(group, "items", F.lit(1).alias("_w")), [group])
+    best = Window.partitionBy(group).orderBy(F.col("freq").desc(), "item_a", "item_b")
+    ranked = counts.withColumn("rank", F.row_number().over(best))
+    return ranked.filter(F.col("rank") <= k).select(group, F.col("rank").cast("long"), "item_a", "item_b", "freq")

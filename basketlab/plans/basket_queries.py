@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from basketlab.operators import mining, recommend
 from basketlab.operators import rules as rule_ops
+from basketlab.operators.ordering import with_position
 from basketlab.operators.quality import answer_quality
 from basketlab.operators.scoring import agreement, recommendation_accuracy as accuracy_of
 from basketlab.plans import jobs
@@ -24,7 +25,9 @@ from basketlab.plans.model import (
     VARIANT_FALLBACK,
     VARIANT_SUPPORT,
     keep_items,
+    shipped_itemsets,
     shipped_model,
+    variant_itemsets,
     variant_model,
 )
 from basketlab.runtime import cut_lineage, shared_path
@@ -67,9 +70,9 @@ def read_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the shipped itemsets as one text file and return its lines."""
-    model = shipped_model(baskets(spark, data_dir))
+    itemsets = shipped_itemsets(baskets(spark, data_dir))
     out = shared_path(spark, "patterns")
-    text.write_patterns(model.itemsets, out, mode="overwrite", single_file=True)
+    text.write_patterns(itemsets, out, mode="overwrite", single_file=True)
     return text.read_numbered_lines(spark, out)
 
 
@@ -105,12 +108,12 @@ def frequent_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fpgrowth_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All frequent itemsets at the shipped support, mined with MLlib FP-growth."""
-    return shipped_model(baskets(spark, data_dir), miner="fpgrowth").itemsets
+    return shipped_itemsets(baskets(spark, data_dir), miner="fpgrowth")
 
 
 def apriori_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All frequent itemsets at the variant support, mined level by level."""
-    return variant_model(baskets(spark, data_dir)).itemsets
+    return variant_itemsets(baskets(spark, data_dir))
 
 
 def _variant_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,18 +141,16 @@ def itemset_support(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pattern_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shipped itemsets as text, ordered by ascending count then text."""
-    model = shipped_model(baskets(spark, data_dir))
-    lines = model.itemsets.select(F.array_join("items", " ").alias("pattern"), "freq")
-    from basketlab.operators.ordering import with_position
-
+    itemsets = shipped_itemsets(baskets(spark, data_dir))
+    lines = itemsets.select(F.array_join("items", " ").alias("pattern"), "freq")
     return with_position(lines, [F.col("freq"), F.col("pattern")]).select("position", "pattern", "freq")
 
 
 def itemset_size_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequent itemsets per size for the shipped and the variant thresholds."""
     data = baskets(spark, data_dir)
-    shipped = shipped_model(data).itemsets.withColumn("miner", F.lit("fpgrowth"))
-    variant = variant_model(data).itemsets.withColumn("miner", F.lit("apriori"))
+    shipped = shipped_itemsets(data).withColumn("miner", F.lit("fpgrowth"))
+    variant = variant_itemsets(data).withColumn("miner", F.lit("apriori"))
     both = shipped.unionByName(variant)
     return both.groupBy("miner", F.size("items").cast("long").alias("size")).agg(
         F.count(F.lit(1)).cast("long").alias("n_itemsets")
@@ -161,7 +162,7 @@ def itemset_size_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expand_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leave-one-out rules of the shipped itemsets, with the set's count."""
-    return rule_ops.expand_rules(shipped_model(baskets(spark, data_dir)).itemsets)
+    return rule_ops.expand_rules(shipped_itemsets(baskets(spark, data_dir)))
 
 
 def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:

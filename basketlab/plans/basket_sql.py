@@ -429,6 +429,16 @@ _MONTH = _mined(
     "0.2", "ceil", group="date_trunc('month', checkout_at AT TIME ZONE 'UTC')::DATE", where="checkout_at IS NOT NULL"
 )
 
+STORE_TOP_PAIRS_SQL = _with(
+    _BASKET_SETS,
+    """,
+si AS (SELECT basket_id, store_id, unnest(items) AS item FROM bs)
+SELECT a.store_id, row_number() OVER (PARTITION BY a.store_id ORDER BY count(*) DESC, a.item, b.item)::BIGINT AS rank,
+       a.item AS item_a, b.item AS item_b, count(*)::BIGINT AS freq
+FROM si a JOIN si b ON a.basket_id = b.basket_id AND a.item < b.item
+GROUP BY a.store_id, a.item, b.item
+QUALIFY rank <= 100""",
+)
 STORE_ITEMSETS_SQL = _with(_STORE, "\nSELECT g AS store_id, items, freq FROM fi")
 STORE_RULES_SQL = _with(_STORE, _rules(), "\nSELECT g AS store_id, antecedent, consequent, confidence FROM rules")
 MONTH_ITEMSETS_SQL = _with(_MONTH, "\nSELECT g AS month, items, freq FROM fi")

@@ -14,13 +14,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlab.operators.mining import fpgrowth_itemsets, mine_itemsets, support_thresholds
 from basketlab.operators.rules import association_rules, rounded_rules
-from basketlab.runtime import cut_lineage
+from basketlab.runtime import cut_lineage, hold, release_after
 
 SHIPPED_SUPPORT = 0.2
 SHIPPED_CONFIDENCE = 0.6
@@ -46,7 +45,7 @@ class RuleModel:
 
 def keep_items(baskets: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     """Project baskets to what mining needs and keep them for repeated passes."""
-    return baskets.select(*group_cols, "items").persist(StorageLevel.MEMORY_AND_DISK)
+    return hold(baskets.select(*group_cols, "items"))
 
 
 def _singletons(itemsets: DataFrame, group_cols: Sequence[str]) -> DataFrame:
@@ -62,20 +61,31 @@ def mine(
     miner: str = "levelwise",
 ) -> tuple[DataFrame, DataFrame]:
     """Thresholds and frequent itemsets for canonical baskets."""
-    kept = keep_items(baskets, group_cols)
-    thresholds = cut_lineage(support_thresholds(kept, min_support, rounding, group_cols, at_least))
-    if miner == "fpgrowth":
-        if group_cols:
-            raise ValueError("FP-growth mines all baskets together; use the level-wise miner for groups")
-        min_count = thresholds.select("min_count").first()[0]
-        itemsets = cut_lineage(fpgrowth_itemsets(kept, min_count))
-    elif miner == "levelwise":
-        itemsets = mine_itemsets(kept, thresholds, group_cols)
-    else:
-        raise ValueError(f"unknown miner {miner!r}")
+    with release_after():
+        kept = keep_items(baskets, group_cols)
+        thresholds = cut_lineage(support_thresholds(kept, min_support, rounding, group_cols, at_least))
+        if miner == "fpgrowth":
+            if group_cols:
+                raise ValueError("FP-growth mines all baskets together; use the level-wise miner for groups")
+            min_count = thresholds.select("min_count").first()[0]
+            itemsets = cut_lineage(fpgrowth_itemsets(kept, min_count))
+        elif miner == "levelwise":
+            itemsets = mine_itemsets(kept, thresholds, group_cols)
+        else:
+            raise ValueError(f"unknown miner {miner!r}")
     return thresholds, itemsets
 
 
+def shipped_itemsets(baskets: DataFrame, miner: str = "levelwise") -> DataFrame:
+    """Frequent itemsets of the shipped setting, without rules."""
+    return mine(baskets, SHIPPED_SUPPORT, "ceil", miner=miner)[1]
+
+
+def variant_itemsets(baskets: DataFrame) -> DataFrame:
+    """Frequent itemsets of the variant setting, without rules."""
+    return mine(baskets, VARIANT_SUPPORT, "floor")[1]
+
+
 def shipped_model(
     baskets: DataFrame,
     min_support: float = SHIPPED_SUPPORT,

@@ -11,41 +11,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlab.functions import utc_date
+from basketlab.operators.pairs import top_pairs_per_group
+from basketlab.operators.rules import association_rules
 from basketlab.plans.basket_queries import baskets
-from basketlab.plans.model import SHIPPED_CONFIDENCE, SHIPPED_SUPPORT, shipped_model
+from basketlab.plans.model import SHIPPED_CONFIDENCE, SHIPPED_SUPPORT, mine
 
 # A store's itemset must also be held by at least this many of its baskets.
 STORE_MIN_BASKETS = 20
 
 
-def _store_model(spark: SparkSession, data_dir: str):
-    data = baskets(spark, data_dir).select("store_id", "items")
-    return shipped_model(
-        data, SHIPPED_SUPPORT, SHIPPED_CONFIDENCE, group_cols=("store_id",), at_least=STORE_MIN_BASKETS
-    )
+def _store_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mine(baskets(spark, data_dir), SHIPPED_SUPPORT, group_cols=["store_id"], at_least=STORE_MIN_BASKETS)[1]
 
 
-def _month_model(spark: SparkSession, data_dir: str):
+def _month_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     data = baskets(spark, data_dir).filter(F.col("checkout_at").isNotNull())
     monthly = data.select(F.trunc(utc_date("checkout_at"), "month").alias("month"), "items")
-    return shipped_model(monthly, SHIPPED_SUPPORT, SHIPPED_CONFIDENCE, group_cols=("month",))
+    return mine(monthly, SHIPPED_SUPPORT, group_cols=["month"])[1]
 
 
 def store_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per store: itemsets at ceil(0.2 N_s) and at least 20 baskets."""
-    return _store_model(spark, data_dir).itemsets.select("store_id", "items", "freq")
+    return _store_itemsets(spark, data_dir).select("store_id", "items", "freq")
 
 
 def store_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per store: rules at confidence 0.6 from the store's own counts."""
-    return _store_model(spark, data_dir).rules.select("store_id", "antecedent", "consequent", "confidence")
+    rules = association_rules(_store_itemsets(spark, data_dir), SHIPPED_CONFIDENCE, ["store_id"])
+    return rules.select("store_id", "antecedent", "consequent", "confidence")
 
 
 def monthly_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC checkout month: itemsets at ceil(0.2 N_m)."""
-    return _month_model(spark, data_dir).itemsets.select("month", "items", "freq")
+    return _month_itemsets(spark, data_dir).select("month", "items", "freq")
 
 
 def monthly_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC checkout month: rules at confidence 0.6."""
-    return _month_model(spark, data_dir).rules.select("month", "antecedent", "consequent", "confidence")
+    rules = association_rules(_month_itemsets(spark, data_dir), SHIPPED_CONFIDENCE, ["month"])
+    return rules.select("month", "antecedent", "consequent", "confidence")
+
+
+def store_top_item_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store: the hundred item pairs held together by the most of its baskets."""
+    return top_pairs_per_group(baskets(spark, data_dir), "store_id", k=100)

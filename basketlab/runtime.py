@@ -9,6 +9,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +28,30 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_MAX_ROWS_CONF, str(DEFAULT_BROADCAST_MAX_ROWS)))
 
 
+_held: ContextVar[list[DataFrame] | None] = ContextVar("_held", default=None)
+
+
+def hold(df: DataFrame) -> DataFrame:
+    """Keep ``df`` in memory or on disk until the enclosing :func:`release_after` ends."""
+    held = _held.get()
+    if held is not None:
+        held.append(df)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+@contextmanager
+def release_after() -> Iterator[None]:
+    """Release every table held within, once results that need them are written."""
+    held: list[DataFrame] = []
+    token = _held.set(held)
+    try:
+        yield
+    finally:
+        _held.reset(token)
+        for df in held:
+            df.unpersist()
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> tuple[DataFrame, int]:
     """Persist a small derived table and mark it for broadcast if its size allows.
 
@@ -33,7 +60,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> tuple[DataF
     shuffled join (with adaptive skew handling).
     """
     limit = broadcast_limit(df.sparkSession) if max_rows is None else max_rows
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    df = hold(df)
     n = df.count()
     return (F.broadcast(df) if n <= limit else df), n
 

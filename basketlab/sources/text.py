@@ -39,9 +39,8 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_basket_text(spark: SparkSession, path: str) -> DataFrame:
-    """Baskets from a text file: ``basket_id`` is the 0-based line number."""
-    lines = read_numbered_lines(spark, path)
-    return lines.select(F.col("line_no").alias("basket_id"), item_set("line").alias("items"))
+    """Baskets from a text file: ``items`` of every line, blank ones too."""
+    return spark.read.text(path).select(item_set("value").alias("items"))
 
 
 def read_profile_text(spark: SparkSession, path: str) -> DataFrame:

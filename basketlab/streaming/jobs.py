@@ -53,7 +53,7 @@ def stream_itemset_support(spark: SparkSession, data_dir: str) -> DataFrame:
     table, checkpoint = _locations(spark, "itemset-support")
     source = streams.exact_glob(table_path(data_dir, "basket_lines"))
     sets = patterns(spark, data_dir)
-    _drain(streams.start_itemset_support(spark, source, sets, table, checkpoint))
+    _drain(streams.start_itemset_support(spark, source, sets, f"{table}-rows", table, checkpoint))
     return spark.read.parquet(table).select("items", "freq")
 
 
@@ -61,7 +61,7 @@ def stream_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shipped rule set, refreshed after every batch of the basket stream."""
     table, checkpoint = _locations(spark, "rules")
     source = streams.exact_glob(table_path(data_dir, "basket_lines"))
-    _drain(streams.start_association_rules(spark, source, table, checkpoint))
+    _drain(streams.start_association_rules(spark, source, f"{table}-rows", table, checkpoint))
     return spark.read.parquet(table).select("antecedent", "consequent", "confidence")
 
 

@@ -18,8 +18,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from basketlab.functions import item_set, utc_day_start_micros
 from basketlab.operators import recommend
-from basketlab.operators.mining import mine_itemsets, support_thresholds
+from basketlab.operators.mining import count_itemsets, mine_itemsets, support_thresholds
 from basketlab.operators.rules import association_rules
+from basketlab.runtime import hold, release_after
 from basketlab.sources.tables import BASKET_LINES_SCHEMA, PROFILE_LINES_SCHEMA
 
 _MICROS_PER_DAY = 86_400_000_000
@@ -73,12 +74,11 @@ def start_basket_ingest(
     return _start(writer, trigger)
 
 
-def _overwrite_each_batch(table: str, transform: Callable[[DataFrame], DataFrame] | None = None):
+def _overwrite_each_batch(table: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch sink that rewrites the whole table: replays are harmless."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch) if transform else batch
-        out.write.mode("overwrite").parquet(table)
+        batch.write.mode("overwrite").parquet(table)
 
     return write
 
@@ -99,42 +99,43 @@ def start_item_counts(
     return _start(writer, trigger)
 
 
+def _batches(spark: SparkSession, rows: str, schema: str, upto: int) -> DataFrame:
+    """What the batches up to ``upto`` have left under ``rows``."""
+    saved = spark.read.schema(f"{schema}, batch_id long").option("basePath", rows).parquet(rows)
+    return saved.where(F.col("batch_id") <= upto)
+
+
 def start_itemset_support(
     spark: SparkSession,
     source: str,
     itemsets: DataFrame,
+    rows: str,
     table: str,
     checkpoint: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Running basket counts of fixed itemsets (zero included).
 
-    Each new basket is exploded on its items and meets the itemsets anchored on
-    their first item (a stream-static equi-join with the small static side
-    broadcast); the subset test keeps containments.
+    Only the new baskets of a batch are counted.  Their counts are kept under
+    ``rows``, by batch, and their totals written to ``table``.
     """
     sets = itemsets.select("items").filter(F.size("items") > 0).distinct()
-    anchored = F.broadcast(sets.select(F.col("items").alias("_set"), F.element_at("items", 1).alias("_anchor")))
-    baskets = unique_baskets(basket_stream(spark, source))
-    exploded = baskets.select(F.col("items").alias("_tx"), F.explode("items").alias("_anchor"))
-    hits = exploded.join(anchored, "_anchor").filter(F.size(F.array_except("_set", "_tx")) == 0)
-    counts = hits.groupBy(F.col("_set").alias("items")).agg(F.count(F.lit(1)).alias("_n"))
 
-    def with_zeros(batch: DataFrame) -> DataFrame:
-        joined = sets.join(batch, "items", "left")
-        return joined.select("items", F.coalesce("_n", F.lit(0)).cast("long").alias("freq"))
+    def add(batch: DataFrame, batch_id: int) -> None:
+        with release_after():
+            counts = count_itemsets(sets, hold(batch))
+            counts.write.mode("overwrite").parquet(f"{rows}/batch_id={batch_id}")
+        counted = _batches(spark, rows, "items array<string>, freq long", batch_id)
+        counted.groupBy("items").agg(F.sum("freq").alias("freq")).write.mode("overwrite").parquet(table)
 
-    writer = (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(_overwrite_each_batch(table, with_zeros))
-        .option("checkpointLocation", checkpoint)
-    )
-    return _start(writer, trigger)
+    baskets = unique_baskets(basket_stream(spark, source)).select("items")
+    return _start(baskets.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint), trigger)
 
 
 def start_association_rules(
     spark: SparkSession,
     source: str,
+    rows: str,
     table: str,
     checkpoint: str,
     min_support: float = 0.2,
@@ -143,25 +144,21 @@ def start_association_rules(
 ) -> StreamingQuery:
     """Keep the rule table current: re-mine after every batch.
 
-    The stream's state is the multiset of distinct basket sets seen so far
-    (equal sets merged into one weighted row).  After each batch the weighted
-    sets are mined level by level and the rule table is rewritten, so N and
-    every count cover all baskets received.
+    New baskets are kept under ``rows``, by batch, with equal sets merged into one
+    weighted row.  All of them are then mined level by level and the rule table
+    is rewritten, so N and every count cover all baskets received.
     """
-    baskets = unique_baskets(basket_stream(spark, source))
-    weighted = baskets.groupBy("items").agg(F.count(F.lit(1)).alias("w"))
 
-    def rules_of(batch: DataFrame) -> DataFrame:
-        thresholds = support_thresholds(batch, min_support, "ceil", weight_col="w")
-        itemsets = mine_itemsets(batch, thresholds, weight_col="w")
-        return association_rules(itemsets, min_confidence)
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        merged = batch.groupBy("items").agg(F.count(F.lit(1)).alias("w"))
+        merged.write.mode("overwrite").parquet(f"{rows}/batch_id={batch_id}")
+        seen = _batches(spark, rows, "items array<string>, w long", batch_id)
+        thresholds = support_thresholds(seen, min_support, "ceil", weight_col="w")
+        itemsets = mine_itemsets(seen, thresholds, weight_col="w")
+        association_rules(itemsets, min_confidence).write.mode("overwrite").parquet(table)
 
-    writer = (
-        weighted.writeStream.outputMode("complete")
-        .foreachBatch(_overwrite_each_batch(table, rules_of))
-        .option("checkpointLocation", checkpoint)
-    )
-    return _start(writer, trigger)
+    baskets = unique_baskets(basket_stream(spark, source)).select("items")
+    return _start(baskets.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint), trigger)
 
 
 def start_profile_scoring(
@@ -183,8 +180,9 @@ def start_profile_scoring(
     parsed = profiles.select("profile_id", item_set("line").alias("items"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        recs = recommend.recommend_top1(batch, rules, fallback, item_freq)
-        recs.write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch_id={batch_id}")
+        with release_after():
+            recs = recommend.recommend_top1(batch, rules, fallback, item_freq)
+            recs.write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch_id={batch_id}")
 
     writer = parsed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _start(writer, trigger)
@@ -220,8 +218,7 @@ def start_daily_item_counts(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         timely_baskets(batch).write.mode("overwrite").partitionBy("checkout_date").parquet(f"{rows}/batch_id={batch_id}")
-        schema = "basket_id long, received_at timestamp, line string, batch_id long, checkout_date date"
-        kept = spark.read.schema(schema).option("basePath", rows).parquet(rows).where(F.col("batch_id") <= batch_id)
+        kept = _batches(spark, rows, "basket_id long, received_at timestamp, line string, checkout_date date", batch_id)
         days = kept.groupBy("checkout_date").agg(F.max(F.unix_micros("received_at")).alias("latest"), F.max("batch_id").alias("batch_id"))
         days = days.collect()  # a row per calendar day
         before = max((day["latest"] for day in days if day["batch_id"] < batch_id), default=None)

@@ -46,16 +46,15 @@ def _thresholds(spark, min_count: int):
 
 
 @pytest.mark.parametrize(("seed", "min_count", "long_basket"), [(1, 3, False), (1, 25, False), (2, 2, True), (2, 10, True)])
-def test_each_level_grows_from_the_one_before_until_one_is_empty(spark, monkeypatch, seed, min_count, long_basket):
-    built = []
-    candidates = mining._candidates
-    monkeypatch.setattr(mining, "_candidates", lambda prev, k, g: built.append(k) or candidates(prev, k, g))
+def test_each_level_is_reported_until_one_is_empty(spark, caplog, seed, min_count, long_basket):
+    caplog.set_level("INFO", logger=mining.__name__)
     rows = _random_baskets(seed, 300, long_basket=long_basket)
     got = mining.mine_itemsets(_df(spark, rows).select("items"), _thresholds(spark, min_count))
     want = frequent_itemsets([items for _, items in rows], min_count)
     assert _as_dict(got.collect()) == want
-    largest = max(map(len, want))
-    assert built in (list(range(2, largest + 1)), list(range(2, largest + 2)))
+    sizes = Counter(map(len, want))
+    totals = [sum(n for size, n in sizes.items() if size <= k) for k in range(1, max(sizes) + 2)]
+    assert [record.args[-1] for record in caplog.records] == totals
 
 
 def test_max_size_stops_early(spark):

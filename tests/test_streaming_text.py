@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from basketlab.sources import text
 from basketlab.streaming import streams
+from brute import frequent_itemsets, itemset_counts, leave_one_out_rules
 
 SCHEMA = "basket_id bigint, store_id int, checkout_at timestamp, received_at timestamp, line string"
 
@@ -43,6 +44,35 @@ def test_item_counts_resume_and_count_each_basket_once(spark, scratch_dir):
     assert got == dict(want)
 
 
+def test_rules_and_itemset_counts_resume_and_cover_all_baskets(spark, scratch_dir):
+    source = os.path.join(scratch_dir, "in")
+    sets = spark.createDataFrame([(["a", "b"],), (["c"],), (["never"],)], "items array<string>")
+    held = spark.sparkContext._jsc.getPersistentRDDs().size()
+    batches = [
+        [_row(1, "a b"), _row(2, "b c c"), _row(3, None), _row(4, " a b ")],
+        [_row(2, "b c c"), _row(5, "c b"), _row(6, "a b c"), _row(7, "a")],
+    ]
+    seen = {}
+    for i, batch in enumerate(batches):
+        _lines(spark, batch).coalesce(1).write.parquet(os.path.join(source, f"part={i}"))
+        rules, counts = os.path.join(scratch_dir, "rules"), os.path.join(scratch_dir, "counts")
+        streams.start_association_rules(
+            spark, f"{source}/*", f"{rules}-rows", rules, f"{rules}-checkpoint"
+        ).awaitTermination()
+        streams.start_itemset_support(
+            spark, f"{source}/*", sets, f"{counts}-rows", counts, f"{counts}-checkpoint"
+        ).awaitTermination()
+        seen |= {b: sorted({t for t in (line or "").split(" ") if t}) for b, *_, line in batch}
+        min_count = -(-len(seen) // 5)
+        want = [r for r in leave_one_out_rules(frequent_itemsets(list(seen.values()), min_count)) if r[2] >= 0.6]
+        got = [(tuple(r.antecedent), r.consequent, r.confidence) for r in spark.read.parquet(rules).collect()]
+        assert sorted(got) == sorted(want)
+        every = itemset_counts(list(seen.values()))
+        got = {tuple(r.items): r.freq for r in spark.read.parquet(counts).collect()}
+        assert got == {s: every[s] for s in [("a", "b"), ("c",), ("never",)]}
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= held
+
+
 def test_ingest_appends_each_basket_once(spark, scratch_dir):
     source = os.path.join(scratch_dir, "in")
     table = os.path.join(scratch_dir, "baskets")
