@@ -1,6 +1,7 @@
 """Column expressions shared by the operators (all JVM-side built-ins, no UDFs)."""
 
 from basketlab.functions.sets import (
+    exact_ratio,
     item_set,
     is_subset,
     leave_one_out,
@@ -11,6 +12,7 @@ from basketlab.functions.sets import (
 )
 
 __all__ = [
+    "exact_ratio",
     "item_set",
     "is_subset",
     "leave_one_out",

@@ -71,6 +71,21 @@ def round_half_up_ratio(numerator: str | Column, denominator: str | Column) -> C
     return F.when(g > 0, quotient / F.lit(100.0))
 
 
+def exact_ratio(numerator: str | Column, denominator: str | Column) -> Column:
+    """A ratio of at most one as an array that sorts and compares exactly.
+
+    The array has the first 24 decimals, six to an element.  Two different
+    fractions with denominators of up to 10^12 differ within these.
+    """
+    rest, whole = _col(numerator).cast("long"), _col(denominator).cast("long")
+    digits = []
+    for _ in range(4):
+        scaled = rest * F.lit(1_000_000)
+        digits.append(F.call_function("div", scaled, whole))
+        rest = F.pmod(scaled, whole)
+    return F.array(*digits)
+
+
 def utc_day_start_micros(ts: str | Column) -> Column:
     """Microseconds since the epoch at the start of the timestamp's UTC day.
 

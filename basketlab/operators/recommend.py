@@ -15,44 +15,60 @@ order wins, so results do not depend on partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlab.functions import is_subset
 from basketlab.runtime import bounded_broadcast
 
 
-def anchor_rules(rules: DataFrame, item_freq: DataFrame | None = None) -> DataFrame:
+def anchor_rules(rules: DataFrame, item_freq: DataFrame | None = None, group_cols: Sequence[str] = ()) -> DataFrame:
     """Add ``anchor``: the antecedent member to join profiles on.
 
-    With ``item_freq`` (item, freq) the rarest member is chosen (ties: the
+    With ``item_freq`` (groups..., item, freq) the rarest member is chosen (ties: the
     smallest item), which keeps the join fan-out low; otherwise the first.
     Rules with an empty antecedent cannot be anchored and are dropped.
     """
     rules = rules.filter(F.size("antecedent") > 0)
     if item_freq is None:
         return rules.withColumn("anchor", F.element_at("antecedent", 1))
-    key = ["antecedent", "consequent"]
+    key = [*group_cols, "antecedent", "consequent"]
     members = rules.select(*key, F.explode("antecedent").alias("item"))
-    freq, _ = bounded_broadcast(item_freq.select("item", "freq"))
-    ranked = members.join(freq, "item", "left").groupBy(*key).agg(
+    freq, _ = bounded_broadcast(item_freq.select(*group_cols, "item", "freq"))
+    ranked = members.join(freq, [*group_cols, "item"], "left").groupBy(*key).agg(
         F.min(F.struct(F.coalesce(F.col("freq"), F.lit(0)).alias("f"), F.col("item").alias("i"))).alias("_a")
     )
     return rules.join(ranked.select(*key, F.col("_a.i").alias("anchor")), key)
 
 
-def _profile_rule_pairs(profiles: DataFrame, rules: DataFrame, item_freq: DataFrame | None, how: str) -> DataFrame:
-    """Exploded profiles joined to anchored rules; ``how`` is inner or left."""
-    anchored, _ = bounded_broadcast(
-        anchor_rules(rules, item_freq).select("anchor", "antecedent", "consequent", "confidence")
-    )
+def profile_rule_pairs(
+    profiles: DataFrame,
+    rules: DataFrame,
+    item_freq: DataFrame | None,
+    how: str,
+    group_cols: Sequence[str] = (),
+) -> DataFrame:
+    """Exploded profiles joined to the rules that match them; ``how`` is inner or left.
+
+    With ``group_cols``, which profiles, rules and ``item_freq`` then have, a
+    profile meets only the rules of its own group.  All columns of the rules
+    are kept.
+    """
+    anchored = anchor_rules(rules, item_freq, group_cols)
+    anchored, _ = bounded_broadcast(anchored.withColumnsRenamed({c: f"_rule_{c}" for c in group_cols}))
     explode = F.explode_outer if how == "left" else F.explode
-    exploded = profiles.select("profile_id", F.col("items").alias("_held"), explode("items").alias("_item"))
+    exploded = profiles.select(
+        "profile_id", *group_cols, F.col("items").alias("_held"), explode("items").alias("_item")
+    )
     cond = (
         (exploded["_item"] == anchored["anchor"])
         & ~F.array_contains(exploded["_held"], anchored["consequent"])
         & is_subset(anchored["antecedent"], exploded["_held"])
     )
+    for c in group_cols:
+        cond &= exploded[c] == anchored[f"_rule_{c}"]
     return exploded.join(anchored, cond, how)
 
 
@@ -62,7 +78,7 @@ def match_rules(profiles: DataFrame, rules: DataFrame, item_freq: DataFrame | No
     Columns: profile_id, antecedent, consequent, confidence.  Profiles
     without matches (empty ones included) give no rows.
     """
-    pairs = _profile_rule_pairs(profiles, rules, item_freq, "inner")
+    pairs = profile_rule_pairs(profiles, rules, item_freq, "inner")
     return pairs.select("profile_id", "antecedent", "consequent", "confidence")
 
 
@@ -73,14 +89,18 @@ def score_items(matches: DataFrame) -> DataFrame:
     )
 
 
-def _best_struct():
-    # min over (-confidence, item): highest confidence, then smallest item.
+def best_rule(among: Column | None = None) -> Column:
+    """Aggregate of the best matching rule, as (neg, item): highest confidence, then smallest item.
+
+    ``neg`` is the negated confidence.  With ``among``, only rules that fulfil it count.
+    """
+    counts = F.col("consequent").isNotNull()
     return F.min(
         F.when(
-            F.col("consequent").isNotNull(),
+            counts if among is None else counts & among,
             F.struct((-F.col("confidence")).alias("neg"), F.col("consequent").alias("item")),
         )
-    ).alias("_best")
+    )
 
 
 def recommend_top1(
@@ -88,17 +108,19 @@ def recommend_top1(
     rules: DataFrame,
     fallback: str | None = "0",
     item_freq: DataFrame | None = None,
+    group_cols: Sequence[str] = (),
 ) -> DataFrame:
     """Exactly one recommendation per profile: the best unheld item or ``fallback``.
 
-    Columns: profile_id, item, score (0.0 for the fallback).  One outer join
+    Columns: profile_id, groups..., item, score (0.0 for the fallback).  One outer join
     and one aggregation on ``profile_id``: profiles without a match, empty ones
     included, survive the outer join with nulls and get the fallback.
     """
-    pairs = _profile_rule_pairs(profiles, rules, item_freq, "left")
-    best = pairs.groupBy("profile_id").agg(_best_struct())
+    pairs = profile_rule_pairs(profiles, rules, item_freq, "left", group_cols)
+    best = pairs.groupBy("profile_id", *group_cols).agg(best_rule().alias("_best"))
     return best.select(
         "profile_id",
+        *group_cols,
         F.coalesce(F.col("_best.item"), F.lit(fallback).cast("string")).alias("item"),
         F.coalesce(-F.col("_best.neg") + F.lit(0.0), F.lit(0.0)).alias("score"),
     )
@@ -106,7 +128,7 @@ def recommend_top1(
 
 def best_matches(matches: DataFrame) -> DataFrame:
     """Best matching item per profile; profiles without a match are absent."""
-    best = matches.groupBy("profile_id").agg(_best_struct())
+    best = matches.groupBy("profile_id").agg(best_rule().alias("_best"))
     return best.select("profile_id", F.col("_best.item").alias("item"), (-F.col("_best.neg") + F.lit(0.0)).alias("score"))
 
 
@@ -142,7 +164,7 @@ def rule_match_counts(profiles: DataFrame, rules: DataFrame, item_freq: DataFram
 
 def profile_match_counts(profiles: DataFrame, rules: DataFrame, item_freq: DataFrame | None = None) -> DataFrame:
     """Per profile (all of them): matching rules and distinct proposed items."""
-    pairs = _profile_rule_pairs(profiles, rules, item_freq, "left")
+    pairs = profile_rule_pairs(profiles, rules, item_freq, "left")
     return pairs.groupBy("profile_id").agg(
         F.count("consequent").cast("long").alias("n_rules"),
         F.count_distinct("consequent").cast("long").alias("n_items"),
@@ -150,7 +172,10 @@ def profile_match_counts(profiles: DataFrame, rules: DataFrame, item_freq: DataF
 
 
 def tied_top_profiles(scores: DataFrame) -> DataFrame:
-    """Profiles whose best score is shared by two or more items."""
+    """Profiles whose best score is shared by two or more items.
+
+    Scores may be of any type that Spark can order.
+    """
     by_profile = Window.partitionBy("profile_id")
     top = scores.withColumn("_top", F.max("score").over(by_profile)).filter(F.col("score") == F.col("_top"))
     counted = top.groupBy("profile_id", F.col("_top").alias("score")).agg(F.count(F.lit(1)).alias("n_tied"))

@@ -32,25 +32,32 @@ def expand_rules(itemsets: DataFrame, group_cols: Sequence[str] = ()) -> DataFra
     )
 
 
-def association_rules(
-    itemsets: DataFrame, min_confidence: float = 0.6, group_cols: Sequence[str] = ()
-) -> DataFrame:
-    """Rules with confidence at or above ``min_confidence`` (inclusive).
+def counted_rules(itemsets: DataFrame, min_confidence: float = 0.0, group_cols: Sequence[str] = ()) -> DataFrame:
+    """Rules with confidence at or above ``min_confidence``, and the counts behind it.
 
     ``itemsets`` must be downward closed (every subset of a listed set is
     listed), as mined itemsets are.  Columns: groups..., antecedent,
-    consequent, confidence.
+    consequent, freq, antecedent_freq, confidence.
     """
     rules = expand_rules(itemsets, group_cols)
-    antecedents = itemsets.select(*group_cols, F.col("items").alias("antecedent"), F.col("freq").alias("_af"))
-    joined = rules.join(antecedents, [*group_cols, "antecedent"])
-    scored = joined.select(
-        *group_cols,
-        "antecedent",
-        "consequent",
-        (F.col("freq").cast("double") / F.col("_af").cast("double")).alias("confidence"),
+    antecedents = itemsets.select(
+        *group_cols, F.col("items").alias("antecedent"), F.col("freq").cast("long").alias("antecedent_freq")
     )
-    return scored.filter(F.col("confidence") >= F.lit(float(min_confidence)))
+    confidence = F.col("freq").cast("double") / F.col("antecedent_freq").cast("double")
+    joined = rules.join(antecedents, [*group_cols, "antecedent"]).withColumn("confidence", confidence)
+    return joined.filter(F.col("confidence") >= F.lit(float(min_confidence))).select(
+        *group_cols, "antecedent", "consequent", "freq", "antecedent_freq", "confidence"
+    )
+
+
+def association_rules(
+    itemsets: DataFrame, min_confidence: float = 0.6, group_cols: Sequence[str] = ()
+) -> DataFrame:
+    """Rules with confidence at or above ``min_confidence`` (inclusive).
+
+    As :func:`counted_rules`, without the counts.
+    """
+    return counted_rules(itemsets, min_confidence, group_cols).drop("freq", "antecedent_freq")
 
 
 def rounded_rules(itemsets: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
@@ -58,12 +65,8 @@ def rounded_rules(itemsets: DataFrame, group_cols: Sequence[str] = ()) -> DataFr
 
     No confidence minimum is applied.  ``itemsets`` must be downward closed.
     """
-    rules = expand_rules(itemsets, group_cols)
-    antecedents = itemsets.select(*group_cols, F.col("items").alias("antecedent"), F.col("freq").alias("_af"))
-    joined = rules.join(antecedents, [*group_cols, "antecedent"])
-    return joined.select(
-        *group_cols, "antecedent", "consequent", round_half_up_ratio("freq", "_af").alias("confidence")
-    )
+    confidence = round_half_up_ratio("freq", "antecedent_freq").alias("confidence")
+    return counted_rules(itemsets, group_cols=group_cols).select(*group_cols, "antecedent", "consequent", confidence)
 
 
 def rule_confidence(itemsets: DataFrame, baskets: DataFrame) -> DataFrame:

@@ -13,18 +13,24 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketlab.functions import exact_ratio
 from basketlab.operators import mining, recommend
 from basketlab.operators import rules as rule_ops
 from basketlab.operators.ordering import with_position
 from basketlab.operators.quality import answer_quality
 from basketlab.operators.scoring import agreement, recommendation_accuracy as accuracy_of
+from basketlab.operators.sequences import next_purchase_rules as purchase_rules
+from basketlab.operators.similarity import recommend_similar, similar_items
+from basketlab.operators.tuning import compare_thresholds
 from basketlab.plans import jobs
 from basketlab.plans.model import (
+    SHIPPED_CONFIDENCE,
     SHIPPED_FALLBACK,
     SHIPPED_SUPPORT,
     VARIANT_FALLBACK,
     VARIANT_SUPPORT,
     keep_items,
+    mine,
     shipped_itemsets,
     shipped_model,
     variant_itemsets,
@@ -257,8 +263,13 @@ def profile_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tied_top_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profiles whose best score is shared by two or more items."""
-    return recommend.tied_top_profiles(score_items(spark, data_dir))
+    """Profiles whose best score is shared by two or more items, compared as exact fractions."""
+    model, profs = _shipped(spark, data_dir)
+    ratio = exact_ratio("freq", "antecedent_freq").alias("ratio")
+    rules = rule_ops.counted_rules(model.itemsets, SHIPPED_CONFIDENCE)
+    rules = rules.withColumn("confidence", F.struct(ratio, F.col("confidence").alias("value")))
+    tied = recommend.tied_top_profiles(recommend.score_items(recommend.match_rules(profs, rules, model.item_freq)))
+    return tied.withColumn("score", F.col("score.value"))
 
 
 # -- jobs and their reports ---------------------------------------------------
@@ -311,6 +322,39 @@ def recommendation_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy_of(recommend_top1(spark, data_dir), parse_answers(raw_answers))
 
 
+# Thresholds to compare, in percent.
+COMPARED_SUPPORTS = (10, 15, 20, 25, 30)
+COMPARED_CONFIDENCES = (40, 60, 80)
+
+
+def threshold_tuning_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules, coverage and agreement with the sample answers under other thresholds."""
+    thresholds, itemsets = mine(baskets(spark, data_dir), min(COMPARED_SUPPORTS) / 100)
+    rules = cut_lineage(rule_ops.counted_rules(itemsets, min(COMPARED_CONFIDENCES) / 100))
+    answers = parse_answers(load_named(spark, data_dir, "answer_lines"))
+    return compare_thresholds(
+        itemsets,
+        rules,
+        thresholds.first()["n_baskets"],
+        profiles(spark, data_dir),
+        answers,
+        COMPARED_SUPPORTS,
+        COMPARED_CONFIDENCES,
+        SHIPPED_FALLBACK,
+    )
+
+
+def similar_item_recommend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One item per profile: the one most similar to an item it holds."""
+    return recommend_similar(profiles(spark, data_dir), similar_items(keep_items(baskets(spark, data_dir))), SHIPPED_FALLBACK)
+
+
+def next_purchase_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What members with a loyalty card buy later after buying an item."""
+    cards = load_named(spark, data_dir, "basket_members")
+    return purchase_rules(baskets(spark, data_dir).join(cards, "basket_id"), SHIPPED_SUPPORT, SHIPPED_CONFIDENCE)
+
+
 def job_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the shipped and the variant job recommend the same item."""
     data = baskets(spark, data_dir)

@@ -444,6 +444,119 @@ STORE_RULES_SQL = _with(_STORE, _rules(), "\nSELECT g AS store_id, antecedent, c
 MONTH_ITEMSETS_SQL = _with(_MONTH, "\nSELECT g AS month, items, freq FROM fi")
 MONTH_RULES_SQL = _with(_MONTH, _rules(), "\nSELECT g AS month, antecedent, consequent, confidence FROM rules")
 
+STORE_TOP1_SQL = _with(
+    _STORE,
+    _rules(),
+    f""",
+p AS (
+  SELECT l.profile_id, s.store_id, {_set('l.line')} AS items
+  FROM profile_lines l LEFT JOIN profile_stores s ON s.profile_id = l.profile_id),
+best AS (
+  SELECT p.profile_id, r.consequent AS item, r.confidence AS score
+  FROM p JOIN rules r ON r.g = p.store_id
+    AND list_has_all(p.items, r.antecedent) AND NOT list_contains(p.items, r.consequent)
+  QUALIFY row_number() OVER (PARTITION BY p.profile_id ORDER BY r.confidence DESC, r.consequent) = 1)
+SELECT p.profile_id, p.store_id, coalesce(best.item, '0') AS item, coalesce(best.score, 0.0)::DOUBLE AS score
+FROM p LEFT JOIN best ON best.profile_id = p.profile_id""",
+)
+
+MONTHLY_BACKTEST_SQL = _with(
+    _MONTH,
+    _rules(),
+    f""",
+ms AS (SELECT g, basket_id, {_set('line')} AS items FROM bg),
+mi AS (SELECT g, basket_id, items, unnest(items) AS hidden FROM ms),
+trials AS (SELECT g, basket_id, hidden, list_filter(items, lambda x: x <> hidden) AS rest FROM mi),
+answers AS (
+  SELECT t.g, t.basket_id, t.hidden, r.consequent
+  FROM trials t JOIN rules r ON r.g + INTERVAL 1 MONTH = t.g
+    AND list_has_all(t.rest, r.antecedent) AND NOT list_contains(t.rest, r.consequent)
+  QUALIFY row_number() OVER (PARTITION BY t.g, t.basket_id, t.hidden ORDER BY r.confidence DESC, r.consequent) = 1)
+SELECT later.g AS month, count(t.hidden)::BIGINT AS n_trials, count(a.consequent)::BIGINT AS n_answered,
+       count(*) FILTER (WHERE a.consequent = t.hidden)::BIGINT AS n_hits,
+       CASE WHEN count(t.hidden) > 0
+         THEN (count(*) FILTER (WHERE a.consequent = t.hidden))::DOUBLE / count(t.hidden) END AS hit_rate
+FROM nb later JOIN nb earlier ON earlier.g + INTERVAL 1 MONTH = later.g
+LEFT JOIN trials t ON t.g = later.g
+LEFT JOIN answers a ON a.g = t.g AND a.basket_id = t.basket_id AND a.hidden = t.hidden
+GROUP BY later.g""",
+)
+
+# -- thresholds, similar items and later purchases -----------------------------------
+
+THRESHOLD_COMPARISON_SQL = _with(
+    _mined("0.1", "ceil"),
+    _PROFILES_FROM_LINES,
+    """,
+expanded AS (SELECT items, freq, unnest(items) AS consequent FROM fi WHERE len(items) > 1),
+rules AS (
+  SELECT a.items AS antecedent, e.consequent, e.freq, e.freq::DOUBLE / a.freq AS confidence
+  FROM expanded e JOIN fi a ON a.items = list_filter(e.items, lambda x: x <> e.consequent)),
+supports AS (
+  SELECT s, greatest(ceil(s / 100 * (SELECT count(*) FROM b)), 1) AS min_count
+  FROM (SELECT unnest([10, 15, 20, 25, 30]) AS s)),
+settings AS (SELECT s, min_count, c FROM supports, (SELECT unnest([40, 60, 80]) AS c)),
+matches AS (
+  SELECT p.profile_id, r.consequent, r.freq, r.confidence
+  FROM p JOIN rules r ON list_has_all(p.items, r.antecedent) AND NOT list_contains(p.items, r.consequent)),
+best AS (
+  SELECT s, c, profile_id, consequent AS item
+  FROM matches JOIN settings ON freq >= min_count AND confidence >= c / 100
+  QUALIFY row_number() OVER (PARTITION BY s, c, profile_id ORDER BY confidence DESC, consequent) = 1),
+ans AS (SELECT profile_id, trim(any_value(item), ' ') AS item FROM answer_lines GROUP BY profile_id),
+equal AS (
+  SELECT settings.s, settings.c, count(*) AS n
+  FROM settings CROSS JOIN ans JOIN p ON p.profile_id = ans.profile_id
+  LEFT JOIN best ON best.s = settings.s AND best.c = settings.c AND best.profile_id = ans.profile_id
+  WHERE ans.item = coalesce(best.item, '0') GROUP BY 1, 2)
+SELECT t.s::BIGINT AS support_pct, t.c::BIGINT AS confidence_pct,
+       (SELECT count(*) FROM fi WHERE freq >= t.min_count)::BIGINT AS n_itemsets,
+       (SELECT count(*) FROM rules WHERE freq >= t.min_count AND confidence >= t.c / 100)::BIGINT AS n_rules,
+       (SELECT count(*) FROM best WHERE best.s = t.s AND best.c = t.c)::BIGINT AS n_recommended,
+       coalesce(equal.n, 0)::BIGINT AS n_equal,
+       CASE WHEN (SELECT count(*) FROM ans) > 0
+         THEN coalesce(equal.n, 0)::DOUBLE / (SELECT count(*) FROM ans) END AS accuracy
+FROM settings t LEFT JOIN equal ON equal.s = t.s AND equal.c = t.c""",
+)
+
+SIMILAR_ITEM_TOP1_SQL = _with(
+    _BASKET_SETS,
+    _PROFILES_FROM_LINES,
+    """,
+si AS (SELECT basket_id, unnest(items) AS item FROM bs),
+n AS (SELECT item, count(*) AS n FROM si GROUP BY item),
+pairs AS (
+  SELECT x.item AS held, y.item AS item, count(*) AS n_both
+  FROM si x JOIN si y ON x.basket_id = y.basket_id AND x.item <> y.item GROUP BY 1, 2 HAVING count(*) >= 20),
+alike AS (
+  SELECT held, pairs.item, n_both::DOUBLE / (a.n + c.n - n_both) AS score
+  FROM pairs JOIN n a ON a.item = held JOIN n c ON c.item = pairs.item),
+ph AS (SELECT profile_id, items, unnest(items) AS held FROM p),
+best AS (
+  SELECT ph.profile_id, s.item, s.held AS similar_to, s.score
+  FROM ph JOIN alike s ON s.held = ph.held AND NOT list_contains(ph.items, s.item)
+  QUALIFY row_number() OVER (PARTITION BY ph.profile_id ORDER BY s.score DESC, s.item, s.held) = 1)
+SELECT p.profile_id, coalesce(best.item, '0') AS item, similar_to, coalesce(best.score, 0.0)::DOUBLE AS score
+FROM p LEFT JOIN best ON best.profile_id = p.profile_id""",
+)
+
+NEXT_PURCHASE_RULES_SQL = _with(
+    _BASKET_SETS,
+    """,
+cards AS (
+  SELECT m.member_id, b.checkout_at, bs.items
+  FROM bs JOIN b ON b.basket_id = bs.basket_id JOIN basket_members m ON m.basket_id = bs.basket_id
+  WHERE m.member_id IS NOT NULL AND b.checkout_at IS NOT NULL),
+bought AS (SELECT member_id, checkout_at, unnest(items) AS item FROM cards),
+buyers AS (SELECT item, count(DISTINCT member_id) AS n FROM bought GROUP BY item),
+later AS (
+  SELECT x.item, y.item AS later_item, count(DISTINCT x.member_id)::BIGINT AS members
+  FROM bought x JOIN bought y ON x.member_id = y.member_id AND x.checkout_at < y.checkout_at GROUP BY 1, 2)
+SELECT later.item, later_item, members, members::DOUBLE / n AS confidence
+FROM later JOIN buyers ON buyers.item = later.item
+WHERE members >= ceil(0.2::DOUBLE * (SELECT count(DISTINCT member_id) FROM cards)) AND members::DOUBLE / n >= 0.6::DOUBLE""",
+)
+
 # -- order lines -------------------------------------------------------------------
 
 _SALES = """

@@ -45,6 +45,20 @@ PATTERN_LINES_SCHEMA = T.StructType(
     ]
 )
 
+# Loyalty card swiped for a basket, and the store whose online shop a profile browsed.
+BASKET_MEMBERS_SCHEMA = T.StructType(
+    [
+        T.StructField("basket_id", T.LongType()),
+        T.StructField("member_id", T.LongType()),
+    ]
+)
+PROFILE_STORES_SCHEMA = T.StructType(
+    [
+        T.StructField("profile_id", T.LongType()),
+        T.StructField("store_id", T.LongType()),
+    ]
+)
+
 # Order tables used to build baskets from order lines (only the columns used).
 LINEITEM_SCHEMA = T.StructType(
     [
@@ -72,6 +86,8 @@ SCHEMAS = {
     "profile_lines": PROFILE_LINES_SCHEMA,
     "answer_lines": ANSWER_LINES_SCHEMA,
     "pattern_lines": PATTERN_LINES_SCHEMA,
+    "basket_members": BASKET_MEMBERS_SCHEMA,
+    "profile_stores": PROFILE_STORES_SCHEMA,
     "lineitem": LINEITEM_SCHEMA,
     "orders": ORDERS_SCHEMA,
     "part": PART_SCHEMA,

@@ -7,7 +7,17 @@ import math
 
 import duckdb
 
-TABLES = ("basket_lines", "profile_lines", "answer_lines", "pattern_lines", "lineitem", "orders", "part")
+TABLES = (
+    "basket_lines",
+    "basket_members",
+    "profile_lines",
+    "profile_stores",
+    "answer_lines",
+    "pattern_lines",
+    "lineitem",
+    "orders",
+    "part",
+)
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

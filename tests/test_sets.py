@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from basketlab.functions import is_subset, item_set, leave_one_out, round_half_up_ratio, set_key, utc_date
+from basketlab.functions import exact_ratio, is_subset, item_set, leave_one_out, round_half_up_ratio, set_key, utc_date
 from brute import round_half_up
 
 
@@ -61,3 +61,13 @@ def test_utc_date_ignores_session_zone(spark):
         assert df.select(utc_date("ts").alias("d")).first().d == dt.date(2024, 3, 1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_exact_ratio_tells_fractions_apart_that_doubles_do_not(spark):
+    n = 10**11
+    rows = [(n - 1, n), (n - 2, n - 1), (1, 3), (2, 6), (5, 5)]
+    assert float(rows[0][0] / rows[0][1]) == float(rows[1][0] / rows[1][1])
+    got = [r[0] for r in spark.createDataFrame(rows, "a long, b long").select(exact_ratio("a", "b")).collect()]
+    assert got[0] > got[1]
+    assert got[2] == got[3] == [333333] * 4
+    assert got[4] > got[0]
