@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlab.operators.mining import item_counts
-from basketlab.operators.pairs import pair_counts, reduce_to
+from basketlab.operators.pairs import pair_counts
 from basketlab.runtime import saved_table
 
 
@@ -17,7 +17,10 @@ def similar_items(baskets: DataFrame, min_baskets: int = 20) -> DataFrame:
     Each pair comes both ways round.
     """
     counts = saved_table(item_counts(baskets).filter(F.col("freq") >= min_baskets), "item-counts")
-    pairs = pair_counts(reduce_to(baskets, counts)).filter(F.col("freq") >= min_baskets)
+    # Baskets come grouped by their id, so dropping the rarer items needs no shuffle.
+    known = baskets.select("basket_id", F.explode("items").alias("item")).join(counts.select("item"), "item")
+    known = known.groupBy("basket_id").agg(F.array_sort(F.collect_list("item")).alias("items"))
+    pairs = pair_counts(known.select("items", F.lit(1).alias("_w"))).filter(F.col("freq") >= min_baskets)
     for name in ("item_a", "item_b"):
         pairs = pairs.join(counts.select(F.col("item").alias(name), F.col("freq").alias(f"_{name}")), name)
     either = F.col("_item_a") + F.col("_item_b") - F.col("freq")

@@ -36,7 +36,7 @@ from basketlab.plans.model import (
     variant_itemsets,
     variant_model,
 )
-from basketlab.runtime import cut_lineage, shared_path
+from basketlab.runtime import cut_lineage, hold, shared_path
 from basketlab.sources import text
 from basketlab.sources.lines import parse_answers, parse_baskets, parse_patterns, parse_profiles
 from basketlab.sources.tables import load_named, table_path
@@ -346,7 +346,8 @@ def threshold_tuning_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_item_recommend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One item per profile: the one most similar to an item it holds."""
-    return recommend_similar(profiles(spark, data_dir), similar_items(keep_items(baskets(spark, data_dir))), SHIPPED_FALLBACK)
+    bought = hold(baskets(spark, data_dir).select("basket_id", "items"))
+    return recommend_similar(profiles(spark, data_dir), similar_items(bought), SHIPPED_FALLBACK)
 
 
 def next_purchase_rules(spark: SparkSession, data_dir: str) -> DataFrame:
