@@ -9,7 +9,8 @@ Bayes' rule combines three kinds of evidence:
   counts for little.
 
 All three are learned from the documents themselves, in grouped counts over the
-whole corpus.
+whole corpus.  Besides the languages asked for, one more outcome stands for all
+others, so that a text in none of them isn't taken for the nearest one.
 """
 
 from __future__ import annotations
@@ -33,6 +34,14 @@ TEXT_WEIGHT = 0.1
 PRIOR_DOCUMENTS = 20
 # Documents whose likeliest language is less likely than this are rejected.
 MIN_PROBABILITY = 0.5
+# Share of letter runs that may be anything in a text of any language.
+STRAY_RUNS = 0.01
+# Other languages have letter runs as frequent as this power of the known languages' shares.
+FLATTENING = 0.25
+# At least this share of documents is expected in other languages.
+OTHER_DOCUMENTS = 0.01
+# Stands for all languages but those asked for.
+OTHER = "other"
 
 _PLACES = 1 << 16
 
@@ -76,9 +85,26 @@ def _language_counts(docs: DataFrame, languages: Sequence[str]) -> np.ndarray:
     return total_counts(docs.select("text", "declared"), count, len(languages) * _PLACES).reshape(len(languages), -1)
 
 
+def _run_shares(counts: np.ndarray) -> np.ndarray:
+    """How frequent each letter run is in each language; the last row is for all other languages.
+
+    A run never seen is equally rare in all languages, however many texts each has.
+    So is one seen in a single text, which may declare the wrong language.
+    Other languages are likelier to have it: their shares are those of the known
+    languages, made more even, and up to half come from texts that declare another.
+    """
+    counts = np.maximum(counts - 1, 0)
+    totals = counts.sum(axis=1, keepdims=True)
+    share = np.where(totals > 0, counts / np.maximum(totals, 1), 1 / _PLACES)
+    known = (1 - STRAY_RUNS) * share[:-1] + STRAY_RUNS / _PLACES
+    even = known.mean(axis=0) ** FLATTENING
+    learned = totals[-1] / (totals[-1] + _PLACES) / 2
+    return np.vstack((known, (1 - learned) * even / even.sum() + learned * share[-1]))
+
+
 def _text_evidence(docs: DataFrame, counts: np.ndarray) -> DataFrame:
     """Adds ``runs``, the number of letter runs, and ``likelihood``, a log likelihood per language."""
-    share = (counts + 0.5) / (counts + 0.5).sum(axis=1, keepdims=True)
+    share = _run_shares(counts)
     relative = np.log(share) - np.log(share).mean(axis=0)  # only differences matter
     table = docs.sparkSession.sparkContext.broadcast(np.hstack((relative, np.zeros((len(counts), 1)))).astype(np.float32))
 
@@ -121,18 +147,20 @@ def identify_languages(
     """One row per document: ``doc_id, language, probability, kept``.
 
     ``declared`` names the column with the declared language, such as ``en`` or
-    ``en-GB``, and ``address`` the one with a URL or host.  Where either is null, or
-    a declared language isn't one of ``languages``, it is no evidence.  A document
-    is kept if its likeliest language has ``min_probability``.  Null texts and those
-    without letters have no language and are not kept.  Ties go to the language
+    ``en-GB``, and ``address`` the one with a URL or host.  Where either is null, it
+    is no evidence.  A document is kept if its likeliest language has
+    ``min_probability``.  Texts that are likelier in a language not among
+    ``languages``, null texts and those without letters have a null language and
+    probability 0, and are not kept.  Ties go to the language
     listed first.  Repeated rows count and are judged each, an empty table gives
     an empty result, and other columns are ignored.
     """
-    languages = list(languages)
+    languages = [*languages, OTHER]
     each = range(len(languages))
     host = F.when(F.col(address).contains("://"), url_host(F.col(address))).otherwise(F.lower(F.col(address)))
     code = F.regexp_extract(F.lower(F.trim(F.col(declared))), "^[a-z]+", 0)
-    rows = docs.select("doc_id", "text", F.when(code.isin(languages), code).alias("declared"), host.alias("host"))
+    said = F.when(code.isin(languages), code).when(code != "", OTHER)
+    rows = docs.select("doc_id", "text", said.alias("declared"), host.alias("host"))
     seen = saved_table(_text_evidence(rows, _language_counts(rows, languages)), "text-languages")
     suffix = F.when(F.col("host").contains("."), F.substring_index("host", ".", -1))
     by_text = _largest([F.col("likelihood")[k] for k in each])
@@ -141,7 +169,8 @@ def identify_languages(
     counted = [F.count_if(F.col("guess") == k).alias(f"n{k}") for k in each]
     n = [F.col(f"n{k}") for k in each]
     everywhere = seen.agg(*counted).first()
-    overall = [F.lit((everywhere[k] + 1) / (sum(everywhere) + len(languages))) for k in each]
+    expected = [*(n + 1 for n in everywhere[:-1]), max(everywhere[-1], OTHER_DOCUMENTS * sum(everywhere)) + 1]
+    overall = [F.lit(n / sum(expected)) for n in expected]
     suffixes = seen.groupBy("suffix").agg(*counted).where("suffix is not null").select("suffix", _smoothed(n, overall).alias("above"))
     above = [F.coalesce(F.col("above")[k], overall[k]) for k in each]
     hosts = seen.groupBy("host", "suffix").agg(*counted).where("host is not null").join(suffixes, "suffix", "left")
@@ -149,8 +178,8 @@ def identify_languages(
     hosts = saved_table(hosts.select("host", _smoothed(n, above).alias("prior")), "host-languages")
 
     # How often each language is declared where the text speaks for another: one row per language.
-    said = {r["declared"]: r[1:] for r in seen.where("declared is not null").groupBy("declared").agg(*counted).collect()}
-    table = np.array([said.get(name, [0] * len(languages)) for name in languages], dtype=float) + 1
+    declarations = {r["declared"]: r[1:] for r in seen.where("declared is not null").groupBy("declared").agg(*counted).collect()}
+    table = np.array([declarations.get(name, [0] * len(languages)) for name in languages], dtype=float) + 1
     right = np.log(table / table.sum(axis=0))
     declares = F.create_map(*(F.lit(x) for name, row in zip(languages, right.tolist(), strict=True) for x in (name, F.array(*map(F.lit, row)))))
 
@@ -162,13 +191,14 @@ def identify_languages(
     joined = joined.withColumns({f"score{k}": score[k] for k in each})
     scores = [F.col(f"score{k}") for k in each]
     probability = 1 / reduce(Column.__add__, [F.exp(x - F.greatest(*scores)) for x in scores])
-    language = F.array(*map(F.lit, languages))[_largest(scores).cast("int")]
-    found = joined.select(
+    best = _largest(scores).cast("int")
+    known = (F.col("runs") > 0) & (best < len(languages) - 1)
+    return joined.select(
         "doc_id",
-        F.when(F.col("runs") > 0, language).alias("language"),
-        F.when(F.col("runs") > 0, probability).otherwise(0.0).alias("probability"),
+        F.when(known, F.array(*map(F.lit, languages))[best]).alias("language"),
+        F.when(known, probability).otherwise(0.0).alias("probability"),
+        (known & (probability >= min_probability)).alias("kept"),
     )
-    return found.withColumn("kept", F.col("probability") >= min_probability)
 
 
 def keep_identified(docs: DataFrame, languages: Sequence[str]) -> DataFrame:

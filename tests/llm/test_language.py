@@ -43,3 +43,23 @@ def test_text_outweighs_wrong_declarations_and_hosts_settle_short_texts(spark):
     kept = keep_identified(docs, ["en", "de", "fr"])
     assert kept.columns == docs.columns and kept.count() == sum(r.kept for r in found.values())
     assert identify_languages(docs.limit(0), ["en", "de"]).count() == 0
+
+
+# Ordinary sentences, made up for the test.
+FOREIGN = {
+    "ru": "Город находится рядом с рекой, и многие люди приезжают сюда каждый день работать.",
+    "zh": "这座城市靠近河流。",
+    "fi": "Kaupunki sijaitsee lähellä jokea ja monet ihmiset tulevat tänne joka päivä töihin.",
+    "pl": "Miasto leży blisko rzeki i wielu ludzi przyjeżdża tu codziennie, aby pracować.",
+}
+
+
+def test_texts_in_other_languages_are_rejected_whatever_they_declare(spark):
+    rng = random.Random(10)
+    rows = [(text, language) for language, n in (("en", 300), ("de", 100), ("fr", 40)) for text in texts(language, n, rng)]
+    known = len(rows)
+    rows += [(text, declared) for language, text in FOREIGN.items() for declared in (None, language, "fr")]
+    docs = spark.createDataFrame([(i, *r, "src1") for i, r in enumerate(rows)], "doc_id long, text string, lang string, source string")
+    found = {r.doc_id: r for r in identify_languages(docs, ["en", "de", "fr"]).collect()}
+    assert all(found[i].kept and found[i].language == rows[i][1] for i in range(known))
+    assert [rows[i] for i in range(known, len(rows)) if found[i].kept or found[i].language] == []
