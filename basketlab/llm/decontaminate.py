@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketlab.llm.own_ids import drop_by_id
 from basketlab.llm.wordhash import shingle_hashes, text_blocks, word_hashes, word_spans
 
 # Shortest tile, in words.
@@ -175,5 +176,4 @@ def _search(docs: DataFrame, items: pa.Table, min_tile: int, min_coverage: int)
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that contain no benchmark item, with all their columns."""
-    found = contaminated_documents(docs, benchmark).select("doc_id")
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    return drop_by_id(docs, lambda rows: contaminated_documents(rows, benchmark))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketlab.llm.own_ids import drop_by_id
 from basketlab.runtime import saved_table
 
 # Parts that the documents of one digest are split into before they are merged.
@@ -65,7 +66,8 @@ def exact_duplicates(docs: DataFrame, digest: Column | None = None, salts: int =
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents that :func:`exact_duplicates` keeps, with all their columns."""
-    dropped = exact_duplicates(docs).where("not kept").select("doc_id", "text_sha256")
-    same_text = text_sha256(F.coalesce(docs["text"], F.lit(""))) == dropped["text_sha256"]
-    return docs.join(dropped, (docs["doc_id"] == dropped["doc_id"]) & same_text, "left_anti")
+    """One document of each text, with all its columns: the one with the largest ``doc_id``.
+
+    Rows whose ``doc_id`` is null or occurs more than once give way to others.
+    """
+    return drop_by_id(docs, lambda rows: exact_duplicates(rows).where("not kept"), spare_ids_first=True)

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from basketlab.llm.components import connected_components
 from basketlab.llm.counters import total_counts
+from basketlab.llm.own_ids import drop_by_id
 from basketlab.llm.wordhash import distinct_per_text, mix, shingle_hashes, text_blocks, word_hashes, word_spans
 from basketlab.runtime import saved_table
 
@@ -270,6 +271,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
 
 def keep_one_per_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The documents with one of each near-duplicate group left, the one with the smallest ``doc_id``."""
-    dropped = near_duplicates(docs, width, percent).where("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """The documents with one of each near-duplicate group left, the one with the smallest ``doc_id``.
+
+    Rows whose ``doc_id`` is null or occurs more than once give way to others.
+    """
+    return drop_by_id(docs, lambda rows: near_duplicates(rows, width, percent).where("doc_id <> component_id"))

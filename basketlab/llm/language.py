@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlab.llm.counters import total_counts
+from basketlab.llm.own_ids import drop_by_id
 from basketlab.llm.url_filter import url_host
 from basketlab.llm.wordhash import text_blocks
 from basketlab.runtime import saved_table
@@ -203,5 +204,4 @@ def identify_languages(
 
 def keep_identified(docs: DataFrame, languages: Sequence[str]) -> DataFrame:
     """The documents whose language is known, with all their columns."""
-    rejected = identify_languages(docs, languages).where("not kept").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    return drop_by_id(docs, lambda rows: identify_languages(rows, languages).where("not kept"))
