@@ -10,6 +10,7 @@ reads; nothing is shuffled.
 from __future__ import annotations
 
 import os
+import re
 from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
@@ -55,11 +56,13 @@ class TextTokenizer:
     space that a visible character follows, between a letter and a mark, or
     between a visible character and a line feed.  Texts are cut there, and each
     distinct piece is encoded only once; the ids are those of the whole text.
+    A special token's text, such as ``<|endoftext|>``, is a piece of its own and
+    becomes that token.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self._forget()
 
     def _forget(self) -> None:
@@ -78,12 +81,23 @@ class TextTokenizer:
         self.ids = np.concatenate(ids)
         self.starts = np.concatenate(([0], np.cumsum(np.concatenate(lengths))))
 
+    def _special_places(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Start and end of each special token's text that lies within one text, from the left."""
+        block = data.tobytes()
+        if any(token in block for token in self.special):
+            for found in re.finditer(b"|".join(map(re.escape, self.special)), block):
+                if np.searchsorted(offsets, found.start(), "right") == np.searchsorted(offsets, found.end(), "left"):
+                    yield found.span()
+
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts of a block in one array, and where each text's begin."""
         left, right = data[:-1], data[1:]
         cut = np.zeros(len(data) + 1, dtype=bool)
         cut[1:-1] = (_LETTER[left] & _MARK[right]) | (_VISIBLE[left] & (right == 0x0A))
         cut[: len(right)] |= (left == 0x20) & _VISIBLE[right]
+        for start, end in self._special_places(data, offsets):
+            cut[max(start - 1, 0) : end] = False  # spaces before it belong together, as at a text's end
+            cut[[start, end]] = True
         cut[offsets] = True
         cuts = np.flatnonzero(cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(np.ascontiguousarray(data))]

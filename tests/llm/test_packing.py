@@ -22,11 +22,10 @@ def vocabulary():
 
 def test_pieces_give_the_ids_of_whole_texts(vocabulary):
     rng = random.Random(1)
-    parts = ["word", "don't", "it's", " ", "  ", "\n", "\t", " ", " ", "é", "ñandú", "日本", "123", "!?", "'", "😀", "é", "<|endoftext|>", "\r\n", "\x00", "Ab"]
+    parts = ["word", "don't", "it's", " ", "  ", "\n", "\t", " ", " ", "é", "ñandú", "日本", "123", "!?", "'", "😀", "é", "<|endoftext|>", "<|endof", "text|>", "\r\n", "\x00", "Ab"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 25))) for _ in range(4000)]
     tokenizer = TextTokenizer(vocabulary)
     whole = Tokenizer.from_file(vocabulary)
-    whole.encode_special_tokens = True
     for first, data, offsets in text_blocks(pa.array(texts), 5000):
         ids, starts = tokenizer.encode(data, offsets)
         for row in range(len(offsets) - 1):
