@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from basketlab.llm.language import identify_languages, keep_identified
 
 WORDS = {
@@ -63,3 +65,14 @@ def test_texts_in_other_languages_are_rejected_whatever_they_declare(spark):
     found = {r.doc_id: r for r in identify_languages(docs, ["en", "de", "fr"]).collect()}
     assert all(found[i].kept and found[i].language == rows[i][1] for i in range(known))
     assert [rows[i] for i in range(known, len(rows)) if found[i].kept or found[i].language] == []
+
+
+def test_pages_are_judged_by_their_markup_and_address_suffix_where_text_says_little(spark):
+    rng = random.Random(11)
+    rows = [(text, x, f"http://host{i}.example.{x}/") for x in WORDS for i, text in enumerate(texts(x, 60, rng))]
+    rows += [("a", "fr", "http://new.example.org/"), ("a", "", "http://new.example.de/")]
+    pages = [(i, text, f'<html lang="{lang}"><body>{text}</body></html>', url) for i, (text, lang, url) in enumerate(rows)]
+    docs = spark.createDataFrame(pages, "doc_id long, text string, html string, url string")
+    docs = docs.withColumn("markup", F.regexp_extract("html", '<html[^>]* lang="([^"]*)"', 1))
+    found = {r.doc_id: r.language for r in identify_languages(docs, list(WORDS), declared="markup", address="url").collect()}
+    assert [found[len(rows) - 2], found[len(rows) - 1]] == ["fr", "de"]
