@@ -8,7 +8,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlab.llm import decontaminate, exact_dedup, jaccard_join, language, packing, secret_scan, toxicity, url_filter, warc
+from basketlab.llm import (
+    decontaminate,
+    embedding_dedup,
+    exact_dedup,
+    fill_in_middle,
+    jaccard_join,
+    language,
+    packing,
+    secret_scan,
+    token_alignment,
+    toxicity,
+    url_filter,
+    warc,
+)
 from basketlab.sources.tables import table_path
 
 URL_RULES = (
@@ -71,3 +84,24 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, learned from the labelled ones."""
     return toxicity.score_toxicity(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def rearranged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of all documents rearranged for filling in a middle, and of the texts rebuilt from them."""
+    rearranged = fill_in_middle.fill_in_middle(_table(spark, data_dir, "documents"))
+    restored = fill_in_middle.restored_text(F.col("output"), F.col("form"))
+    digests = {"output_sha256": exact_dedup.text_sha256(F.col("output")), "restored_sha256": exact_dedup.text_sha256(restored)}
+    return rearranged.withColumns(digests).drop("output")
+
+
+def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies match in every document, and how usual these matches are."""
+    aligned = token_alignment.align_tokens(_table(spark, data_dir, "documents"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    rated = token_alignment.rate_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings of one label whose cosine is 0.98 or more, directly or through others."""
+    return embedding_dedup.near_duplicate_vectors(_table(spark, data_dir, "embeddings"))
