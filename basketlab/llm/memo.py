@@ -1,58 +1,72 @@
-"""Number arrays remembered by key, for columns in which few distinct keys make up most rows."""
+"""Number arrays remembered by key, for columns in which few distinct keys make up most rows.
+
+Arrays of different lengths are kept in one, ``values``; the k-th is
+``values[edges[k]:edges[k + 1]]``.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from itertools import chain
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 
+Arrays = tuple[np.ndarray, np.ndarray]
+
+
+def edges_of(lengths: np.ndarray) -> np.ndarray:
+    """Where arrays of these lengths begin, and where the last one ends."""
+    return np.concatenate(([0], np.cumsum(lengths)))
+
+
+def take(arrays: Arrays, index: np.ndarray) -> Arrays:
+    """The arrays at the given places, one after another."""
+    values, edges = arrays
+    start = edges[index]
+    length = edges[index + 1] - start
+    first = edges_of(length)
+    return values[np.arange(first[-1]) + np.repeat(start - first[:-1], length)], first
 
-def binary_column(values: np.ndarray, edges: np.ndarray) -> pa.LargeBinaryArray:
-    """A column of the bytes of ``values[edges[k] : edges[k + 1]]``."""
-    values = np.ascontiguousarray(values)
-    offsets = pa.py_buffer(np.asarray(edges, dtype=np.int64) * values.itemsize)
-    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(edges) - 1, [None, offsets, pa.py_buffer(values)])
+
+def binary_column(arrays: Arrays) -> pa.LargeBinaryArray:
+    """A column with the bytes of each array."""
+    values = np.ascontiguousarray(arrays[0])
+    offsets = pa.py_buffer(np.asarray(arrays[1], dtype=np.int64) * values.itemsize)
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(arrays[1]) - 1, [None, offsets, pa.py_buffer(values)])
+
+
+def from_binary_column(column: pa.LargeBinaryArray, kind: type) -> Arrays:
+    """The reverse of :func:`binary_column`."""
+    _, offsets, data = column.buffers()
+    edges = np.frombuffer(offsets, dtype=np.int64)[column.offset : column.offset + len(column) + 1] if len(column) else np.zeros(1, np.int64)
+    size = np.dtype(kind).itemsize
+    values = np.frombuffer(data, dtype=np.uint8)[edges[0] : edges[-1]] if data else np.empty(0, np.uint8)
+    return values.view(kind), (edges - edges[0]) // size
 
 
 class Memo:
-    """For each key, one array per entry of ``kinds``, computed once.
+    """Arrays for each key, computed once.
 
-    ``compute`` takes new keys and yields, for each, one sequence per kind.  Once
-    more than ``limit`` keys are known, all are forgotten.
+    ``compute`` takes a column of new keys and returns some :data:`Arrays` with an
+    array for each.  Once more than ``limit`` keys are known, all are forgotten.
     """
 
-    def __init__(self, compute: Callable[[list[bytes]], Iterator[Sequence[Sequence[int]]]], kinds: Sequence[type], limit: int):
-        self.compute, self.kinds, self.limit = compute, kinds, limit
-        self._forget()
-
-    def _forget(self) -> None:
+    def __init__(self, compute: Callable[[pa.LargeBinaryArray], Sequence[Arrays]], limit: int):
+        self.compute, self.limit = compute, limit
         self.known: dict[bytes, int] = {}
-        self.values = [np.empty(0, dtype=kind) for kind in self.kinds]
-        self.edges = [np.zeros(1, dtype=np.int64) for _ in self.kinds]
-
-    def _learn(self, keys: list[bytes]) -> None:
-        found = list(zip(*self.compute(keys), strict=True)) if keys else [()] * len(self.kinds)
-        self.known.update(zip(keys, range(len(self.known), len(self.known) + len(keys)), strict=True))
-        for k, (kind, new) in enumerate(zip(self.kinds, found, strict=True)):
-            lengths = np.fromiter(map(len, new), np.int64, len(new))
-            self.values[k] = np.concatenate((self.values[k], np.fromiter(chain.from_iterable(new), kind, lengths.sum())))
-            self.edges[k] = np.concatenate((self.edges[k], self.edges[k][-1] + np.cumsum(lengths)))
-
-    def look_up(self, keys: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Per kind, the arrays of all keys in one, and the places where each key's begins; the last is the end."""
+        self.found: list[Arrays] = []
+
+    def look_up(self, keys: pa.LargeBinaryArray) -> list[Arrays]:
+        """What ``compute`` returns for all the keys, repeated ones included."""
         coded = keys.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
-        new = [key for key in distinct if key not in self.known]
-        if self.known and len(self.known) + len(new) > self.limit:
-            self._forget()
-            new = distinct
-        self._learn(new)
+        new = [k for k, key in enumerate(distinct) if key not in self.known]
+        if len(self.known) + len(new) > self.limit or not self.found:
+            self.known, self.found, new = {}, [], range(len(distinct))
+        if new or not self.found:
+            found = self.compute(coded.dictionary.take(pa.array(new, pa.int64())))
+            self.known.update(zip((distinct[k] for k in new), range(len(self.known), len(self.known) + len(new)), strict=True))
+            old = self.found or [(values[:0], edges[:1]) for values, edges in found]
+            self.found = [(np.concatenate((v, w)), np.concatenate((e, e[-1] + f[1:]))) for (v, e), (w, f) in zip(old, found, strict=True)]
         place = np.fromiter((self.known[key] for key in distinct), np.int64, len(distinct))[np.asarray(coded.indices)]
-        found = []
-        for values, edges in zip(self.values, self.edges, strict=True):
-            start, length = edges[place], edges[place + 1] - edges[place]
-            first = np.concatenate(([0], np.cumsum(length)))
-            found.append((values[np.arange(first[-1]) + np.repeat(start - first[:-1], length)], first))
-        return found
+        return [take(arrays, place) for arrays in self.found]

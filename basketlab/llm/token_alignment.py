@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from basketlab.llm.memo import Memo, binary_column
+from basketlab.llm.memo import Arrays, Memo, binary_column, edges_of, from_binary_column, take
 from basketlab.llm.wordhash import text_blocks
 from basketlab.runtime import broadcast_limit, saved_table
 
@@ -47,16 +47,26 @@ class WordTokenizer:
     """
 
     def __init__(self, encode: Callable[[list[str]], list[list[int]]], spelling: list[bytes]):
-        self.encode_words, self.spelling = encode, spelling
-        self.lengths = np.array([len(token) for token in spelling], dtype=np.int64)
+        self.encode_words = encode
+        self.spelling = from_binary_column(pa.array(spelling, pa.large_binary()), np.uint8)
+        self.lengths = np.diff(self.spelling[1])
         self.spaced = np.array([token[:1] == b" " for token in spelling])
-        self.words = Memo(self._encoded, [np.uint32], _KNOWN_WORDS)
-
-    def _encoded(self, words: list[bytes]) -> Iterator[tuple[list[int]]]:
-        for k in range(0, len(words), _ENCODE_AT_ONCE):
-            part = words[k : k + _ENCODE_AT_ONCE]
-            for word, ids in zip(part, self.encode_words([word.decode() for word in part]), strict=True):
-                yield (ids if b"".join([self.spelling[i] for i in ids]) == word else [],)
+        self.words = Memo(self._encoded, _KNOWN_WORDS)
+
+    def _encoded(self, words: pa.LargeBinaryArray) -> list[Arrays]:
+        texts = words.cast(pa.large_string()).to_pylist()
+        found = [ids for k in range(0, len(texts), _ENCODE_AT_ONCE) for ids in self.encode_words(texts[k : k + _ENCODE_AT_ONCE])]
+        edges = edges_of(np.fromiter(map(len, found), np.int64, len(found)))
+        ids = np.fromiter(chain.from_iterable(found), np.uint32, edges[-1])
+        data, begins = from_binary_column(words, np.uint8)
+
+        # Drop the tokens of words that they spell with another length, then of those with other bytes.
+        right = np.diff(edges_of(self.lengths[ids])[edges]) == np.diff(begins)
+        spelled, _ = take(self.spelling, ids[np.repeat(right, np.diff(edges))])
+        same = np.repeat(right, np.diff(begins))
+        same[same] = spelled == data[same]
+        right &= np.diff(edges_of(same)[begins]) == np.diff(begins)
+        return [(ids[np.repeat(right, np.diff(edges))], edges_of(np.diff(edges) * right))]
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts of a block in one array, and where each text's begin."""
@@ -66,7 +76,7 @@ class WordTokenizer:
         cut[1:-2] = (here == _SPACE) & _BEGINS_WORD[after] & (before != _SPACE) & (before != 0x81)
         cut[offsets] = True
         cuts = np.flatnonzero(cut)
-        [(ids, first)] = self.words.look_up(binary_column(data, cuts))
+        [(ids, first)] = self.words.look_up(binary_column((data, cuts)))
         return ids, first[np.searchsorted(cuts, offsets)]
 
 
@@ -100,24 +110,34 @@ class Aligner:
 
     def __init__(self, a: WordTokenizer, b: WordTokenizer):
         self.a, self.b = a, b
-        self.windows = Memo(self._aligned, [np.uint8, np.int64], _KNOWN_WORDS)
-
-    def _aligned(self, windows: list[bytes]) -> Iterator[tuple[bytes, list[int]]]:
-        """The groups of each window as text, and its linked id pairs."""
-        for window in windows:
-            n_a, *ids = np.frombuffer(window, dtype=np.uint32).tolist()
-            a, b = ids[:n_a], ids[n_a:]
-            end_a, end_b = (list(accumulate(t.lengths[x].tolist())) for t, x in ((self.a, a), (self.b, b)))
-            i = j = from_i = from_j = 0
-            groups, pairs = "", []
-            while i < len(a):
-                pairs.append(a[i] * PAIR_BASE + b[j])
-                left = end_a[i] - end_b[j]
-                i, j = i + (left <= 0), j + (left >= 0)
-                if not left:
-                    groups += ",".join(map(str, a[from_i:i])) + "|" + ",".join(map(str, b[from_j:j])) + ";"
-                    from_i, from_j = i, j
-            yield groups.encode(), pairs
+        self.windows = Memo(self._aligned, _KNOWN_WORDS)
+        numbers = [str(i).encode() for i in range(max(len(a.lengths), len(b.lengths)))]
+        self.digits = from_binary_column(pa.array([x + b"," for x in numbers], pa.large_binary()), np.uint8)
+
+    def _aligned(self, windows: pa.LargeBinaryArray) -> list[Arrays]:
+        """The groups of each window as text, each with a semicolon after it, and its linked id pairs."""
+        ids, edges = from_binary_column(windows, np.uint32)
+        n_a = ids[edges[:-1]].astype(np.int64)
+        place = np.arange(len(ids)) - np.repeat(edges[:-1], np.diff(edges))
+        of_b = place > np.repeat(n_a, np.diff(edges))
+        a, b = ids[(place > 0) & ~of_b].astype(np.int64), ids[of_b].astype(np.int64)
+        end_a, end_b = np.cumsum(self.a.lengths[a]), np.cumsum(self.b.lengths[b])
+
+        # Each A token overlaps the B tokens from the one that covers its first byte to the one that covers its last.
+        first = np.searchsorted(end_b, end_a - self.a.lengths[a], side="right")
+        partners = np.searchsorted(end_b, end_a) - first + 1
+        links = edges_of(partners)
+        pairs = np.repeat(a, partners) * PAIR_BASE + b[np.arange(links[-1]) + np.repeat(first - links[:-1], partners)]
+
+        # A group ends where tokens of both do.  Its A tokens come first, then its B tokens.
+        last_a, last_b = np.isin(end_a, end_b), np.isin(end_b, end_a)
+        group = np.concatenate((np.cumsum(last_a) - last_a, np.cumsum(last_b) - last_b))
+        order = np.argsort(2 * group + (np.arange(len(group)) >= len(a)), kind="stable")
+        text, ends = take(self.digits, np.concatenate((a, b))[order])
+        last = np.concatenate((np.where(last_a, ord("|"), ord(",")), np.where(last_b, ord(";"), ord(","))))
+        text[ends[1:] - 1] = last[order]
+        tokens = edges_of(np.diff(edges) - 1)
+        return [(text, ends[tokens]), (pairs, links[edges_of(n_a)])]
 
     def _split(self, a: np.ndarray, b: np.ndarray) -> tuple[pa.LargeBinaryArray, np.ndarray]:
         """Each window's number of A tokens, A tokens and B tokens as a key, and the windows' first A tokens."""
@@ -135,7 +155,7 @@ class Aligner:
         keys[edges[:-1]] = np.diff(first_a)
         keys[np.arange(len(a)) + np.repeat((window + first_b)[:-1] + 1, np.diff(first_a))] = a
         keys[np.arange(len(b)) + np.repeat(window[1:] + first_a[1:], np.diff(first_b))] = b
-        return binary_column(keys, edges), first_a
+        return binary_column((keys, edges)), first_a
 
     def align(self, data: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
         """Columns ``n_a, n_b, n_groups, n_links, groups, pairs, counts`` for a block of texts."""
@@ -150,25 +170,24 @@ class Aligner:
             firsts.append(first)
         spelled = np.diff(offsets) > 1
         for tokenizer, ids, first in zip((self.a, self.b), tokens, firsts, strict=True):
-            ends = np.concatenate(([0], np.cumsum(tokenizer.lengths[ids])))[first]
-            spelled &= np.diff(ends) == np.diff(offsets)
+            spelled &= np.diff(edges_of(tokenizer.lengths[ids])[first]) == np.diff(offsets)
         tokens = [ids[np.repeat(spelled, np.diff(first))] for ids, first in zip(tokens, firsts, strict=True)]
-        firsts = [np.concatenate(([0], np.cumsum(np.diff(first) * spelled))) for first in firsts]
+        firsts = [edges_of(np.diff(first) * spelled) for first in firsts]
 
         keys, first_a = self._split(*tokens)
         (groups, group_edges), (pairs, pair_edges) = self.windows.look_up(keys)
         window = np.searchsorted(first_a, firsts[0])  # each text's first
         group_edges, pair_edges = group_edges[window], pair_edges[window]
-        n_groups = np.concatenate(([0], np.cumsum(groups == ord(";"))))[group_edges]
+        n_groups = edges_of(groups == ord(";"))[group_edges]
 
         # The links of each text by id pair.
-        size = len(self.a.spelling) * PAIR_BASE
+        size = len(self.a.lengths) * PAIR_BASE
         text = np.repeat(np.arange(n), np.diff(pair_edges))
         distinct, counts = np.unique(text * size + pairs, return_counts=True)
         edges = pa.array(np.searchsorted(distinct, np.arange(n + 1) * size), pa.int32())
         return [
             *(pa.array(np.diff(x)) for x in (*firsts, n_groups, pair_edges)),
-            binary_column(groups, group_edges).cast(pa.large_string()).cast(pa.string()),
+            binary_column((groups, group_edges)).cast(pa.large_string()).cast(pa.string()),
             pa.ListArray.from_arrays(edges, pa.array(distinct % size)),
             pa.ListArray.from_arrays(edges, pa.array(counts)),
         ]
