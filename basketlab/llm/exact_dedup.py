@@ -3,7 +3,7 @@
 Copies are combined three times: within each task, then within salted parts of
 each digest's documents, then across the salts.  Every step groups on the digest
 and the full text, so two texts that share a digest never merge.  Only texts
-whose digest occurs more than once take part.
+whose digest may occur more than once take part; the others stay where they are.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketlab.llm.members import may_be_listed
 from basketlab.llm.own_ids import drop_by_id
 from basketlab.runtime import saved_table
 
@@ -45,23 +46,19 @@ def exact_duplicates(docs: DataFrame, digest: Column | None = None, salts: int =
     texts = docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))
     texts = texts.withColumn("text_sha256", text_sha256(F.col("text")))
     texts = texts.withColumn("digest", F.col("text_sha256") if digest is None else digest)
-    repeated = texts.groupBy("digest").count().where("count > 1").select("digest", F.lit(True).alias("repeated"))
-    # Saved, so that both sides of the join below come straight from a shuffle
-    # and Spark can split the partition of a very frequent text.  The list grows
-    # with the corpus, so it is merged rather than broadcast, whatever its size.
+    repeated = texts.groupBy("digest").count().where("count > 1").select("digest")
     repeated = saved_table(repeated, "repeated-digests")
-    marked = texts.join(repeated.hint("merge"), "digest", "left")
-    marked = marked.withColumn("text", F.when(F.col("repeated"), F.col("text")))
-    marked = saved_table(marked, "marked-documents")
-
-    single = marked.where("repeated is null").select(
-        "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "text_sha256"
-    )
-    copies = marked.where("repeated")
+    texts = may_be_listed(texts, F.col("digest"), repeated, "suspect")
+    # Saved, so that both sides of the join below come straight from a shuffle
+    # and Spark can split the partition of a very frequent text.
+    copies = saved_table(texts.where("suspect"), "suspect-documents")
     winners = saved_table(_winners(copies, salts), "kept-documents")
-    merged = copies.join(winners, ["digest", "text"]).select(
+    merged = copies.join(winners.hint("merge"), ["digest", "text"]).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )
+    single = texts.where("not suspect").select(
+        "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "text_sha256"
+    )
     return single.unionByName(merged)
 
 

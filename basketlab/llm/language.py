@@ -45,6 +45,7 @@ OTHER_DOCUMENTS = 0.01
 OTHER = "other"
 
 _PLACES = 1 << 16
+_BLOCK_BYTES = 1 << 19
 
 # Letters in lower case and all bytes of other alphabets; anything else is a space.
 _LETTERS = np.full(256, 0x20, dtype=np.uint32)
@@ -74,7 +75,7 @@ def _language_counts(docs: DataFrame, languages: Sequence[str]) -> np.ndarray:
     def count(batch: pa.RecordBatch) -> np.ndarray:
         total = np.zeros((len(languages), _PLACES + 1), dtype=np.int64)
         declared = np.array([languages.index(x) if x in languages else -1 for x in batch["declared"].to_pylist()], dtype=np.int64)
-        for first_row, data, offsets in text_blocks(batch["text"]):
+        for first_row, data, offsets in text_blocks(batch["text"], _BLOCK_BYTES):
             text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
             runs = np.sort((text << 17) | letter_runs(data, offsets))
             runs = runs[np.diff(runs, prepend=-1) > 0]
@@ -111,14 +112,16 @@ def _text_evidence(docs: DataFrame, counts: np.ndarray) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first_row, data, offsets in text_blocks(batch["text"]):
+            for first_row, data, offsets in text_blocks(batch["text"], _BLOCK_BYTES):
                 place = letter_runs(data, offsets)
-                sums = [np.concatenate(([0.0], np.cumsum(row[place], dtype=np.float64))) for row in table.value]
-                scores = np.stack([x[offsets[1:]] - x[offsets[:-1]] for x in sums], axis=1).reshape(-1)
+                scores = np.empty((len(offsets) - 1, len(table.value)))
+                for k, row in enumerate(table.value):  # one language at a time, to save memory
+                    sums = np.concatenate(([0.0], np.cumsum(row[place], dtype=np.float64)))
+                    scores[:, k] = sums[offsets[1:]] - sums[offsets[:-1]]
                 runs = np.concatenate(([0], np.cumsum(place < _PLACES)))
                 n = len(offsets) - 1
                 rows = batch.slice(first_row, n)
-                likelihood = pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * len(sums), pa.int32()), pa.array(scores))
+                likelihood = pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * scores.shape[1], pa.int32()), pa.array(scores.reshape(-1)))
                 yield pa.RecordBatch.from_arrays(
                     [rows["doc_id"], rows["declared"], rows["host"], pa.array(runs[offsets[1:]] - runs[offsets[:-1]]), likelihood],
                     ["doc_id", "declared", "host", "runs", "likelihood"],

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from basketlab.llm.decontaminate import drop_contaminated
 from basketlab.llm.exact_dedup import drop_exact_duplicates
 from basketlab.llm.jaccard_join import keep_one_per_group
@@ -38,3 +40,14 @@ def test_rows_without_an_id_of_their_own_are_dropped_like_others(spark):
     assert left(keep_identified(docs(*((i, english) for i in range(10, 40)), (None, "12"), (3, "34"), (3, english)), ["en", "de"])) == [
         (i, english) for i in (3, *range(10, 40))
     ]
+
+
+@pytest.mark.parametrize("drop", [drop_exact_duplicates, lambda docs: keep_one_per_group(docs)])
+def test_ids_at_both_ends_of_their_range_are_no_trouble(spark, drop):
+    text = "one two three four five six seven eight"
+    ids = [2**63 - 1, -(2**63), None, None, 5, 5]
+    docs = spark.createDataFrame([(i, text) for i in ids] + [(i, f"{i} alone") for i in (2**63 - 2, None, 5)], "doc_id long, text string")
+    kept = drop(docs).collect()
+    assert len(kept) == 4
+    assert sorted(r.text for r in kept if r.text != text) == ["5 alone", "9223372036854775806 alone", "None alone"]
+    assert {r.doc_id for r in kept if r.text == text} <= {2**63 - 1, -(2**63)}
