@@ -7,8 +7,8 @@ Two miners produce the same itemsets:
   into weighted transactions (map-side partial aggregation keeps the shuffle
   at one row per distinct reduced basket per task).  Each further level joins
   frequent (k-1)-sets that share a (k-2)-prefix and prunes candidates that have
-  an infrequent subset.  Every transaction keeps the sets it was found to hold;
-  each grows by one later item, an equi-join keeps the candidates, and these are
+  an infrequent subset.  Every transaction keeps the frequent sets it holds; each
+  grows by one later item, an equi-join keeps the candidates, and these are
   counted.  Levels stop at the first empty one.  Any grouping columns (store,
   month, ...) are carried through every join, so all groups are mined in the
   same jobs.
@@ -231,7 +231,7 @@ def _mine(
     tasks = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     reduced = cut_lineage(reduce_transactions(tx, singles, g).repartition(tasks))
     starts = reduced.select(*g, F.array().cast("array<string>").alias("items"), F.col("items").alias("_rest"), "_w")
-    held = _grow(starts, g)
+    held = counted = _grow(starts, g)
     k = 2
     while max_size is None or k <= max_size:
         grown = _grow(held, g)
@@ -241,14 +241,16 @@ def _mine(
             grown = grown.join(candidates, [*g, "items"])
         grown = hold(grown)
         level = frequent(grown.groupBy(*g, "items").agg(F.sum("_w").alias("freq")))
-        held.unpersist()
-        held = grown
+        counted.unpersist()
+        counted = grown
         n = level.count()
         total += n
         log.info("itemsets of up to %d items: %d", k, total)
         if n == 0:
             break
         levels.append(level)
+        # Only frequent sets can grow into larger ones.
+        held = grown.join(F.broadcast(level) if n <= most else level, [*g, "items"], "left_semi")
         k += 1
     return _union(levels, group_cols)
 

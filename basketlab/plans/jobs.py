@@ -71,9 +71,9 @@ def fpgrowth_recommend_job(
     result_path: str,
     min_support: float = SHIPPED_SUPPORT,
     min_confidence: float = SHIPPED_CONFIDENCE,
-    miner: str = "levelwise",
+    miner: str | None = None,
 ) -> JobResult:
-    """The shipped job: support 0.2 (ceil), confidence >= 0.6, fallback "0".
+    """The shipped job: FP-growth at support 0.2 (ceil), confidence >= 0.6, fallback "0".
 
     Existing output at either location is replaced.
     """

@@ -58,9 +58,14 @@ def mine(
     rounding: str = "ceil",
     group_cols: Sequence[str] = (),
     at_least: int = 1,
-    miner: str = "levelwise",
+    miner: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """Thresholds and frequent itemsets for canonical baskets."""
+    """Thresholds and frequent itemsets for canonical baskets.
+
+    Both miners find the same sets.  By default FP-growth mines all baskets
+    together, and groups are mined by levels.
+    """
+    miner = miner or ("levelwise" if group_cols else "fpgrowth")
     with release_after():
         kept = keep_items(baskets, group_cols)
         thresholds = cut_lineage(support_thresholds(kept, min_support, rounding, group_cols, at_least))
@@ -76,14 +81,14 @@ def mine(
     return thresholds, itemsets
 
 
-def shipped_itemsets(baskets: DataFrame, miner: str = "levelwise") -> DataFrame:
+def shipped_itemsets(baskets: DataFrame, miner: str | None = None) -> DataFrame:
     """Frequent itemsets of the shipped setting, without rules."""
     return mine(baskets, SHIPPED_SUPPORT, "ceil", miner=miner)[1]
 
 
 def variant_itemsets(baskets: DataFrame) -> DataFrame:
     """Frequent itemsets of the variant setting, without rules."""
-    return mine(baskets, VARIANT_SUPPORT, "floor")[1]
+    return mine(baskets, VARIANT_SUPPORT, "floor", miner="levelwise")[1]
 
 
 def shipped_model(
@@ -92,7 +97,7 @@ def shipped_model(
     min_confidence: float = SHIPPED_CONFIDENCE,
     group_cols: Sequence[str] = (),
     at_least: int = 1,
-    miner: str = "levelwise",
+    miner: str | None = None,
 ) -> RuleModel:
     """Itemsets at ``ceil(s * N)`` and rules at ``confidence >= min_confidence``."""
     thresholds, itemsets = mine(baskets, min_support, "ceil", group_cols, at_least, miner)
@@ -102,6 +107,6 @@ def shipped_model(
 
 def variant_model(baskets: DataFrame, min_support: float = VARIANT_SUPPORT) -> RuleModel:
     """Itemsets at ``max(1, floor(s * N))``, every rule, two-decimal confidence."""
-    thresholds, itemsets = mine(baskets, min_support, "floor")
+    thresholds, itemsets = mine(baskets, min_support, "floor", miner="levelwise")
     rules = cut_lineage(rounded_rules(itemsets))
     return RuleModel(thresholds, itemsets, rules, _singletons(itemsets, ()))
