@@ -93,8 +93,9 @@ def frequent_items(baskets: DataFrame, thresholds: DataFrame, group_cols: Sequen
 
 # Up to this many allowed (group, item) pairs are shipped to every task as one
 # sorted array per group and intersected with each basket in place; more go
-# through a join.
+# through a join.  So do longer arrays, as each basket reads its group's whole one.
 ARRAY_MAX_ITEMS = 10_000
+ARRAY_MAX_LENGTH = 200
 
 
 def reduce_transactions(tx: DataFrame, items: DataFrame, g: Sequence[str], min_size: int = 2) -> DataFrame:
@@ -110,7 +111,10 @@ def reduce_transactions(tx: DataFrame, items: DataFrame, g: Sequence[str], min_s
     """
     g = list(g)
     allowed, n = bounded_broadcast(items.select(*g, "item").distinct())
-    if n <= ARRAY_MAX_ITEMS:
+    short = n <= min(ARRAY_MAX_LENGTH, ARRAY_MAX_ITEMS)
+    if not short and n <= ARRAY_MAX_ITEMS:
+        short = allowed.groupBy(*g).count().agg(F.max("count")).first()[0] <= ARRAY_MAX_LENGTH
+    if short:
         lists = F.broadcast(allowed.groupBy(*g).agg(F.array_sort(F.collect_list("item")).alias("_u")))
         reduced = tx.join(lists, g).select(*g, F.array_sort(F.array_intersect("items", "_u")).alias("items"), "_w")
     else:

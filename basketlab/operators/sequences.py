@@ -37,3 +37,51 @@ def next_purchase_rules(baskets: DataFrame, min_support: float, min_confidence:
     confidence = F.col("members").cast("double") / F.col("holders")
     found = counts.filter(F.col("members") >= min_count).join(holders, "item").withColumn("confidence", confidence)
     return found.filter(F.col("confidence") >= min_confidence).select("item", "later_item", "members", "confidence")
+
+
+def purchase_sequences(baskets: DataFrame, min_support: float, max_gap_days: int = 30, min_steps: int = 3) -> DataFrame:
+    """Items that enough members bought one after the other, trip by trip: (items, members).
+
+    ``baskets`` has ``member_id, checkout_at, items``; rows without a member or a
+    time are left out.  Each step needs a later basket than the one before, by at
+    most ``max_gap_days``.  Items may repeat.  Support is relative to all members
+    with a basket, and a member counts once per sequence.
+
+    Sequences grow by one item a level.  Time is cut into spans as long as the
+    largest gap.  Whether a purchase can follow a sequence depends only on the
+    sequence's first end in the same span and its last end in the span before, so
+    no more than these are kept, however often a member shops.
+    """
+    gap = max_gap_days * 86_400_000_000
+    known = baskets.filter(F.col("member_id").isNotNull() & F.col("checkout_at").isNotNull())
+    bought = known.select("member_id", F.unix_micros("checkout_at").alias("at"), F.explode_outer("items").alias("item")).distinct()
+    bought = saved_table(bought.withColumn("span", F.floor(F.col("at") / gap)), "member-purchases")
+    min_count = bought.agg(F.count_distinct("member_id").alias("n")).select(min_count_expr(F.col("n"), min_support)).first()[0]
+
+    def frequent(found: DataFrame) -> DataFrame:
+        counts = found.select("items", "member_id").distinct().groupBy("items").agg(F.count("*").alias("members"))
+        return saved_table(counts.filter(F.col("members") >= min_count), "frequent-sequences")
+
+    ends = [F.min("at").alias("first"), F.max("at").alias("last")]
+    singles = bought.filter(F.col("item").isNotNull()).groupBy("member_id", F.array("item").alias("items"), "span").agg(*ends)
+    singles = saved_table(singles, "sequence-ends")
+    level = frequent(singles)
+    steps = bought.join(level.select(F.col("items")[0].alias("item")), "item")
+    held, levels, size = singles, [level.limit(0)], 1
+    while not level.isEmpty():
+        held = held.join(level, "items", "left_semi")
+        # Purchases of the same span must come after the first end, those of the next one soon enough after the last.
+        same = held.select("member_id", "items", "span", F.col("first").alias("after"), F.lit(None).cast("long").alias("until"))
+        following = held.select("member_id", "items", F.col("span") + 1, F.lit(None).cast("long"), F.col("last") + gap)
+        grown = steps.join(same.union(following), ["member_id", "span"]).filter("at > after OR at <= until")
+        grown = grown.withColumn("items", F.concat("items", F.array("item")))
+        if size > 1:  # without its first item, a frequent sequence is frequent too
+            grown = grown.withColumn("tail", F.slice("items", 2, size)).join(level.select(F.col("items").alias("tail")), "tail", "left_semi")
+        held = saved_table(grown.groupBy("member_id", "items", "span").agg(*ends), "sequence-ends")
+        level, size = frequent(held), size + 1
+        if size >= min_steps:
+            levels.append(level)
+    found = levels[0]
+    for level in levels[1:]:
+        found = found.unionByName(level)
+    return found

@@ -20,6 +20,8 @@ from basketlab.operators.ordering import with_position
 from basketlab.operators.quality import answer_quality
 from basketlab.operators.scoring import agreement, recommendation_accuracy as accuracy_of
 from basketlab.operators.sequences import next_purchase_rules as purchase_rules
+from basketlab.operators.sequences import purchase_sequences as member_sequences
+from basketlab.operators.significance import significant_rules as rules_beyond_chance
 from basketlab.operators.similarity import recommend_similar, similar_items
 from basketlab.operators.tuning import compare_thresholds
 from basketlab.plans import jobs
@@ -356,6 +358,17 @@ def next_purchase_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return purchase_rules(baskets(spark, data_dir).join(cards, "basket_id"), SHIPPED_SUPPORT, SHIPPED_CONFIDENCE)
 
 
+def purchase_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What members with a loyalty card buy over three or more trips, each within 30 days of the last."""
+    cards = load_named(spark, data_dir, "basket_members")
+    return member_sequences(baskets(spark, data_dir).join(cards, "basket_id"), SHIPPED_SUPPORT)
+
+
+def significant_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reliable rules between single items, rare ones included, that are unlikely to be chance."""
+    return rules_beyond_chance(baskets(spark, data_dir), min_baskets=20, min_confidence=SHIPPED_CONFIDENCE, max_adjusted_p=0.05)
+
+
 def job_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the shipped and the variant job recommend the same item."""
     data = baskets(spark, data_dir)

@@ -614,3 +614,51 @@ items AS (
 SELECT checkout_date, item, count(*)::BIGINT AS n_baskets FROM items GROUP BY 1, 2"""
 
 STREAM_ITEM_COUNTS_SQL = _with(_BASKET_SETS, "\nSELECT item, count(*)::BIGINT AS freq FROM bi GROUP BY item")
+
+TRENDING_ITEMS_SQL = """
+WITH b AS (SELECT DISTINCT basket_id, checkout_at, line FROM basket_lines WHERE checkout_at IS NOT NULL),
+latest AS (SELECT max(epoch_us(checkout_at)) AS t FROM b),
+items AS (SELECT DISTINCT basket_id, checkout_at, unnest(string_split(coalesce(line, ''), ' ')) AS item FROM b)
+SELECT item, sum(pow(0.5, (t - epoch_us(checkout_at)) / 86400000000.0 / 7)) AS heat
+FROM items, latest WHERE item <> '' GROUP BY item HAVING heat >= 1"""
+
+# -- chance and revenue ----------------------------------------------------------------
+
+# The tail of the hypergeometric distribution is summed term by term, and every tested
+# pair is ranked, those never bought together included.
+SIGNIFICANT_RULES_SQL = _with(
+    _BASKET_SETS,
+    """,
+total AS (SELECT count(DISTINCT basket_id)::DOUBLE AS n FROM basket_lines),
+f AS (SELECT item, count(*)::DOUBLE AS n FROM bi GROUP BY item HAVING count(*) >= 20),
+kept AS (SELECT basket_id, item FROM bi SEMI JOIN f USING (item)),
+met AS (SELECT x.item AS a, y.item AS b, count(*)::DOUBLE AS k FROM kept x JOIN kept y USING (basket_id) WHERE x.item <> y.item GROUP BY 1, 2),
+pairs AS (
+  SELECT x.item AS a, y.item AS b, x.n AS na, y.n AS nb, coalesce(k, 0) AS k, total.n AS n
+  FROM f x JOIN f y ON x.item <> y.item CROSS JOIN total LEFT JOIN met ON met.a = x.item AND met.b = y.item),
+tested AS (
+  SELECT *, CASE WHEN k = 0 THEN 1 ELSE least(1, list_sum(list_transform(range(k::BIGINT, least(na, nb)::BIGINT + 1), lambda x:
+    CASE WHEN n - na - nb + x < 0 THEN 0 ELSE exp(
+      lgamma(na + 1) + lgamma(n - na + 1) + lgamma(nb + 1) + lgamma(n - nb + 1) - lgamma(n + 1)
+      - lgamma(x + 1) - lgamma(na - x + 1) - lgamma(nb - x + 1) - lgamma(n - na - nb + x + 1)) END))) END AS p
+  FROM pairs),
+counts AS (SELECT round(ln(greatest(p, 1e-300)), 7) AS lp, max(p) AS p, count(*) AS c FROM tested GROUP BY 1),
+ranked AS (SELECT lp, p * sum(c) OVER () / sum(c) OVER (ORDER BY lp) AS ratio FROM counts),
+adjusted AS (SELECT lp, least(1, min(ratio) OVER (ORDER BY lp DESC)) AS adjusted_p FROM ranked)
+SELECT a AS antecedent, b AS consequent, k / na AS confidence, p AS p_value, adjusted_p
+FROM tested JOIN adjusted ON lp = round(ln(greatest(p, 1e-300)), 7)
+WHERE adjusted_p <= 0.05 AND k / na >= 0.6""",
+)
+
+HIGH_REVENUE_BRAND_SETS_SQL = """
+WITH RECURSIVE sold AS (
+  SELECT l_orderkey AS id, p_brand AS item, sum(l_extendedprice * (1 - l_discount))::DOUBLE AS revenue
+  FROM lineitem JOIN part ON l_partkey = p_partkey
+  WHERE p_brand IS NOT NULL AND l_extendedprice * (1 - l_discount) >= 0 AND isfinite((l_extendedprice * (1 - l_discount))::DOUBLE)
+  GROUP BY 1, 2),
+sets(id, items, tail, revenue) AS (
+  SELECT id, [item], item, revenue FROM sold
+  UNION ALL
+  SELECT s.id, list_append(s.items, n.item), n.item, s.revenue + n.revenue FROM sets s JOIN sold n ON n.id = s.id AND n.item > s.tail)
+SELECT items, count(*)::BIGINT AS freq, sum(revenue) AS revenue FROM sets GROUP BY items
+HAVING sum(revenue) >= 0.0025 * (SELECT sum(revenue) FROM sold)"""

@@ -64,6 +64,8 @@ LINEITEM_SCHEMA = T.StructType(
     [
         T.StructField("l_orderkey", T.LongType()),
         T.StructField("l_partkey", T.LongType()),
+        T.StructField("l_extendedprice", T.DoubleType()),
+        T.StructField("l_discount", T.DoubleType()),
     ]
 )
 ORDERS_SCHEMA = T.StructType(

@@ -89,3 +89,11 @@ def stream_daily_item_counts(spark: SparkSession, data_dir: str, now: dt.datetim
     source = streams.exact_glob(table_path(data_dir, "basket_lines"))
     _drain(streams.start_daily_item_counts(spark, source, f"{table}-rows", table, checkpoint, now))
     return spark.read.schema("item string, n_baskets long, checkout_date date").parquet(table).select("checkout_date", "item", "n_baskets")
+
+
+def stream_trending_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items that sell now: baskets count half after a week, a quarter after two."""
+    table, checkpoint = _locations(spark, "trending")
+    source = streams.exact_glob(table_path(data_dir, "basket_lines"))
+    _drain(streams.start_trending_items(spark, source, table, checkpoint))
+    return spark.read.schema("item string, heat double").parquet(table).where("heat >= 1")

@@ -99,6 +99,32 @@ def start_item_counts(
     return _start(writer, trigger)
 
 
+def start_trending_items(
+    spark: SparkSession, source: str, table: str, checkpoint: str, half_life_days: float = 7, trigger: dict | None = None
+) -> StreamingQuery:
+    """Running count of baskets per item that halves every ``half_life_days``, rewritten after each batch.
+
+    The state has one sum per item and half-life, faded to the start of that span,
+    so no number grows or shrinks without bound.  The table has ``item, heat``, all
+    faded to the latest ``checkout_at`` received.
+    """
+    at = F.unix_micros("checkout_at") / F.lit(half_life_days * _MICROS_PER_DAY)
+    baskets = unique_baskets(basket_stream(spark, source).where("checkout_at is not null"))
+    # Empty baskets have no item but may be the latest.
+    sold = baskets.select(at.alias("at"), F.explode_outer("items").alias("item")).withColumn("span", F.floor("at"))
+    sums = sold.groupBy("item", "span").agg(F.sum(F.pow(F.lit(2.0), F.col("at") - F.col("span"))).alias("heat"), F.max("at").alias("latest"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with release_after():
+            batch = hold(batch)
+            latest = batch.agg(F.max("latest")).first()[0]
+            faded = F.col("heat") * F.pow(F.lit(2.0), F.col("span") - F.lit(latest))
+            heats = batch.where("item is not null").groupBy("item").agg(F.sum(faded).alias("heat"))
+            heats.write.mode("overwrite").parquet(table)
+
+    return _start(sums.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint), trigger)
+
+
 def _batches(spark: SparkSession, rows: str, schema: str, upto: int) -> DataFrame:
     """What the batches up to ``upto`` have left under ``rows``."""
     saved = spark.read.schema(f"{schema}, batch_id long").option("basePath", rows).parquet(rows)
