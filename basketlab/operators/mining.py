@@ -311,11 +311,11 @@ def count_itemsets(
     return result if group_cols else result.drop(_G)
 
 
-def candidate_itemsets(frequent_sets: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
+def candidate_itemsets(frequent_sets: DataFrame, group_cols: Sequence[str] = (), prune: bool = False) -> DataFrame:
     """Size-(k+1) candidates from frequent k-sets that share their first k-1 items.
 
-    Candidates are neither counted nor pruned.  All input sets must have the
-    same size k >= 1.
+    Candidates aren't counted.  With ``prune``, those that hold a k-set not
+    given are left out.  All input sets must have the same size k >= 1.
     """
     sets, g = _with_group(frequent_sets.select(*group_cols, "items"), group_cols)
     k = sets.select(F.max(F.size("items"))).first()[0]
@@ -323,6 +323,7 @@ def candidate_itemsets(frequent_sets: DataFrame, group_cols: Sequence[str] = ())
         out = sets.limit(0)
     else:
         out = _candidates(sets, k + 1, g).distinct()
+        out = _prune(out, sets, k + 1, g) if prune else out
     return out if group_cols else out.drop(_G)
 
 

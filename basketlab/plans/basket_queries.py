@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from basketlab.functions import exact_ratio
 from basketlab.operators import mining, recommend
 from basketlab.operators import rules as rule_ops
+from basketlab.operators.daily_rules import DailyRules
 from basketlab.operators.ordering import with_position
 from basketlab.operators.quality import answer_quality
 from basketlab.operators.scoring import agreement, recommendation_accuracy as accuracy_of
@@ -369,6 +370,13 @@ def significant_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules_beyond_chance(baskets(spark, data_dir), min_baskets=20, min_confidence=SHIPPED_CONFIDENCE, max_adjusted_p=0.05)
 
 
+def daily_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shipped rules as of the end of each day, from the baskets delivered by then."""
+    daily = DailyRules(spark, shared_path(spark, "daily-rules"), SHIPPED_SUPPORT, SHIPPED_CONFIDENCE)
+    daily.add(baskets(spark, data_dir))
+    return daily.rules()
+
+
 def job_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the shipped and the variant job recommend the same item."""
     data = baskets(spark, data_dir)

@@ -662,3 +662,29 @@ sets(id, items, tail, revenue) AS (
   SELECT s.id, list_append(s.items, n.item), n.item, s.revenue + n.revenue FROM sets s JOIN sold n ON n.id = s.id AND n.item > s.tail)
 SELECT items, count(*)::BIGINT AS freq, sum(revenue) AS revenue FROM sets GROUP BY items
 HAVING sum(revenue) >= 0.0025 * (SELECT sum(revenue) FROM sold)"""
+
+# -- rules as of each day --------------------------------------------------------------
+
+# Every subset of a basket's items that were frequent on any day, counted up to each day.
+DAILY_RULES_SQL = _with(
+    _BASKET_SETS,
+    """,
+d AS (SELECT basket_id, (received_at AT TIME ZONE 'UTC')::DATE AS day FROM b),
+n AS (SELECT day, sum(count(*)) OVER (ORDER BY day) AS n FROM d GROUP BY day),
+least_count AS (SELECT day, greatest(ceil(0.2::DOUBLE * n), 20) AS least FROM n),
+grown AS (SELECT item, day, sum(count(*)) OVER (PARTITION BY item ORDER BY day) AS freq FROM bi JOIN d USING (basket_id) GROUP BY item, day),
+ever AS (SELECT DISTINCT item FROM grown JOIN least_count USING (day) WHERE freq >= least),
+rb AS (SELECT basket_id, day, item FROM bi JOIN d USING (basket_id) SEMI JOIN ever USING (item)),
+subsets(id, day, items, tail) AS (
+  SELECT basket_id, day, [item], item FROM rb
+  UNION ALL
+  SELECT s.id, s.day, list_append(s.items, r.item), r.item FROM subsets s JOIN rb r ON r.basket_id = s.id AND r.item > s.tail),
+daily AS (SELECT items, day, count(*) AS n FROM subsets GROUP BY 1, 2),
+fi AS (
+  SELECT l.day, items, sum(n)::BIGINT AS freq FROM daily JOIN least_count l ON daily.day <= l.day
+  GROUP BY l.day, items, least HAVING sum(n) >= least),
+rules AS (SELECT day, items, freq, unnest(items) AS consequent FROM fi WHERE len(items) > 1)
+SELECT r.day AS received_date, a.items AS antecedent, consequent, r.freq::DOUBLE / a.freq AS confidence
+FROM rules r JOIN fi a ON a.day = r.day AND a.items = list_filter(r.items, lambda x: x <> consequent)
+WHERE r.freq::DOUBLE / a.freq >= 0.6""",
+)

@@ -27,7 +27,7 @@ from basketlab.plans.model import (
     shipped_model,
     variant_model,
 )
-from basketlab.runtime import cut_lineage
+from basketlab.runtime import cut_lineage, path_exists
 from basketlab.sources.lines import read_baskets, read_profiles
 from basketlab.sources.text import read_basket_text, read_profile_text, write_patterns, write_recommendations
 
@@ -44,13 +44,6 @@ class JobResult:
     n_rules: int
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def _deliver(
     model: RuleModel, profiles: DataFrame, fallback: str, pattern_path: str, result_path: str, mode: str
 ) -> JobResult:
@@ -113,7 +106,7 @@ def apriori_recommend_job(
     Fails before writing anything if either output location already exists.
     """
     for path in (pattern_path, result_path):
-        if _path_exists(spark, path):
+        if path_exists(spark, path):
             raise FileExistsError(f"output location already exists: {path}")
     model = variant_model(read_baskets(spark, basket_path), min_support)
     profiles = read_profiles(spark, profile_path)
