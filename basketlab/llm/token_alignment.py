@@ -25,7 +25,7 @@ from basketlab.llm.wordhash import text_blocks
 from basketlab.runtime import broadcast_limit, saved_table
 
 _BLOCK_BYTES = 1 << 20
-_KNOWN_WORDS = 150_000
+_KNOWN_WORDS = 300_000
 _ENCODE_AT_ONCE = 20_000
 _SPACE = 0x20
 
