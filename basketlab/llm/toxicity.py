@@ -28,6 +28,9 @@ SAMPLE_PER_LABEL = 5000
 # Word stems of these lengths, in bytes, are features besides whole words.
 STEMS = (4, 5, 6)
 VOTERS = 100
+# How often given labels are taken to be right at first, and how many texts that guess weighs.
+LABELS_RIGHT = 0.9
+LABELS_RIGHT_TEXTS = 20
 FEATURES = 400
 
 
@@ -78,23 +81,24 @@ def _sample_features(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np
     return np.concatenate([np.empty(0, np.uint64), *found]), first, np.asarray(rows["toxic"], dtype=np.int64)
 
 
-def posterior_labels(votes: np.ndarray, labels: np.ndarray, rounds: int = 5) -> np.ndarray:
+def posterior_labels(votes: np.ndarray, labels: np.ndarray, rounds: int = 20) -> np.ndarray:
     """Probability of each text being toxic, from a generative model of the voters.
 
     ``votes`` has a row per text and a column per voter.  The given labels are one
-    more voter, taken to be right at least 99 times in 100, and the start of the
-    estimate.  Each round estimates how often every other voter speaks up in either
-    class and how its votes correlate with those of others within a class; a voter
-    that repeats others counts for less.
+    more voter and the start of the estimate.  Each round estimates how often every
+    voter, the given labels included, speaks up in either class and how its votes
+    correlate with those of others within a class; a voter that repeats others
+    counts for less.  So labels that the other voters contradict are corrected, the
+    more readily the more of them there are.
     """
     votes = np.column_stack((votes, labels)).astype(np.float64)
-    toxic = np.clip(labels.astype(np.float64), 0.02, 0.98)
+    toxic = np.where(labels == 1, LABELS_RIGHT, 1 - LABELS_RIGHT)
     for _ in range(rounds):
         logit = np.full(len(votes), np.log(toxic.mean() / (1 - toxic.mean())))
         rates, repeated = [], np.zeros(votes.shape[1])
-        for weight, given in ((toxic, 0.99), (1 - toxic, 0.01)):
+        for weight, given in ((toxic, LABELS_RIGHT), (1 - toxic, 1 - LABELS_RIGHT)):
             rate = (weight @ votes + 0.5) / (weight.sum() + 1)
-            rate[-1] = max(rate[-1], given) if given > 0.5 else min(rate[-1], given)
+            rate[-1] = (weight @ votes[:, -1] + given * LABELS_RIGHT_TEXTS) / (weight.sum() + LABELS_RIGHT_TEXTS)
             spread = (votes - rate) * np.sqrt(weight)[:, None]
             correlation = spread.T @ spread / np.sqrt(np.outer(*[(spread**2).sum(axis=0) + 1] * 2))
             repeated += (np.clip(correlation, 0, None).sum(axis=1) - np.diag(correlation)) / 2

@@ -8,7 +8,9 @@ from __future__ import annotations
 import random
 import zlib
 
-from basketlab.llm.toxicity import score_toxicity
+import numpy as np
+
+from basketlab.llm.toxicity import posterior_labels, score_toxicity
 
 
 def corpus(n):
@@ -38,6 +40,16 @@ def test_held_out_documents_are_told_apart(spark):
     assert all(abs(again[i] - found[i].score) < 1e-6 for i in again)
 
 
+def test_voters_correct_wrong_labels():
+    rng = np.random.default_rng(3)
+    toxic = rng.random(3000) < 0.2
+    votes = rng.random((3000, 20)) < np.where(toxic[:, None], 0.35, 0.03)
+    for wrong in (0.0, 0.1, 0.2):
+        labels = np.where(rng.random(3000) < wrong, ~toxic, toxic).astype(int)
+        estimate = posterior_labels(votes, labels) >= 0.5
+        assert (estimate != toxic).mean() <= max(0.005, wrong / 5)
+
+
 def test_odd_rows_get_a_score(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (2, ""), (3, "x " * 400_000), (None, "snorf")], "doc_id long, text string")
     none = spark.createDataFrame([(1, None)], "doc_id long, toxic int")
