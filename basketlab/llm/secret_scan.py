@@ -34,11 +34,15 @@ _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}={0,2}")
 _HARMLESS = re.compile(
     r"[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{64}|[0-9a-fA-F]{128}"  # MD5, SHA-1, SHA-256 and SHA-512 digests
     r"|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"  # UUIDs
-    r"|[^0-9]*|[^A-Za-z]*"  # names of words only, numbers and dates
-    r"|([A-Za-z]+|[0-9]+)([_/-]+([A-Za-z]+|[0-9]+))+"  # identifiers and paths of whole words and numbers
+    r"|[^A-Za-z]*"  # numbers and dates
 )
+# Names and paths: parts of letters only or digits only.  Their words are judged, not what joins them.
+_NAME = re.compile(r"[_/+=-]*([A-Za-z]+|[0-9]+)([_/+=-]+([A-Za-z]+|[0-9]+))*[_/+=-]*")
+_NAME_WORD = re.compile(r"[A-Za-z]{4,}")
+_MIN_NAME_LETTERS = 16
+_ALPHABET = "abcdefghijklmnopqrstuvwxyz" * 2 + "0123456789+/"
 
-# Ordinary words have three or more characters per token, random strings under two.
+# Ordinary words have more characters per token, mostly three or more; random strings have two or fewer.
 MAX_CHARS_PER_TOKEN = 2.0
 
 # The split pattern that belongs to the vocabulary file.
@@ -75,13 +79,24 @@ def pattern_spans(text: str) -> list[Span]:
     return found + [Span(m.start(), m.end(), "hex") for m in _HEX.finditer(text)]
 
 
+def _judged_parts(candidate: str) -> list[str]:
+    """What of a long string tells whether it is random; nothing for digests, identifiers and alphabets."""
+    if _HARMLESS.fullmatch(candidate) or candidate.lower() in _ALPHABET:
+        return []
+    if not _NAME.fullmatch(candidate):
+        return [candidate]
+    words = _NAME_WORD.findall(candidate)
+    return words if sum(map(len, words)) >= _MIN_NAME_LETTERS else []
+
+
 def random_spans(text: str, vocabulary: tiktoken.Encoding, known: list[Span], max_ratio: float = MAX_CHARS_PER_TOKEN) -> list[Span]:
     """Long strings with few characters per token, apart from digests, identifiers and what is ``known``."""
     found = []
     for m in _CANDIDATE.finditer(text):
-        if _HARMLESS.fullmatch(m[0]) or any(span.start < m.end() and m.start() < span.end for span in known):
+        if any(span.start < m.end() and m.start() < span.end for span in known):
             continue
-        if len(m[0]) < max_ratio * len(vocabulary.encode_ordinary(m[0])):
+        parts = _judged_parts(m[0])
+        if parts and sum(map(len, parts)) <= max_ratio * sum(len(vocabulary.encode_ordinary(part)) for part in parts):
             found.append(Span(m.start(), m.end(), "random"))
     return found
 
