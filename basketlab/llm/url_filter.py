@@ -43,7 +43,7 @@ class UrlTrie:
 
     def __init__(self, rules: Iterable[UrlRule]):
         # A node is [children by label, path trie]; a path node is
-        # [children by whole segment, {start of the next segment: rule}].
+        # [children by whole segment, {start of the next segment: rule}, length of the longest start].
         self.root: list = [{}, None]
         for rule in rules:
             if rule.verdict not in ("allow", "block") or not rule.host:
@@ -52,12 +52,13 @@ class UrlTrie:
             for label in reversed(rule.host.translate(str.maketrans(_UPPER, _UPPER.lower())).split(".")):
                 node = node[0].setdefault(label, [{}, None])
             if node[1] is None:
-                node[1] = [{}, {}]
+                node[1] = [{}, {}, 0]
             *segments, start = rule.path.split("/")
             node = node[1]
             for segment in segments:
-                node = node[0].setdefault(segment, [{}, {}])
+                node = node[0].setdefault(segment, [{}, {}, 0])
             node[1][start] = rule
+            node[2] = max(node[2], len(start))
 
     def match(self, host: str, path: str) -> UrlRule | None:
         """The most specific rule that fits, or ``None``."""
@@ -78,9 +79,9 @@ class UrlTrie:
     def _match_path(node: list, path: str) -> UrlRule | None:
         best = None
         for segment in path.split("/"):
-            starts = [start for start in node[1] if segment.startswith(start)]
-            if starts:
-                best = node[1][max(starts, key=len)]
+            if node[1]:
+                starts = (segment[:length] for length in range(min(node[2], len(segment)), -1, -1))
+                best = next((node[1][start] for start in starts if start in node[1]), best)
             node = node[0].get(segment)
             if node is None:
                 break

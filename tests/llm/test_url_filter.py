@@ -33,6 +33,13 @@ def test_trie_finds_the_rule_that_a_scan_finds():
             assert trie.match(host, path) == scan(rules, host, path), (host, path)
 
 
+def test_many_rules_on_one_host():
+    trie = UrlTrie([UrlRule("block", "a.net", f"/{i}") for i in range(50_000)] + [UrlRule("allow", "a.net", "/" + "x" * 3000)])
+    for path, rule in (("/49999/x", "/49999"), ("/123456", "/12345"), ("/0", "/0"), ("/y", None), ("/" + "x" * 4000, "/" + "x" * 3000)):
+        found = trie.match("www.a.net", path)
+        assert (found and found.path) == rule
+
+
 def test_verdicts_of_ordinary_and_odd_addresses(spark):
     rows = [
         (1, "https://Shop.NET/a?b=/en/", "shop.net", "/a", "net/", "block"),
