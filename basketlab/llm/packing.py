@@ -25,8 +25,8 @@ from tokenizers import Tokenizer
 
 from basketlab.llm.wordhash import text_blocks
 
-# When this many windows are open at once, they are closed by filling the
-# fullest from the emptiest.  Bounds memory where no two documents fit together.
+# When this many windows are open at once, documents that fit in none are cut to
+# complete one.  Bounds memory where no two documents fit together.
 MAX_OPEN_WINDOWS = 4096
 
 _BLOCK_BYTES = 2 << 20
@@ -138,7 +138,10 @@ class Piece(NamedTuple):
 class SumOfSquaresPacker:
     """Packs documents into windows of ``size`` tokens; yields each window's pieces once it is closed.
 
-    Documents longer than a window fill whole ones first.  :meth:`close` fills up
+    Documents longer than a window fill whole ones first.  With ``max_open`` windows
+    open, none is opened any more: a document that fits in none of them completes a
+    window of the commonest fill level, which lowers the sum of squares most, and its
+    rest goes on to the next.  :meth:`close` fills up
     the windows that are still open from each other, and cuts the last one into
     sequences whose lengths are powers of two, which need no padding.
     """
@@ -171,6 +174,17 @@ class SumOfSquaresPacker:
             return
         piece = piece._replace(ids=piece.ids.copy())  # lets go of the rest of a long document
         level = self.best_level(length)
+        if not level and self.open >= self.max_open:
+            level = int(np.argmax(self.count))
+            if level + length > self.size:
+                piece, rest = piece.cut(self.size - level)
+                yield from self._put(piece, level)
+                yield from self.add(rest)
+                return
+        yield from self._put(piece, level)
+
+    def _put(self, piece: Piece, level: int) -> Iterator[list[Piece]]:
+        """Add a piece to a window of the given fill level, or to a new one at level 0."""
         if level:
             window = self.windows[level].pop()
             self.count[level] -= 1
@@ -178,14 +192,13 @@ class SumOfSquaresPacker:
         else:
             window = []
         window.append(piece)
-        if level + length == self.size:
+        level += len(piece.ids)
+        if level == self.size:
             yield window
             return
-        self.windows[level + length].append(window)
-        self.count[level + length] += 1
+        self.windows[level].append(window)
+        self.count[level] += 1
         self.open += 1
-        if self.open > self.max_open:
-            yield from self.close()
 
     def close(self) -> Iterator[list[Piece]]:
         left = deque(window for level in self.windows for window in level)

@@ -68,6 +68,15 @@ def test_windows_are_full_or_powers_of_two_and_memory_stays_bounded(lengths):
     assert [sorted(seen[d]) for d in range(len(lengths))] == [list(range(n)) for n in lengths]
 
 
+def test_documents_are_cut_only_once_no_window_may_be_opened():
+    packer = SumOfSquaresPacker(1024, max_open=50)
+    windows = [w for doc in range(50) for w in packer.add(Piece(doc, 0, np.zeros(600, np.uint32), 600))]
+    assert windows == [] and packer.open == 50
+    (window,) = packer.add(Piece(50, 0, np.zeros(600, np.uint32), 600))
+    assert [len(p.ids) for p in window] == [600, 424]
+    assert packer.open == 49 and packer.count[600] == 48 and packer.count[776] == 1  # the rest fits in an open one
+
+
 def test_all_documents_are_packed_once(spark, vocabulary):
     texts = [None, "", "a b c", "same", "same", "long text " * 20_000]
     docs = spark.createDataFrame([(i, t, 5) for i, t in enumerate(texts)], "doc_id long, text string, start int").repartition(2)
