@@ -18,7 +18,7 @@ from basketlab.runtime import bounded_broadcast, path_exists, release_after, sav
 
 _BASKETS = "basket_id long, day date, items array<string>"
 _COUNTS = "items array<string>, day date, n long"
-_RUNS = "baskets string, counts string"
+_RUNS = "number long, batch long, baskets string, counts string"
 
 
 class DailyRules:
@@ -36,12 +36,18 @@ class DailyRules:
 
     def _runs(self) -> list:
         path = f"{self.folder}/runs"
-        return self.spark.read.schema(_RUNS).json(path).collect() if path_exists(self.spark, path) else []
+        return sorted(self.spark.read.schema(_RUNS).json(path).collect()) if path_exists(self.spark, path) else []
 
-    def _saved(self, name: str, schema: str) -> DataFrame:
-        paths = [run[name] for run in self._runs()]
+    def _read(self, paths: list[str], schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
+    def _baskets(self) -> DataFrame:
+        return self._read([run["baskets"] for run in self._runs()], _BASKETS)
+
+    def _counts(self) -> DataFrame:
+        """The counts that the last run left, which include those of all earlier ones."""
+        return self._read([run["counts"] for run in self._runs()[-1:]], _COUNTS)
+
     def _running(self, counts: DataFrame) -> DataFrame:
         """Sets with their baskets up to each day on which some were added: (items, day, freq, frequent)."""
         daily = counts.groupBy("items", "day").agg(F.sum("n").alias("n"))
@@ -58,23 +64,27 @@ class DailyRules:
         held = baskets.select("day", "items", F.explode("items").alias("item")).join(sets, "item").filter(is_subset("set", "items"))
         return held.groupBy(F.col("set").alias("items"), "day").agg(F.count("*").alias("n"))
 
-    def add(self, baskets: DataFrame) -> None:
+    def add(self, baskets: DataFrame, batch: int | None = None) -> None:
         """Take in new deliveries: ``basket_id, received_at, items``; ids seen before are left out.
 
         ``received_at`` is read in UTC.  A basket that comes late for its day still
-        counts from that day on.
+        counts from that day on.  With a ``batch`` number, all ids are taken to be new
+        and not compared with earlier ones; a batch that was added before is left out.
         """
-        with release_after():
-            self._add(baskets)
+        if batch is None or batch not in [run["batch"] for run in self._runs()]:
+            with release_after():
+                self._add(baskets, batch)
 
-    def _add(self, baskets: DataFrame) -> None:
+    def _add(self, baskets: DataFrame, batch: int | None) -> None:
         day = F.date_from_unix_date(F.floor(F.unix_micros("received_at") / 86_400_000_000).cast("int"))
-        earlier = self._saved("baskets", _BASKETS)
-        new = baskets.select("basket_id", day.alias("day"), "items").join(earlier.select("basket_id"), "basket_id", "left_anti")
+        earlier = self._baskets()
+        new = baskets.select("basket_id", day.alias("day"), "items")
+        if batch is None:
+            new = new.join(earlier.select("basket_id"), "basket_id", "left_anti")
         new = saved_table(new, "new-baskets")
         if new.isEmpty():
             return
-        known = self._saved("counts", _COUNTS)
+        known = self._counts()
         counted = known.select("items").distinct()
         every = F.array().cast("array<string>").alias("items")  # all baskets hold the empty set
         single = F.array("item").alias("items")
@@ -95,20 +105,21 @@ class DailyRules:
                 more = self._count(border, earlier.select("day", "items").unionByName(new.select("day", "items")))
                 added = added.unionByName(saved_table(more.unionByName(none), "daily-counts"))
             size += 1
-        self._commit(new, added)
+        counts = known.unionByName(added).groupBy("items", "day").agg(F.sum("n").alias("n"))
+        self._commit(new, counts, batch)
 
-    def _commit(self, baskets: DataFrame, counts: DataFrame) -> None:
+    def _commit(self, baskets: DataFrame, counts: DataFrame, batch: int | None) -> None:
         """Keep a run's tables in the state folder, then list them."""
         number = len(self._runs())
         suffix = self.spark.sql("SELECT uuid()").first()[0]
         paths = [f"{self.folder}/{name}-{number}-{suffix}" for name in ("baskets", "counts")]
         baskets.write.parquet(paths[0])
         counts.write.parquet(paths[1])
-        self.spark.createDataFrame([tuple(paths)], _RUNS).coalesce(1).write.mode("append").json(f"{self.folder}/runs")
+        self.spark.createDataFrame([(number, batch, *paths)], _RUNS).coalesce(1).write.mode("append").json(f"{self.folder}/runs")
 
     def rules(self) -> DataFrame:
         """The rules of each day with a delivery: (received_date, antecedent, consequent, confidence)."""
-        running = saved_table(self._running(self._saved("counts", _COUNTS)), "running-counts")
+        running = saved_table(self._running(self._counts()), "running-counts")
         ever = running.filter("frequent").select("items").distinct()
         changes = running.join(ever, "items", "left_semi").select("items", "day", "freq")
         days = running.filter(F.size("items") == 0).select("day", F.col("freq").alias("n_baskets"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -28,28 +28,29 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_MAX_ROWS_CONF, str(DEFAULT_BROADCAST_MAX_ROWS)))
 
 
-_held: ContextVar[list[DataFrame] | None] = ContextVar("_held", default=None)
+# What to call to release the tables held.
+_held: ContextVar[list[Callable[[], object]] | None] = ContextVar("_held", default=None)
 
 
 def hold(df: DataFrame) -> DataFrame:
     """Keep ``df`` in memory or on disk until the enclosing :func:`release_after` ends."""
     held = _held.get()
     if held is not None:
-        held.append(df)
+        held.append(df.unpersist)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 @contextmanager
 def release_after() -> Iterator[None]:
-    """Release every table held within, once results that need them are written."""
-    held: list[DataFrame] = []
+    """Release every table held or saved within, once results that need them are written."""
+    held: list[Callable[[], object]] = []
     token = _held.set(held)
     try:
         yield
     finally:
         _held.reset(token)
-        for df in held:
-            df.unpersist()
+        for release in held:
+            release()
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> tuple[DataFrame, int]:
@@ -102,16 +103,26 @@ def saved_table(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet in the shared checkpoint folder and read it back.
 
     Like :func:`cut_lineage`, but later reads can skip columns and the planner
-    knows the table's size.
+    knows the table's size.  An enclosing :func:`release_after` deletes the table
+    when it ends.
     """
-    path = shared_path(df.sparkSession, name)
+    spark = df.sparkSession
+    path = shared_path(spark, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    held = _held.get()
+    if held is not None:
+        store, place = _store(spark, path)
+        held.append(lambda: store.delete(place, True))
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _store(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as it takes it."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there, in any store that Spark can read."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    store, place = _store(spark, path)
+    return bool(store.exists(place))

@@ -18,9 +18,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from basketlab.functions import item_set, utc_day_start_micros
 from basketlab.operators import recommend
-from basketlab.operators.mining import count_itemsets, mine_itemsets, support_thresholds
-from basketlab.operators.rules import association_rules
-from basketlab.runtime import hold, release_after
+from basketlab.operators.daily_rules import DailyRules
+from basketlab.operators.mining import count_itemsets
+from basketlab.runtime import hold, path_exists, release_after
 from basketlab.sources.tables import BASKET_LINES_SCHEMA, PROFILE_LINES_SCHEMA
 
 _MICROS_PER_DAY = 86_400_000_000
@@ -142,17 +142,19 @@ def start_itemset_support(
 ) -> StreamingQuery:
     """Running basket counts of fixed itemsets (zero included).
 
-    Only the new baskets of a batch are counted.  Their counts are kept under
-    ``rows``, by batch, and their totals written to ``table``.
+    Only the new baskets of a batch are counted and added to the totals that the
+    batch before left under ``rows``; the sums also go to ``table``.
     """
     sets = itemsets.select("items").filter(F.size("items") > 0).distinct()
 
     def add(batch: DataFrame, batch_id: int) -> None:
         with release_after():
-            counts = count_itemsets(sets, hold(batch))
-            counts.write.mode("overwrite").parquet(f"{rows}/batch_id={batch_id}")
-        counted = _batches(spark, rows, "items array<string>, freq long", batch_id)
-        counted.groupBy("items").agg(F.sum("freq").alias("freq")).write.mode("overwrite").parquet(table)
+            counts = count_itemsets(sets, hold(batch)).select("items", "freq")
+            before, totals = (f"{rows}/batch_id={number}" for number in (batch_id - 1, batch_id))
+            if path_exists(spark, before):
+                counts = counts.unionByName(spark.read.parquet(before)).groupBy("items").agg(F.sum("freq").alias("freq"))
+            counts.write.mode("overwrite").parquet(totals)
+        spark.read.parquet(totals).write.mode("overwrite").parquet(table)
 
     baskets = unique_baskets(basket_stream(spark, source)).select("items")
     return _start(baskets.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint), trigger)
@@ -168,22 +170,21 @@ def start_association_rules(
     min_confidence: float = 0.6,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Keep the rule table current: re-mine after every batch.
+    """Keep the rule table current after every batch, without mining everything again.
 
-    New baskets are kept under ``rows``, by batch, with equal sets merged into one
-    weighted row.  All of them are then mined level by level and the rule table
-    is rewritten, so N and every count cover all baskets received.
+    ``rows`` holds the baskets received and the counts of all sets that were ever
+    frequent or fell just short.  A batch adds to these counts; earlier baskets are
+    read again only for sets that it makes worth counting for the first time.
     """
+    state = DailyRules(spark, rows, min_support, min_confidence, at_least=1)
+    one_day = F.timestamp_seconds(F.lit(0))  # so that counts are kept in total and not by day
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        merged = batch.groupBy("items").agg(F.count(F.lit(1)).alias("w"))
-        merged.write.mode("overwrite").parquet(f"{rows}/batch_id={batch_id}")
-        seen = _batches(spark, rows, "items array<string>, w long", batch_id)
-        thresholds = support_thresholds(seen, min_support, "ceil", weight_col="w")
-        itemsets = mine_itemsets(seen, thresholds, weight_col="w")
-        association_rules(itemsets, min_confidence).write.mode("overwrite").parquet(table)
+        with release_after():
+            state.add(batch.withColumn("received_at", one_day), batch_id)
+            state.rules().drop("received_date").write.mode("overwrite").parquet(table)
 
-    baskets = unique_baskets(basket_stream(spark, source)).select("items")
+    baskets = unique_baskets(basket_stream(spark, source)).select("basket_id", "items")
     return _start(baskets.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint), trigger)
 
 
@@ -236,7 +237,8 @@ def start_daily_item_counts(
 ) -> StreamingQuery:
     """Publish the basket counts per item of each checkout date once no more rows can count for it.
 
-    Timely rows are kept under ``rows``, by batch and date.  A date is published
+    Timely rows are kept under ``rows``, by batch and date, and each date's latest
+    reception beside them; only rows of dates to publish are read again.  A date is published
     when the latest reception seen, or the clock ``now``, has passed its limit.  If
     a timely row still arrives after that, its date is published again.  A batch
     that is repeated after a stop replaces what it wrote before.
@@ -245,8 +247,10 @@ def start_daily_item_counts(
     def publish(batch: DataFrame, batch_id: int) -> None:
         timely_baskets(batch).write.mode("overwrite").partitionBy("checkout_date").parquet(f"{rows}/batch_id={batch_id}")
         kept = _batches(spark, rows, "basket_id long, received_at timestamp, line string, checkout_date date", batch_id)
-        days = kept.groupBy("checkout_date").agg(F.max(F.unix_micros("received_at")).alias("latest"), F.max("batch_id").alias("batch_id"))
-        days = days.collect()  # a row per calendar day
+        arrived = kept.where(F.col("batch_id") == batch_id).groupBy("checkout_date").agg(F.max(F.unix_micros("received_at")).alias("latest"))
+        arrived.coalesce(1).write.mode("overwrite").parquet(f"{rows}-days/batch_id={batch_id}")
+        days = _batches(spark, f"{rows}-days", "checkout_date date, latest long", batch_id).groupBy("checkout_date")
+        days = days.agg(F.max("latest").alias("latest"), F.max("batch_id").alias("batch_id")).collect()  # a row per calendar day
         before = max((day["latest"] for day in days if day["batch_id"] < batch_id), default=None)
         clock = max([day["latest"] for day in days] + ([int(now.timestamp() * 1_000_000)] if now else []), default=None)
         epoch = dt.date(1970, 1, 1)

@@ -46,3 +46,12 @@ def test_earlier_baskets_are_read_only_for_sets_never_counted(spark, scratch_dir
     assert counted[2:] == [(2, 80)]  # a-c and b-c are new, so all baskets are read for them
     rules = {(r.received_date.day, *r.antecedent, r.consequent): r.confidence for r in daily.rules().collect()}
     assert rules == {(1, "a", "b"): 1, (1, "b", "a"): 1, (2, "a", "b"): 1, (2, "b", "a"): 1, (3, "b", "a"): 1, (3, "c", "a"): 1}
+
+
+def test_a_repeated_batch_changes_nothing(spark, scratch_dir):
+    at = dt.datetime(2026, 1, 1, 9, tzinfo=dt.timezone.utc)
+    rows = [spark.createDataFrame([(i, at, ["a"])], "basket_id long, received_at timestamp, items array<string>") for i in (1, None)]
+    daily = DailyRules(spark, scratch_dir, at_least=1)
+    for batch in (0, 0, 1, 1, 0):
+        daily.add(rows[batch], batch)
+    assert {tuple(r["items"]): r["n"] for r in daily._counts().collect()} == {(): 2, ("a",): 2}
