@@ -1,8 +1,9 @@
-"""Tests of rules on baskets they weren't mined from."""
+"""Tests of recommenders: how often they restore an item that was hidden from them."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,3 +49,33 @@ def restored_items(baskets: DataFrame, rules: DataFrame, group_cols: Sequence[st
         trials_where(F.col("_best").isNotNull()).alias("n_answered"),
         trials_where(F.col("_best") == F.col("_hidden")).alias("n_hits"),
     )
+
+
+def compare_recommenders(profiles: DataFrame, recommenders: Mapping[str, Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Hide each item of each profile in turn and count how often each recommender restores it.
+
+    A recommender takes ``profile_id, items`` and gives ``profile_id, item``, null where
+    it has no answer.  Columns: method, n_trials, n_answered, n_hits, n_items (different
+    items named) and hit_rate, null without trials.  Each set of items that is left
+    over is answered once, however many profiles share it.
+    """
+    hidden = profiles.select("items", F.explode("items").alias("_hidden"))
+    left = F.array_remove("items", F.col("_hidden")).alias("items")
+    trials = cut_lineage(hidden.select(left, "_hidden").groupBy("items", "_hidden").agg(F.count("*").alias("_w")))
+    shown = cut_lineage(trials.select(F.col("items").alias("profile_id"), "items").distinct())
+
+    def total(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("_w"))), F.lit(0).cast("long"))
+
+    def tested(method: str, recommend: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        best = recommend(shown).select(F.col("profile_id").alias("items"), F.col("item").alias("_best"))
+        return trials.join(best, "items", "left").agg(
+            F.lit(method).alias("method"),
+            total(F.lit(True)).alias("n_trials"),
+            total(F.col("_best").isNotNull()).alias("n_answered"),
+            total(F.col("_best") == F.col("_hidden")).alias("n_hits"),
+            F.count_distinct("_best").alias("n_items"),
+        )
+
+    results = reduce(DataFrame.unionByName, [tested(*named) for named in recommenders.items()])
+    return results.withColumn("hit_rate", F.try_divide(F.col("n_hits").cast("double"), F.col("n_trials").cast("double")))

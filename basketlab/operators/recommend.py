@@ -126,6 +126,20 @@ def recommend_top1(
     )
 
 
+def recommend_popular(profiles: DataFrame, item_freq: DataFrame) -> DataFrame:
+    """The item with the highest ``freq`` that a profile lacks, or null: (profile_id, item).
+
+    Ties go to the smallest item.  A profile of n items lacks one of the top n + 1, so
+    only as many items as the longest profile needs are looked at.
+    """
+    longest = profiles.select(F.max(F.size("items"))).first()[0] or 0
+    top = item_freq.orderBy(F.col("freq").desc(), "item").limit(longest + 1)
+    ranked = F.array_sort(F.collect_list(F.struct((-F.col("freq")).alias("neg"), "item")))
+    top = top.agg(ranked["item"].alias("_top")).withColumn("_k", F.lit(0))
+    lacked = F.filter("_top", lambda item: ~F.array_contains("items", item))
+    return profiles.withColumn("_k", F.lit(0)).join(F.broadcast(top), "_k").select("profile_id", F.get(lacked, F.lit(0)).alias("item"))
+
+
 def best_matches(matches: DataFrame) -> DataFrame:
     """Best matching item per profile; profiles without a match are absent."""
     best = matches.groupBy("profile_id").agg(best_rule().alias("_best"))

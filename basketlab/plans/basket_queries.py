@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from basketlab.functions import exact_ratio
 from basketlab.operators import mining, recommend
 from basketlab.operators import rules as rule_ops
+from basketlab.operators.backtest import compare_recommenders
 from basketlab.operators.daily_rules import DailyRules
 from basketlab.operators.ordering import with_position
 from basketlab.operators.quality import answer_quality
@@ -39,7 +40,7 @@ from basketlab.plans.model import (
     variant_itemsets,
     variant_model,
 )
-from basketlab.runtime import cut_lineage, hold, shared_path
+from basketlab.runtime import cut_lineage, hold, release_after, shared_path
 from basketlab.sources import text
 from basketlab.sources.lines import parse_answers, parse_baskets, parse_patterns, parse_profiles
 from basketlab.sources.tables import load_named, table_path
@@ -353,6 +354,26 @@ def similar_item_recommend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend_similar(profiles(spark, data_dir), similar_items(bought), SHIPPED_FALLBACK)
 
 
+def recommender_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often rules, item similarity and plain popularity restore an item hidden from a profile."""
+    with release_after():
+        bought = hold(baskets(spark, data_dir).select("basket_id", "items"))
+        rules = cut_lineage(shipped_model(bought).rules)
+        similar = cut_lineage(similar_items(bought))
+
+        def most_similar(profs: DataFrame) -> DataFrame:
+            # Any text can be an item, so an answer is told by what it is similar to.
+            found = recommend_similar(profs, similar)
+            return found.withColumn("item", F.when(F.col("similar_to").isNotNull(), F.col("item")))
+
+        recommenders = {
+            "rules": lambda profs: recommend.recommend_top1(profs, rules, fallback=None),
+            "similar": most_similar,
+            "popular": lambda profs: recommend.recommend_popular(profs, mining.item_counts(bought)),
+        }
+        return cut_lineage(compare_recommenders(profiles(spark, data_dir), recommenders))
+
+
 def next_purchase_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """What members with a loyalty card buy later after buying an item."""
     cards = load_named(spark, data_dir, "basket_members")

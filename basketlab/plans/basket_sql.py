@@ -519,10 +519,7 @@ SELECT t.s::BIGINT AS support_pct, t.c::BIGINT AS confidence_pct,
 FROM settings t LEFT JOIN equal ON equal.s = t.s AND equal.c = t.c""",
 )
 
-SIMILAR_ITEM_TOP1_SQL = _with(
-    _BASKET_SETS,
-    _PROFILES_FROM_LINES,
-    """,
+_ALIKE = """,
 si AS (SELECT basket_id, unnest(items) AS item FROM bs),
 n AS (SELECT item, count(*) AS n FROM si GROUP BY item),
 pairs AS (
@@ -530,7 +527,13 @@ pairs AS (
   FROM si x JOIN si y ON x.basket_id = y.basket_id AND x.item <> y.item GROUP BY 1, 2 HAVING count(*) >= 20),
 alike AS (
   SELECT held, pairs.item, n_both::DOUBLE / (a.n + c.n - n_both) AS score
-  FROM pairs JOIN n a ON a.item = held JOIN n c ON c.item = pairs.item),
+  FROM pairs JOIN n a ON a.item = held JOIN n c ON c.item = pairs.item)"""
+
+SIMILAR_ITEM_TOP1_SQL = _with(
+    _BASKET_SETS,
+    _PROFILES_FROM_LINES,
+    _ALIKE,
+    """,
 ph AS (SELECT profile_id, items, unnest(items) AS held FROM p),
 best AS (
   SELECT ph.profile_id, s.item, s.held AS similar_to, s.score
@@ -540,6 +543,32 @@ SELECT p.profile_id, coalesce(best.item, '0') AS item, similar_to, coalesce(best
 FROM p LEFT JOIN best ON best.profile_id = p.profile_id""",
 )
 
+RECOMMENDER_COMPARISON_SQL = _with(
+    _SHIPPED,
+    _rules(),
+    _PROFILES_FROM_LINES,
+    f""",
+bs AS (SELECT basket_id, {_set('line')} AS items FROM b)""",
+    _ALIKE,
+    """,
+hidden AS (SELECT items AS whole, unnest(items) AS hidden FROM p),
+trials AS (SELECT row_number() OVER () AS t, list_filter(whole, lambda x: x <> hidden) AS items, hidden FROM hidden),
+named AS (
+  SELECT 'rules' AS method, t, consequent AS item, confidence AS score
+  FROM trials JOIN rules ON list_has_all(items, antecedent) AND NOT list_contains(items, consequent)
+  UNION ALL
+  SELECT 'similar', t, alike.item, score
+  FROM (SELECT t, items, unnest(items) AS held FROM trials) x JOIN alike ON alike.held = x.held AND NOT list_contains(items, alike.item)
+  UNION ALL
+  SELECT 'popular', t, item, n::DOUBLE FROM trials JOIN (SELECT * FROM n ORDER BY n DESC, item LIMIT 500) ON NOT list_contains(items, item)),
+best AS (SELECT method, t, item FROM named QUALIFY row_number() OVER (PARTITION BY method, t ORDER BY score DESC, item) = 1)
+SELECT m.method, count(trials.t)::BIGINT AS n_trials, count(best.item)::BIGINT AS n_answered,
+       count(*) FILTER (best.item = hidden)::BIGINT AS n_hits, count(DISTINCT best.item)::BIGINT AS n_items,
+       count(*) FILTER (best.item = hidden)::DOUBLE / nullif(count(trials.t), 0) AS hit_rate
+FROM (VALUES ('rules'), ('similar'), ('popular')) m(method) LEFT JOIN trials ON TRUE
+LEFT JOIN best ON best.method = m.method AND best.t = trials.t GROUP BY m.method""",
+)
+
 NEXT_PURCHASE_RULES_SQL = _with(
     _BASKET_SETS,
     """,
