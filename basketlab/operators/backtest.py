@@ -62,7 +62,9 @@ def compare_recommenders(profiles: DataFrame, recommenders: Mapping[str, Callabl
     hidden = profiles.select("items", F.explode("items").alias("_hidden"))
     left = F.array_remove("items", F.col("_hidden")).alias("items")
     trials = cut_lineage(hidden.select(left, "_hidden").groupBy("items", "_hidden").agg(F.count("*").alias("_w")))
-    shown = cut_lineage(trials.select(F.col("items").alias("profile_id"), "items").distinct())
+    # A few small rows make much work here, so they are spread over all partitions and not merged by size.
+    partitions = int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shown = cut_lineage(trials.select(F.col("items").alias("profile_id"), "items").distinct().repartition(partitions, "items"))
 
     def total(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col("_w"))), F.lit(0).cast("long"))

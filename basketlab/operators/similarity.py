@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlab.operators.mining import item_counts
@@ -51,8 +51,12 @@ def recommend_similar(profiles: DataFrame, similar: DataFrame, fallback: str = "
     lists = saved_table(ranked.groupBy(F.col("item").alias("similar_to")).agg(ordered.alias("_closest")), "similar-items")
 
     held = profiles.select("profile_id", "items", F.explode_outer("items").alias("similar_to"))
-    near = F.slice("_closest", 1, F.greatest(F.size("items"), F.lit(1)))
-    new = F.get(F.filter(near, lambda c: ~F.array_contains(F.col("items"), c["item"])), F.lit(0))
+
+    def first_lacked(n: Column) -> Column:
+        return F.get(F.filter(F.slice("_closest", 1, n), lambda c: ~F.array_contains(F.col("items"), c["item"])), F.lit(0))
+
+    # The first few nearly always hold one; only otherwise is the whole list searched.
+    new = F.coalesce(first_lacked(F.lit(8)), first_lacked(F.greatest(F.size("items"), F.lit(1))))
     found = held.join(lists, "similar_to", "left").select("profile_id", "similar_to", new.alias("_new"))
     best = F.min(F.when(F.col("_new").isNotNull(), F.struct("_new.neg", "_new.item", "similar_to")))
     return found.groupBy("profile_id").agg(best.alias("_best")).select(
