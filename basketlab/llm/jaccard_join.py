@@ -10,6 +10,11 @@ Documents meet in groups: all that are linked through shared prefix tokens, by
 two steps at most.  A group compares its members with a few matrix products, in
 blocks of bounded size, and returns one row per member.  So a thousand copies of
 a text cost a thousand rows, not half a million pairs.
+
+A group of many blocks is compared in two passes.  First each document meets its
+own block and a few documents that all blocks are given, which links nearly all
+variants of one text.  Then only documents that are still apart, and have a prefix
+token in common, meet.
 """
 
 from __future__ import annotations
@@ -20,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlab.llm.components import connected_components
@@ -43,6 +48,8 @@ MAX_SHARED = 4
 # A group is compared in blocks of about this many documents and shingles.
 BLOCK_DOCS = 256
 BLOCK_SHINGLES = 400_000
+# So many documents of a large group are compared with all others at first.
+PIVOTS = 8
 _COLUMNS = 8192
 
 
@@ -171,13 +178,11 @@ def _fingerprints(docs: DataFrame, order, width: int) -> DataFrame:
     return docs.mapInArrow(fingerprint, schema)
 
 
-def _groups(prefixes: DataFrame, percent: int) -> DataFrame:
-    """Groups in which any two documents meet that may be similar: ``group, doc_id, n_shingles``.
+def _meeting_tokens(prefixes: DataFrame, percent: int) -> DataFrame:
+    """Prefix tokens through which documents meet that may be similar: ``token, doc_id, n_shingles``.
 
     Such documents have a common prefix token, and sizes that differ by no more
-    than the similarity allows.  A token's group is the smallest token that one of
-    its documents also holds, so the many tokens that near copies have in common
-    lead to one group or a few.
+    than the similarity allows.
     """
     tokens = prefixes.select("doc_id", "n_shingles", F.explode("prefix").alias("token"))
     repeated = tokens.groupBy("token").count().where("count > 1").select("token")
@@ -189,21 +194,71 @@ def _groups(prefixes: DataFrame, percent: int) -> DataFrame:
     tokens = tokens.withColumn("band", F.explode(F.array(band, band + 1)))
     tokens = saved_table(tokens.select(F.xxhash64("token", "band").alias("token"), "doc_id", "n_shingles"), "banded-tokens")
     repeated = tokens.groupBy("token").count().where("count > 1").select("token")
-    tokens = saved_table(tokens.join(repeated.hint("merge"), "token"), "shared-tokens")
+    return saved_table(tokens.join(repeated.hint("merge"), "token"), "shared-tokens")
+
+
+def _token_groups(tokens: DataFrame) -> DataFrame:
+    """The group of each token: ``token, group``.
+
+    It is the smallest token that one of its documents also holds, so the many
+    tokens that near copies have in common lead to one group or a few.
+    """
     smallest = tokens.groupBy("doc_id").agg(F.min("token").alias("smallest"))
-    group = tokens.join(smallest, "doc_id").groupBy("token").agg(F.min("smallest").alias("group"))
-    return tokens.join(group, "token").select("group", "doc_id", "n_shingles").distinct()
+    return tokens.join(smallest, "doc_id").groupBy("token").agg(F.min("smallest").alias("group"))
 
 
-def _in_blocks(groups: DataFrame) -> DataFrame:
-    """Split large groups so that every two members still meet: ``group, left, right, doc_id``."""
-    sizes = groups.groupBy("group").agg(F.count("*").alias("docs"), F.sum("n_shingles").alias("shingles"))
+def _sizes(members: DataFrame, *key: str) -> DataFrame:
+    """How many blocks the documents of each key need: ``key..., docs, blocks``."""
+    sizes = members.groupBy(*key).agg(F.count("*").alias("docs"), F.sum("n_shingles").alias("shingles"))
     blocks = F.ceil(F.greatest(F.col("docs") / BLOCK_DOCS, F.col("shingles") / BLOCK_SHINGLES))
-    placed = groups.join(sizes.where("docs > 1").withColumn("blocks", blocks), "group")
-    placed = placed.withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
-    # A lone block meets itself, any other meets each of the rest.
-    placed = placed.withColumn("met", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where("blocks = 1 or met <> own")
-    return placed.select("group", F.least("own", "met").alias("left"), F.greatest("own", "met").alias("right"), "doc_id")
+    return sizes.select(*key, "docs", blocks.alias("blocks"))
+
+
+def _own_block() -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+
+
+def _first_meetings(groups: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Each document in its own block of its group, and some in all blocks: ``left, right, doc_id``.
+
+    Documents with the same ``left`` and ``right`` are compared.
+    """
+    placed = groups.join(sizes.where("docs > 1"), "group")
+    draw = F.xxhash64("doc_id", F.lit("pivot"))
+    drawn = placed.where("blocks > 1").groupBy("group", F.pmod(draw, F.lit(PIVOTS))).agg(F.min_by("doc_id", draw).alias("doc_id"))
+    drawn = drawn.select("group", "doc_id", F.lit(True).alias("pivot"))
+    placed = placed.join(drawn, ["group", "doc_id"], "left")
+    met = F.when(F.col("pivot"), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array(_own_block()))
+    return placed.select(F.col("group").alias("left"), F.explode(met).alias("right"), "doc_id")
+
+
+def _later_meetings(tokens: DataFrame, components: DataFrame) -> DataFrame:
+    """Documents that hold a common token but aren't linked yet: ``left, right, doc_id``.
+
+    Large components fill blocks of their own, which needn't meet each other.  The
+    small ones share blocks, which meet all blocks of their group.
+    """
+    known = components.select(F.col("node").alias("doc_id"), "component")
+    tokens = tokens.join(known, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    apart = tokens.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    tokens = saved_table(tokens.join(apart.select("token"), "token"), "tokens-apart")
+    members = tokens.join(_token_groups(tokens), "token").select("group", "doc_id", "n_shingles", "component").distinct()
+
+    # All small components of a group are one unit, number 0.
+    large = _sizes(members, "group", "component").where("blocks > 1").select("group", "component", F.lit(True).alias("large"))
+    members = members.join(large, ["group", "component"], "left").withColumn("large", F.coalesce("large", F.lit(False)))
+    members = members.withColumn("unit", F.when(F.col("large"), F.col("component")).otherwise(0))
+    members = saved_table(members.drop("component"), "documents-apart")
+    unit = ["group", "large", "unit"]
+    sizes = _sizes(members, *unit)
+    blocks = sizes.select(*unit, F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("own"))
+    blocks = saved_table(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks-apart")
+
+    may_link = F.expr("a.group = b.group and a.block <= b.block and not (a.large and b.large and a.unit = b.unit)")
+    pairs = blocks.alias("a").join(blocks.alias("b"), may_link).selectExpr("a.block as left", "b.block as right")
+    met = pairs.withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
+    placed = members.join(sizes, unit).withColumn("own", _own_block()).join(blocks, [*unit, "own"])
+    return placed.select("block", "doc_id").join(met, "block").select("left", "right", "doc_id")
 
 
 def _with_texts(groups: DataFrame, docs: DataFrame) -> DataFrame:
@@ -252,7 +307,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     key = ["n_shingles", "print1", "print2"]
     classes = saved_table(prints.where("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("class_id")), "shingle-classes")
     first = classes.select(F.col("class_id").alias("doc_id"))
-    groups = _in_blocks(_groups(prints.join(first.hint("merge"), "doc_id", "left_semi"), percent))
+    tokens = _meeting_tokens(prints.join(first.hint("merge"), "doc_id", "left_semi"), percent)
+    token_groups = saved_table(_token_groups(tokens), "token-groups")
+    groups = saved_table(tokens.join(token_groups, "token").select("group", "doc_id", "n_shingles").distinct(), "document-groups")
+    sizes = saved_table(_sizes(groups, "group"), "group-sizes")
 
     def link(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
@@ -261,8 +319,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         linked = roots != ids
         return pa.table({"a": ids[linked], "b": roots[linked]})
 
-    links = _with_texts(saved_table(groups, "compared-documents"), docs).groupBy("group", "left", "right").applyInArrow(link, "a long, b long")
-    components = connected_components(links)
+    def links(meetings: DataFrame) -> DataFrame:
+        texts = _with_texts(saved_table(meetings, "compared-documents"), docs)
+        return texts.groupBy("left", "right").applyInArrow(link, "a long, b long")
+
+    components = connected_components(links(_first_meetings(groups, sizes)))
+    large = sizes.where("blocks > 1").select("group")
+    if not large.isEmpty():
+        split = tokens.join(token_groups.join(large, "group").select("token"), "token")
+        components = connected_components(components.union(links(_later_meetings(split, components))))
     found = classes.join(components, classes["class_id"] == components["node"], "left")
     found = saved_table(found.select(*key, F.coalesce("component", "class_id").alias("component_id")), "shingle-components")
     known = prints.select("doc_id", *key).join(found.hint("merge"), key, "left")

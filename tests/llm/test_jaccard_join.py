@@ -70,6 +70,25 @@ def test_components_are_those_of_all_pairs(spark, monkeypatch, seed, width, perc
     assert sorted(map(tuple, near_duplicates(docs, width, percent).collect())) == brute(rows, width, percent)
 
 
+def test_texts_sent_grow_in_step_with_a_group_of_variants(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_DOCS", 16)
+    sent = []
+
+    def counted(meetings, docs, with_texts=jaccard_join._with_texts):
+        sent.append(meetings.count())
+        return with_texts(meetings, docs)
+
+    monkeypatch.setattr(jaccard_join, "_with_texts", counted)
+    base = [f"w{i}" for i in range(300)]
+    for n in (200, 800):
+        # Each variant has a word of its own; one text in fifty shares only half of the others' words.
+        rows = [(i, " ".join(base[: 150 if i % 50 == 7 else 300] + [f"own{i}"] * (1 + i % 2))) for i in range(n)]
+        sent.clear()
+        found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(4))
+        assert {(r.doc_id % 50 == 7, r.component_id) for r in found.collect()} == {(False, 0), (True, 7)}
+        assert sum(sent) < 3 * n
+
+
 def test_one_document_of_each_group_stays(spark):
     long = " ".join(f"w{i}" for i in range(5000))
     rows = [(3, long, "a"), (1, long + " end", None), (2, "other text", "b"), (7, None, "c"), (8, None, "d")]
