@@ -232,16 +232,24 @@ def _first_meetings(groups: DataFrame, sizes: DataFrame) -> DataFrame:
     return placed.select(F.col("group").alias("left"), F.explode(met).alias("right"), "doc_id")
 
 
+def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
+    known = components.select(F.col("node").alias("doc_id"), "component")
+    return rows.join(known, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+
+
+def _not_all_linked(rows: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` whose documents belong to more than one component."""
+    return rows.groupBy(key).agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select(key)
+
+
 def _later_meetings(tokens: DataFrame, components: DataFrame) -> DataFrame:
     """Documents that hold a common token but aren't linked yet: ``left, right, doc_id``.
 
     Large components fill blocks of their own, which needn't meet each other.  The
     small ones share blocks, which meet all blocks of their group.
     """
-    known = components.select(F.col("node").alias("doc_id"), "component")
-    tokens = tokens.join(known, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    apart = tokens.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    tokens = saved_table(tokens.join(apart.select("token"), "token"), "tokens-apart")
+    tokens = _with_component(tokens, components)
+    tokens = saved_table(tokens.join(_not_all_linked(tokens, "token"), "token"), "tokens-apart")
     members = tokens.join(_token_groups(tokens), "token").select("group", "doc_id", "n_shingles", "component").distinct()
 
     # All small components of a group are one unit, number 0.
@@ -324,9 +332,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         return texts.groupBy("left", "right").applyInArrow(link, "a long, b long")
 
     components = connected_components(links(_first_meetings(groups, sizes)))
-    large = sizes.where("blocks > 1").select("group")
-    if not large.isEmpty():
-        split = tokens.join(token_groups.join(large, "group").select("token"), "token")
+    # Groups of one block are done, and so are those that are one component by now.
+    large = groups.join(sizes.where("blocks > 1").select("group"), "group")
+    apart = saved_table(_not_all_linked(_with_component(large, components), "group"), "groups-apart")
+    if not apart.isEmpty():
+        split = tokens.join(token_groups.join(apart, "group").select("token"), "token")
         components = connected_components(components.union(links(_later_meetings(split, components))))
     found = classes.join(components, classes["class_id"] == components["node"], "left")
     found = saved_table(found.select(*key, F.coalesce("component", "class_id").alias("component_id")), "shingle-components")
