@@ -7,13 +7,16 @@ per task rather than once per basket.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlab.operators.mining import reduce_transactions
-from basketlab.runtime import cut_lineage
+from basketlab.operators.mining import item_counts, reduce_transactions
+from basketlab.operators.ordering import with_position
+from basketlab.runtime import bounded_broadcast, cut_lineage, saved_table
 
 
 def reduce_to(baskets: DataFrame, items: DataFrame, min_size: int = 2) -> DataFrame:
@@ -35,6 +38,84 @@ def pair_counts(transactions: DataFrame, group_cols: Sequence[str] = ()) -> Data
     return second.groupBy(*group_cols, "item_a", "item_b").agg(F.sum("_w").cast("long").alias("freq"))
 
 
+# Pairs of this many most frequent items are few but occur in many baskets.
+COMMON_ITEMS = 256
+# Different pairs that one task counts on average.
+PAIRS_PER_TASK = 4_000_000
+
+
+def _merged(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted different ``codes`` and the sums of their ``counts``."""
+    order = np.argsort(codes)
+    codes = codes[order]
+    starts = np.flatnonzero(np.concatenate(([True], codes[1:] != codes[:-1])))
+    return codes[starts], np.add.reduceat(counts[order], starts)
+
+
+def _count_codes(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    codes = np.sort(codes)
+    starts = np.flatnonzero(np.concatenate(([True], codes[1:] != codes[:-1])))
+    return codes[starts], np.diff(starts, append=len(codes))
+
+
+def _count_earlier(batches: Iterator[pa.RecordBatch], min_freq: int) -> Iterator[pa.RecordBatch]:
+    """Count how often each number stands in the list of another: ``place, earlier`` to ``place, other, freq``."""
+    codes, counts = np.empty(0, np.int64), np.empty(0, np.int64)
+    waiting, n = [], 0
+
+    def settle() -> tuple[np.ndarray, np.ndarray]:
+        new, times = _count_codes(np.concatenate(waiting))
+        return _merged(np.concatenate((codes, new)), np.concatenate((counts, times))) if len(codes) else (new, times)
+
+    for batch in batches:
+        place, earlier = batch.column(0).to_numpy(), batch.column(1)
+        lengths = np.diff(earlier.offsets.to_numpy())
+        waiting.append(np.repeat(place.astype(np.int64) << 32, lengths) | earlier.flatten().to_numpy())
+        n += len(waiting[-1])
+        if n > max(PAIRS_PER_TASK, len(codes)):
+            codes, counts = settle()
+            waiting, n = [], 0
+    if n:
+        codes, counts = settle()
+    kept = counts >= min_freq
+    codes, counts = codes[kept], counts[kept]
+    for i in range(0, len(codes), 100_000):
+        part = codes[i : i + 100_000]
+        columns = [(part >> 32).astype(np.int32), (part & 0xFFFFFFFF).astype(np.int32), counts[i : i + 100_000]]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["place", "other", "freq"])
+
+
+def numbered_items(item_freq: DataFrame) -> DataFrame:
+    """``item, freq, place``: items numbered from the most frequent one, which has place 0."""
+    placed = with_position(item_freq.select("item", "freq"), [F.col("freq").desc(), F.col("item")], "place")
+    return saved_table(placed.withColumn("place", F.col("place").cast("int")), "numbered-items")
+
+
+def numbered_pair_counts(baskets: DataFrame, numbered: DataFrame, min_freq: int = 1) -> DataFrame:
+    """Baskets with both items of each pair that occurs ``min_freq`` times: (place, other, freq), place > other.
+
+    ``baskets`` has ``basket_id`` (one row each) and ``items``; items that ``numbered``
+    lacks are left out.  A pair is counted where its rarer item is: each item of a basket
+    goes there with the list of the more frequent ones, so pairs are not sent one by one.
+    Only pairs of the most frequent items, whose rows would crowd a few tasks, are counted
+    in place.
+    """
+    places, n_items = bounded_broadcast(numbered.select("item", "place"))
+    known = baskets.select("basket_id", F.explode("items").alias("item")).join(places, "item")
+    known = known.groupBy("basket_id").agg(F.array_sort(F.collect_list("place")).alias("_p"))
+    known = saved_table(known.filter(F.size("_p") > 1).select("_p"), "numbered-baskets")
+    occurring = known.agg(F.sum(F.size("_p").cast("long") * (F.size("_p") - 1) / 2)).first()[0] or 0
+    tasks = int(min(occurring, n_items * (n_items - 1) / 2) // PAIRS_PER_TASK) + 1
+    tasks = max(tasks, int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+    each = known.select("_p", F.posexplode("_p").alias("_i", "place"))
+    sent = each.filter((F.col("place") >= COMMON_ITEMS) & (F.col("_i") > 0)).select("place", F.slice("_p", F.lit(1), F.col("_i")).alias("earlier"))
+    rare = sent.repartition(tasks, "place").mapInArrow(lambda batches: _count_earlier(batches, min_freq), "place int, other int, freq long")
+    common = known.select(F.filter("_p", lambda p: p < COMMON_ITEMS).alias("items"), F.lit(1).alias("_w"))
+    common = pair_counts(common).filter(F.col("freq") >= min_freq)
+    return rare.unionByName(common.select(F.col("item_b").alias("place"), F.col("item_a").alias("other"), "freq"))
+
+
 def top_pairs(baskets: DataFrame, item_freq: DataFrame, k: int = 100, start_items: int = 64) -> DataFrame:
     """The ``k`` most frequent pairs, exactly: (rank, item_a, item_b, freq).
 

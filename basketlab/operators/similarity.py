@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlab.operators.mining import item_counts
-from basketlab.operators.pairs import pair_counts
-from basketlab.runtime import saved_table
+from basketlab.operators.pairs import numbered_items, numbered_pair_counts
+from basketlab.runtime import bounded_broadcast, saved_table
+
+# The closest items that are looked at first.
+FIRST_CLOSEST = 8
 
 
 def similar_items(baskets: DataFrame, min_baskets: int = 20) -> DataFrame:
@@ -16,50 +19,68 @@ def similar_items(baskets: DataFrame, min_baskets: int = 20) -> DataFrame:
     The similarity is the share of the baskets with either item that hold both.
     Each pair comes both ways round.
     """
-    counts = saved_table(item_counts(baskets).filter(F.col("freq") >= min_baskets), "item-counts")
-    # Baskets come grouped by their id, so dropping the rarer items needs no shuffle.
-    known = baskets.select("basket_id", F.explode("items").alias("item")).join(counts.select("item"), "item")
-    known = known.groupBy("basket_id").agg(F.array_sort(F.collect_list("item")).alias("items"))
-    pairs = pair_counts(known.select("items", F.lit(1).alias("_w"))).filter(F.col("freq") >= min_baskets)
-    for name in ("item_a", "item_b"):
-        pairs = pairs.join(counts.select(F.col("item").alias(name), F.col("freq").alias(f"_{name}")), name)
-    either = F.col("_item_a") + F.col("_item_b") - F.col("freq")
+    counts = numbered_items(item_counts(baskets).filter(F.col("freq") >= min_baskets))
+    pairs = numbered_pair_counts(baskets, counts, min_baskets)
+    for side in ("place", "other"):
+        named = counts.select(F.col("place").alias(side), F.col("item").alias(f"_{side}"), F.col("freq").alias(f"_n_{side}"))
+        pairs = pairs.join(bounded_broadcast(named)[0], side)
+    either = F.col("_n_place") + F.col("_n_other") - F.col("freq")
     both_ways = F.explode(
         F.array(
-            F.struct(F.col("item_a").alias("item"), F.col("item_b").alias("other")),
-            F.struct(F.col("item_b").alias("item"), F.col("item_a").alias("other")),
+            F.struct(F.col("_place").alias("item"), F.col("_other").alias("other")),
+            F.struct(F.col("_other").alias("item"), F.col("_place").alias("other")),
         )
     )
     pairs = pairs.select(both_ways.alias("_p"), (F.col("freq").cast("double") / either).alias("similarity"))
     return pairs.select("_p.item", "_p.other", "similarity")
 
 
-def recommend_similar(profiles: DataFrame, similar: DataFrame, fallback: str = "0") -> DataFrame:
-    """The item most similar to one that the profile holds: (profile_id, item, similar_to, score).
+def closest_lacked(profiles: DataFrame, similar: DataFrame, key: str = "profile_id") -> DataFrame:
+    """For each item a profile holds, the most similar ones up to the first that it lacks.
 
-    Ties go to the smallest item, then to the smallest ``similar_to``.  A profile
-    without any gets ``fallback``, null and 0.0.
+    Columns: key, similar_to (null without items), _held (those before, as ``neg, item``)
+    and _new (the first lacked one, or null).  ``neg`` is the negated similarity.
 
     Of the items most similar to a held one, a profile of n items holds at most
-    n - 1.  So the best n are enough to find one that it lacks, and each held item
-    meets one row with its list.
+    n - 1.  So the best n are enough.  The first few nearly always have one; only
+    otherwise is the whole list looked up.
     """
-    longest = profiles.select(F.max(F.size("items"))).first()[0] or 0
+    longest = max(profiles.select(F.max(F.size("items"))).first()[0] or 0, FIRST_CLOSEST)
     closest = Window.partitionBy("item").orderBy(F.col("similarity").desc(), "other")
     ranked = similar.withColumn("_rank", F.row_number().over(closest)).filter(F.col("_rank") <= longest)
     ordered = F.array_sort(F.collect_list(F.struct((-F.col("similarity")).alias("neg"), F.col("other").alias("item"))))
     lists = saved_table(ranked.groupBy(F.col("item").alias("similar_to")).agg(ordered.alias("_closest")), "similar-items")
+    first, _ = bounded_broadcast(lists.withColumn("_closest", F.slice("_closest", 1, FIRST_CLOSEST)))
+
+    def searched(held: DataFrame, among: DataFrame) -> DataFrame:
+        found = held.join(among, "similar_to", "left")
+        new = F.get(F.filter("_closest", lambda c: ~F.array_contains(F.col("items"), c["item"])), F.lit(0))
+        before = F.slice("_closest", F.lit(1), F.array_position("_closest", F.col("_new")).cast("int") - 1)
+        found = found.withColumn("_new", new)
+        return found.withColumn("_held", F.when(F.col("_new").isNull(), F.col("_closest")).otherwise(before))
+
+    held = searched(profiles.select(key, "items", F.explode_outer("items").alias("similar_to")), first)
+    # Shorter profiles can't hold all of the first ones, so only longer ones are asked.
+    long_enough = F.size("items") > FIRST_CLOSEST
+    all_held = long_enough & F.col("_new").isNull() & F.coalesce(F.size("_closest") == FIRST_CLOSEST, F.lit(False))
+    rest = searched(held.filter(all_held).select(key, "items", "similar_to"), lists)
+    columns = [key, "similar_to", "_held", "_new"]
+    return held.filter(~all_held).select(*columns).unionByName(rest.select(*columns))
 
-    held = profiles.select("profile_id", "items", F.explode_outer("items").alias("similar_to"))
 
-    def first_lacked(n: Column) -> Column:
-        return F.get(F.filter(F.slice("_closest", 1, n), lambda c: ~F.array_contains(F.col("items"), c["item"])), F.lit(0))
+def _proposed(new: Column) -> Column:
+    """What a held item proposes, in the order of preference."""
+    return F.when(new.isNotNull(), F.struct(new["neg"].alias("neg"), new["item"].alias("item"), F.col("similar_to")))
 
-    # The first few nearly always hold one; only otherwise is the whole list searched.
-    new = F.coalesce(first_lacked(F.lit(8)), first_lacked(F.greatest(F.size("items"), F.lit(1))))
-    found = held.join(lists, "similar_to", "left").select("profile_id", "similar_to", new.alias("_new"))
-    best = F.min(F.when(F.col("_new").isNotNull(), F.struct("_new.neg", "_new.item", "similar_to")))
-    return found.groupBy("profile_id").agg(best.alias("_best")).select(
+
+def recommend_similar(profiles: DataFrame, similar: DataFrame, fallback: str = "0") -> DataFrame:
+    """The item most similar to one that the profile holds: (profile_id, item, similar_to, score).
+
+    Ties go to the smallest item, then to the smallest ``similar_to``.  A profile
+    without any gets ``fallback``, null and 0.0.
+    """
+    found = closest_lacked(profiles, similar)
+    return found.groupBy("profile_id").agg(F.min(_proposed(F.col("_new"))).alias("_best")).select(
         "profile_id",
         F.coalesce("_best.item", F.lit(fallback)).alias("item"),
         F.col("_best.similar_to").alias("similar_to"),
