@@ -126,18 +126,37 @@ def recommend_top1(
     )
 
 
-def recommend_popular(profiles: DataFrame, item_freq: DataFrame) -> DataFrame:
-    """The item with the highest ``freq`` that a profile lacks, or null: (profile_id, item).
+def _most_frequent_lacked(profiles: DataFrame, item_freq: DataFrame) -> DataFrame:
+    """Add ``_new``: the item with the highest ``freq`` that a profile lacks, as (neg, item), or null.
 
-    Ties go to the smallest item.  A profile of n items lacks one of the top n + 1, so
-    only as many items as the longest profile needs are looked at.
+    A profile of n items lacks one of the top n + 1, so only as many are looked at.
     """
     longest = profiles.select(F.max(F.size("items"))).first()[0] or 0
     top = item_freq.orderBy(F.col("freq").desc(), "item").limit(longest + 1)
     ranked = F.array_sort(F.collect_list(F.struct((-F.col("freq")).alias("neg"), "item")))
-    top = top.agg(ranked["item"].alias("_top")).withColumn("_k", F.lit(0))
-    lacked = F.filter("_top", lambda item: ~F.array_contains("items", item))
-    return profiles.withColumn("_k", F.lit(0)).join(F.broadcast(top), "_k").select("profile_id", F.get(lacked, F.lit(0)).alias("item"))
+    top = top.agg(ranked.alias("_top")).withColumn("_k", F.lit(0))
+    lacked = F.filter(F.slice("_top", F.lit(1), F.size("items") + 1), lambda c: ~F.array_contains("items", c["item"]))
+    return profiles.withColumn("_k", F.lit(0)).join(F.broadcast(top), "_k").withColumn("_new", F.get(lacked, F.lit(0))).drop("_k", "_top")
+
+
+def recommend_popular(profiles: DataFrame, item_freq: DataFrame) -> DataFrame:
+    """The item with the highest ``freq`` that a profile lacks, or null: (profile_id, item).
+
+    Ties go to the smallest item.
+    """
+    return _most_frequent_lacked(profiles, item_freq).select("profile_id", F.col("_new.item").alias("item"))
+
+
+def restored_by_popularity(profiles: DataFrame, item_freq: DataFrame) -> DataFrame:
+    """Hide each item of each profile in turn and name the most frequent one it then lacks: (hidden, best, n).
+
+    That is the hidden item, where it comes before the best one that the whole profile lacks.
+    """
+    trials = _most_frequent_lacked(profiles, item_freq).select("_new", F.explode("items").alias("hidden"))
+    known, _ = bounded_broadcast(item_freq.select(F.col("item").alias("hidden"), (-F.col("freq")).alias("_neg")))
+    itself = F.when(F.col("_neg").isNotNull(), F.struct(F.col("_neg").alias("neg"), F.col("hidden").alias("item")))
+    best = F.least("_new", itself)["item"].alias("best")
+    return trials.join(known, "hidden", "left").select("hidden", best, F.lit(1).cast("long").alias("n"))
 
 
 def best_matches(matches: DataFrame) -> DataFrame:

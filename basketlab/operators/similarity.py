@@ -86,3 +86,23 @@ def recommend_similar(profiles: DataFrame, similar: DataFrame, fallback: str = "
         F.col("_best.similar_to").alias("similar_to"),
         F.coalesce(-F.col("_best.neg"), F.lit(0.0)).alias("score"),
     )
+
+
+def restored_by_similarity(profiles: DataFrame, similar: DataFrame) -> DataFrame:
+    """Hide each item of each profile in turn and name the one most similar to the others: (hidden, best, n).
+
+    A hidden item counts as lacked.  So the answer is the hidden item itself, where
+    another one's list has it before all lacked ones, or the best proposal of the
+    others.  The two best proposals of a profile tell that for all its items.
+    """
+    sets = profiles.groupBy("items").agg(F.count("*").alias("n")).filter(F.size("items") > 0)
+    sets = saved_table(sets.withColumn("_id", F.monotonically_increasing_id()), "profile-sets")
+    named = F.transform("_held", lambda c: F.struct(c["neg"].alias("neg"), c["item"].alias("item"), F.col("similar_to")))
+    found = closest_lacked(sets, similar, "_id").select("_id", _proposed(F.col("_new")).alias("_new"), named.alias("_held"))
+    found = found.groupBy("_id").agg(
+        F.slice(F.array_sort(F.collect_list("_new")), 1, 2).alias("_new"), F.flatten(F.collect_list("_held")).alias("_held")
+    )
+    trials = sets.join(found, "_id").select("n", "_new", "_held", F.explode("items").alias("hidden"))
+    other = F.get(F.filter("_new", lambda c: c["similar_to"] != F.col("hidden")), F.lit(0))
+    itself = F.array_min(F.filter("_held", lambda c: c["item"] == F.col("hidden")))
+    return trials.select("hidden", F.least(other, itself)["item"].alias("best"), "n")

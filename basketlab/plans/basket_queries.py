@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from basketlab.functions import exact_ratio
 from basketlab.operators import mining, recommend
 from basketlab.operators import rules as rule_ops
-from basketlab.operators.backtest import compare_recommenders
+from basketlab.operators.backtest import compare_recommenders, restored_by_rules
 from basketlab.operators.daily_rules import DailyRules
 from basketlab.operators.ordering import with_position
 from basketlab.operators.quality import answer_quality
@@ -24,7 +24,7 @@ from basketlab.operators.scoring import agreement, recommendation_accuracy as ac
 from basketlab.operators.sequences import next_purchase_rules as purchase_rules
 from basketlab.operators.sequences import purchase_sequences as member_sequences
 from basketlab.operators.significance import significant_rules as rules_beyond_chance
-from basketlab.operators.similarity import recommend_similar, similar_items
+from basketlab.operators.similarity import recommend_similar, restored_by_similarity, similar_items
 from basketlab.operators.tuning import compare_thresholds
 from basketlab.plans import jobs
 from basketlab.plans.model import (
@@ -358,20 +358,14 @@ def recommender_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often rules, item similarity and plain popularity restore an item hidden from a profile."""
     with release_after():
         bought = hold(baskets(spark, data_dir).select("basket_id", "items"))
-        rules = cut_lineage(shipped_model(bought).rules)
-        similar = cut_lineage(similar_items(bought))
-
-        def most_similar(profs: DataFrame) -> DataFrame:
-            # Any text can be an item, so an answer is told by what it is similar to.
-            found = recommend_similar(profs, similar)
-            return found.withColumn("item", F.when(F.col("similar_to").isNotNull(), F.col("item")))
-
-        recommenders = {
-            "rules": lambda profs: recommend.recommend_top1(profs, rules, fallback=None),
-            "similar": most_similar,
-            "popular": lambda profs: recommend.recommend_popular(profs, mining.item_counts(bought)),
+        profs = hold(profiles(spark, data_dir))
+        one_group = F.lit(0).alias("everyone")
+        trials = {
+            "rules": restored_by_rules(profs.select(one_group, "items"), shipped_model(bought).rules.select(one_group, "*"), ["everyone"]),
+            "similar": restored_by_similarity(profs, similar_items(bought)),
+            "popular": recommend.restored_by_popularity(profs, mining.item_counts(bought)),
         }
-        return cut_lineage(compare_recommenders(profiles(spark, data_dir), recommenders))
+        return cut_lineage(compare_recommenders(trials))
 
 
 def next_purchase_rules(spark: SparkSession, data_dir: str) -> DataFrame:

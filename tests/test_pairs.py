@@ -8,8 +8,9 @@ from itertools import combinations
 
 import pyarrow as pa
 
-from basketlab.operators import pairs
+from basketlab.operators import pairs, similarity
 from basketlab.operators.mining import item_counts
+from basketlab.operators.recommend import restored_by_popularity
 
 
 def _baskets(seed: int, n: int, n_items: int) -> list[list[str]]:
@@ -40,3 +41,27 @@ def test_counts_are_merged_while_lists_arrive(monkeypatch):
     batch = pa.record_batch([pa.array([7, 7, 9], pa.int32()), pa.array([[1, 2], [2], [1, 7]], pa.list_(pa.int32()))], ["place", "earlier"])
     rows = [r for found in pairs._count_earlier(iter([batch, batch, batch]), 2) for r in found.to_pylist()]
     assert {(r["place"], r["other"]): r["freq"] for r in rows} == {(7, 1): 3, (7, 2): 6, (9, 1): 3, (9, 7): 3}
+
+
+def test_hidden_items_are_restored_as_if_each_trial_was_answered_alone(spark):
+    profiles = [items for items in _baskets(4, 80, 25) if items] * 2 + [["i001", "unknown"], []]
+    shown = spark.createDataFrame([(items,) for items in profiles], "items array<string>")
+    rng = random.Random(5)
+    names = [f"i{k:03d}" for k in range(25)]
+    alike = {pair: rng.randint(1, 9) / 10 for pair in combinations(names, 2) if rng.random() < 0.8}
+    alike |= {(b, a): s for (a, b), s in alike.items()}
+    freq = {name: rng.randint(1, 9) for name in names}
+    similar, popular = Counter(), Counter()
+    for items in profiles:
+        for hidden in items:
+            others = set(items) - {hidden}
+            best = min(((-s, b) for (a, b), s in alike.items() if a in others and b not in others), default=(0, None))
+            similar[hidden, best[1]] += 1
+            popular[hidden, min((-n, i) for i, n in freq.items() if i not in others)[1] if set(names) - others else None] += 1
+    pair_table = spark.createDataFrame([(a, b, s) for (a, b), s in alike.items()], "item string, other string, similarity double")
+    freq_table = spark.createDataFrame(list(freq.items()), "item string, freq long")
+    for answers, expected in ((similarity.restored_by_similarity(shown, pair_table), similar), (restored_by_popularity(shown, freq_table), popular)):
+        found = Counter()
+        for r in answers.collect():
+            found[r.hidden, r.best] += r.n
+        assert found == expected
