@@ -142,13 +142,25 @@ def top_pairs(baskets: DataFrame, item_freq: DataFrame, k: int = 100, start_item
     return best.select(rank.alias("rank"), "item_a", "item_b", "freq")
 
 
-def top_pairs_per_group(baskets: DataFrame, group: str, k: int = 100) -> DataFrame:
-    """The ``k`` most frequent pairs of each group's baskets: (group, rank, item_a, item_b, freq).
+def top_pairs_per_group(baskets: DataFrame, group: str, k: int = 100, start_items: int = 64) -> DataFrame:
+    """The ``k`` most frequent pairs of each group's baskets, exactly: (group, rank, item_a, item_b, freq).
 
-    Every pair is counted.  Spark keeps only the ``k`` best of a group in each
-    task before it brings the group together.
+    Pairs of a group's ``start_items`` most frequent items come first.  If they give
+    ``k`` pairs, the last of these tells how frequent both items of any better pair
+    must be; otherwise all items of the group count.  Groups are compared as they are,
+    null included.
     """
-    counts = pair_counts(baskets.select(group, "items", F.lit(1).alias("_w")), [group])
-    best = Window.partitionBy(group).orderBy(F.col("freq").desc(), "item_a", "item_b")
-    ranked = counts.withColumn("rank", F.row_number().over(best))
-    return ranked.filter(F.col("rank") <= k).select(group, F.col("rank").cast("long"), "item_a", "item_b", "freq")
+    held = saved_table(baskets.filter(F.size("items") > 1).select(F.struct(group).alias("_g"), "items"), "group-baskets")
+    order = Window.partitionBy("_g").orderBy(F.col("freq").desc(), "item")
+    items = saved_table(item_counts(held, ["_g"]), "group-items")
+    first = items.withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= start_items)
+    best = Window.partitionBy("_g").orderBy(F.col("freq").desc(), "item_a", "item_b")
+
+    def ranked(included: DataFrame) -> DataFrame:
+        tx = held.withColumn("_w", F.lit(1).cast("long"))
+        counts = pair_counts(reduce_transactions(tx, included, ["_g"]), ["_g"])
+        return counts.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+
+    least = F.broadcast(cut_lineage(ranked(first).filter(F.col("rank") == k).select("_g", F.col("freq").alias("_least"))))
+    included = items.join(least, "_g", "left").filter(F.col("freq") >= F.coalesce("_least", F.lit(1)))
+    return ranked(included).select(f"_g.{group}", F.col("rank").cast("long"), "item_a", "item_b", "freq")

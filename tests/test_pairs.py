@@ -43,6 +43,22 @@ def test_counts_are_merged_while_lists_arrive(monkeypatch):
     assert {(r["place"], r["other"]): r["freq"] for r in rows} == {(7, 1): 3, (7, 2): 6, (9, 1): 3, (9, 7): 3}
 
 
+def test_best_pairs_of_each_group_leave_out_pairs_that_cannot_rank(spark, monkeypatch):
+    counted = []
+    plain = pairs.pair_counts
+    monkeypatch.setattr(pairs, "pair_counts", lambda *a: counted.append(plain(*a)) or counted[-1])
+    groups = {1: _baskets(2, 300, 60), 2: _baskets(3, 6, 30), None: [["a", "b"]], 3: [["a"]]}
+    rows = [(g, items) for g, baskets in groups.items() for items in baskets]
+    df = spark.createDataFrame(rows, "g long, items array<string>")
+    found = {(r.g, r["rank"]): (r.item_a, r.item_b, r.freq) for r in pairs.top_pairs_per_group(df, "g", k=4, start_items=6).collect()}
+    expected = {}
+    for g, baskets in groups.items():
+        best = sorted((-n, *pair) for pair, n in _counts(baskets).items())[:4]
+        expected |= {(g, i): (a, b, -n) for i, (n, a, b) in enumerate(best, 1)}
+    assert found == expected
+    assert all(c.filter("_g.g = 1").count() < len(_counts(groups[1])) / 4 for c in counted)
+
+
 def test_hidden_items_are_restored_as_if_each_trial_was_answered_alone(spark):
     profiles = [items for items in _baskets(4, 80, 25) if items] * 2 + [["i001", "unknown"], []]
     shown = spark.createDataFrame([(items,) for items in profiles], "items array<string>")
