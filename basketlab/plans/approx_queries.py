@@ -14,7 +14,7 @@ from basketlab.functions import item_set
 from basketlab.operators import mining
 from basketlab.operators.sketches import distinct_items_estimate, estimated_frequencies, sample_by_key, sample_fraction
 from basketlab.plans.model import SHIPPED_SUPPORT, keep_items
-from basketlab.runtime import cut_lineage
+from basketlab.runtime import bounded_broadcast, cut_lineage
 from basketlab.sources.lines import parse_baskets
 from basketlab.sources.tables import load_named
 
@@ -31,10 +31,11 @@ def _held_by(rows: DataFrame, by: list[str], least: float) -> DataFrame:
     """Groups of lines with an estimated ``least`` baskets.
 
     Plain line counts are never below basket counts, so they tell the few groups
-    that are worth a sketch.
+    that are worth a sketch.  These are sent to the lines, as lines brought together
+    by group would crowd the tasks of the most frequent ones.
     """
     likely = rows.groupBy(*by).count().where(F.col("count") >= 0.95 * least).select(*by)
-    return estimated_frequencies(rows.join(likely, by), by).where(F.col("est_freq") >= least)
+    return estimated_frequencies(rows.join(bounded_broadcast(likely)[0], by), by).where(F.col("est_freq") >= least)
 
 
 def approx_frequent_items(spark: SparkSession, data_dir: str) -> DataFrame:
