@@ -24,6 +24,10 @@ from basketlab.functions import is_subset
 from basketlab.runtime import bounded_broadcast
 
 
+# Profiles that one task ranks items for, on average.
+PROFILES_PER_TASK = 10_000
+
+
 def anchor_rules(rules: DataFrame, item_freq: DataFrame | None = None, group_cols: Sequence[str] = ()) -> DataFrame:
     """Add ``anchor``: the antecedent member to join profiles on.
 
@@ -173,6 +177,8 @@ def recommend_topn(profiles: DataFrame, rules: DataFrame, n: int = 3, item_freq:
     """
     if n < 1:
         raise ValueError("n must be at least 1")
+    # A short profile can match very many rules.  So each task gets few profiles, and all the matches of each.
+    profiles = profiles.repartition(profiles.count() // PROFILES_PER_TASK + 1, "profile_id")
     scores = score_items(match_rules(profiles, rules, item_freq))
     return rank_scores(scores, n)
 

@@ -7,7 +7,7 @@ import os
 import numpy as np
 import pyarrow as pa
 
-from basketlab.operators import mining
+from basketlab.operators import mining, recommend
 from basketlab.plans import approx_queries
 
 
@@ -23,3 +23,12 @@ def test_lines_are_not_brought_together_by_item_to_find_frequent_ones(spark, dat
     found = approx_queries.approx_frequent_items(spark, os.path.join(data_root, "sf0.001"))
     plan = found._jdf.queryExecution().sparkPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_each_task_ranks_items_for_few_profiles(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "PROFILES_PER_TASK", 5)
+    profiles = spark.createDataFrame([(i, ["a"]) for i in range(100)], "profile_id long, items array<string>")
+    rules = spark.createDataFrame([(["a"], item, 0.5) for item in "bcde"], "antecedent array<string>, consequent string, confidence double")
+    found = recommend.recommend_topn(profiles, rules, 3)
+    assert found.rdd.getNumPartitions() == 21
+    assert {(r.profile_id, r["rank"], r["item"]) for r in found.collect()} == {(i, k, "bcd"[k - 1]) for i in range(100) for k in (1, 2, 3)}
