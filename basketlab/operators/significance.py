@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from basketlab.operators.mining import item_counts
-from basketlab.operators.pairs import pair_counts, reduce_to
-from basketlab.runtime import saved_table
+from basketlab.operators.pairs import numbered_items, numbered_pair_counts
+from basketlab.runtime import bounded_broadcast, saved_table
 
 _SMALL = np.concatenate(([0.0], np.cumsum(np.log(np.arange(1, 256)))))
 
@@ -57,10 +57,10 @@ def adjusted_by_rank(tested: DataFrame, n_tests: int) -> DataFrame:
     of similar values, on top of the totals of the bands before, so no task sorts
     all values.
     """
-    band = F.floor(F.log10(F.greatest("p_value", F.lit(1e-300))) * 16)
+    band = F.floor(F.log10(F.greatest("p_value", F.lit(1e-300))) * 1024)
     values = tested.groupBy("p_value").agg(F.sum("n").alias("n")).withColumn("band", band)
     values = saved_table(values, "test-results")
-    before = Window.orderBy("band").rowsBetween(Window.unboundedPreceding, -1)  # at most 4,801 bands
+    before = Window.orderBy("band").rowsBetween(Window.unboundedPreceding, -1)  # at most 307,201 bands
     totals = values.groupBy("band").agg(F.sum("n").alias("n")).select("band", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
     upto = Window.partitionBy("band").orderBy("p_value")
     ranked = values.join(totals, "band").withColumn("rank", F.col("earlier") + F.sum("n").over(upto))
@@ -75,20 +75,29 @@ def adjusted_by_rank(tested: DataFrame, n_tests: int) -> DataFrame:
 def significant_rules(baskets: DataFrame, min_baskets: int, min_confidence: float, max_adjusted_p: float) -> DataFrame:
     """Pairs of items bought together reliably and more often than chance explains.
 
-    Columns: ``antecedent, consequent, confidence, p_value, adjusted_p``.  All
-    ordered pairs of items with ``min_baskets`` each are tested, together or not.
+    ``baskets`` has ``basket_id, items``.  Columns: ``antecedent, consequent, confidence,
+    p_value, adjusted_p``.  All ordered pairs of items with ``min_baskets`` each are
+    tested, together or not.
     """
-    baskets = saved_table(baskets.select("items"), "baskets")
-    items = saved_table(item_counts(baskets).filter(F.col("freq") >= min_baskets), "tested-items")
+    baskets = saved_table(baskets.select("basket_id", "items"), "baskets")
+    items = numbered_items(item_counts(baskets).filter(F.col("freq") >= min_baskets))
     n_baskets, n_items = baskets.count(), items.count()
-    together = pair_counts(reduce_to(baskets, items))
+    n_tests = n_items * (n_items - 1)
+    together = numbered_pair_counts(baskets, items).withColumnsRenamed({"place": "place_a", "other": "place_b"})
     for side in ("a", "b"):
-        together = together.join(items.select(F.col("item").alias(f"item_{side}"), F.col("freq").alias(f"n_{side}")), f"item_{side}")
+        held = items.select(F.col("place").alias(f"place_{side}"), F.col("freq").alias(f"n_{side}"))
+        together = together.join(bounded_broadcast(held)[0], f"place_{side}")
     together = together.withColumn("p_value", _chance("freq", "n_a", "n_b", F.lit(n_baskets)))
     # Pairs that are no more frequent than by chance are all ranked after the others.
     together = saved_table(together.filter(F.col("p_value") < 1), "tested-pairs")
-    adjusted = adjusted_by_rank(together.select("p_value", F.lit(2).alias("n")), n_items * (n_items - 1))
-    found = together.join(adjusted.filter(F.col("adjusted_p") <= max_adjusted_p), "p_value")
+    # A rank is at most twice the number of these pairs, so larger values can't be adjusted to the limit or below.
+    largest = max_adjusted_p * 2 * together.count() / max(n_tests, 1) * (1 + 1e-9)
+    tested = together.filter(F.col("p_value") <= largest)
+    adjusted = adjusted_by_rank(tested.select("p_value", F.lit(2).alias("n")), n_tests)
+    reliable = tested.filter(F.col("freq").cast("double") / F.least("n_a", "n_b") >= min_confidence)
+    found = reliable.join(adjusted.filter(F.col("adjusted_p") <= max_adjusted_p), "p_value")
+    for side in ("a", "b"):
+        found = found.join(items.select(F.col("place").alias(f"place_{side}"), F.col("item").alias(f"item_{side}")), f"place_{side}")
     found = found.select("*", F.inline(F.array(*(F.struct(F.col(f"item_{x}").alias("antecedent"), F.col(f"item_{y}").alias("consequent"), F.col(f"n_{x}").alias("n")) for x, y in ("ab", "ba")))))
     found = found.withColumn("confidence", F.col("freq").cast("double") / F.col("n"))
     return found.filter(F.col("confidence") >= min_confidence).select("antecedent", "consequent", "confidence", "p_value", "adjusted_p")

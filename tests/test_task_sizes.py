@@ -7,8 +7,8 @@ import os
 import numpy as np
 import pyarrow as pa
 
-from basketlab.operators import mining, recommend
-from basketlab.plans import approx_queries
+from basketlab.operators import mining, recommend, significance
+from basketlab.plans import approx_queries, basket_queries
 
 
 def test_sets_are_counted_in_a_block_of_weighted_transactions():
@@ -32,3 +32,11 @@ def test_each_task_ranks_items_for_few_profiles(spark, monkeypatch):
     found = recommend.recommend_topn(profiles, rules, 3)
     assert found.rdd.getNumPartitions() == 21
     assert {(r.profile_id, r["rank"], r["item"]) for r in found.collect()} == {(i, k, "bcd"[k - 1]) for i in range(100) for k in (1, 2, 3)}
+
+
+def test_only_chances_that_can_reach_the_limit_are_ranked(spark, data_root, monkeypatch):
+    ranked = []
+    plain = significance.adjusted_by_rank
+    monkeypatch.setattr(significance, "adjusted_by_rank", lambda tested, n: ranked.append(tested) or plain(tested, n))
+    assert basket_queries.significant_rules(spark, os.path.join(data_root, "sf0.001")).count() > 0
+    assert ranked[0].agg({"p_value": "max"}).first()[0] <= 0.05
