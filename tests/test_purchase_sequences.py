@@ -6,7 +6,9 @@ import datetime as dt
 import math
 import random
 
+from basketlab.operators import sequences
 from basketlab.operators.sequences import purchase_sequences
+from basketlab.runtime import saved_table
 
 SCHEMA = "member_id long, checkout_at timestamp, items array<string>"
 GAP = dt.timedelta(days=30)
@@ -51,3 +53,33 @@ def test_sequences_match_a_search_of_each_member(spark):
         assert expected
         assert {tuple(r["items"]): r["members"] for r in purchase_sequences(baskets, support).collect()} == expected
     assert purchase_sequences(baskets.limit(0), 0.2).count() == 0
+
+
+def test_what_is_saved_grows_with_baskets_not_with_sequences(spark, monkeypatch):
+    saved = []
+
+    def save(df, name):
+        table = saved_table(df, name)
+        saved.append(table.count())
+        return table
+
+    monkeypatch.setattr(sequences, "saved_table", save)
+    start = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(member, start + dt.timedelta(days=10 * trip), ["a", "b", "c"]) for member in range(200) for trip in range(4)]
+    found = purchase_sequences(spark.createDataFrame(rows, SCHEMA), 0.5).collect()
+    assert len(found) == 3**3 + 3**4
+    assert all(row["members"] == 200 for row in found)
+    assert sum(saved) < 2 * len(rows)
+
+
+def test_members_count_once_whatever_the_batches_and_parts(spark, monkeypatch):
+    monkeypatch.setattr(sequences, "_AT_ONCE", 2)
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        start = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+        rows = [(member, start + dt.timedelta(days=16 * trip), ["a" if (trip + member) % 3 else "b"]) for member in range(5) for trip in range(8)]
+        found = purchase_sequences(spark.createDataFrame(rows, SCHEMA), 0.9).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    assert {tuple(row["items"]): row["members"] for row in found} == _brute(rows, 0.9)
