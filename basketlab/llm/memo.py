@@ -7,6 +7,7 @@ Arrays of different lengths are kept in one, ``values``; the k-th is
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -45,10 +46,12 @@ def from_binary_column(column: pa.LargeBinaryArray, kind: type) -> Arrays:
 
 
 class Memo:
-    """Arrays for each key, computed once.
+    """Arrays for each key, computed once for keys that come often.
 
     ``compute`` takes a column of new keys and returns some :data:`Arrays` with an
-    array for each.  Once more than ``limit`` keys are known, all are forgotten.
+    array for each.  Only keys that a column holds more than once are remembered:
+    most of the others never come again, and would fill the memory.  Once more
+    than ``limit`` keys are known, all are forgotten.
     """
 
     def __init__(self, compute: Callable[[pa.LargeBinaryArray], Sequence[Arrays]], limit: int):
@@ -59,14 +62,21 @@ class Memo:
     def look_up(self, keys: pa.LargeBinaryArray) -> list[Arrays]:
         """What ``compute`` returns for all the keys, repeated ones included."""
         coded = keys.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        new = [k for k, key in enumerate(distinct) if key not in self.known]
-        if len(self.known) + len(new) > self.limit or not self.found:
-            self.known, self.found, new = {}, [], range(len(distinct))
-        if new or not self.found:
-            found = self.compute(coded.dictionary.take(pa.array(new, pa.int64())))
-            self.known.update(zip((distinct[k] for k in new), range(len(self.known), len(self.known) + len(new)), strict=True))
-            old = self.found or [(values[:0], edges[:1]) for values, edges in found]
-            self.found = [(np.concatenate((v, w)), np.concatenate((e, e[-1] + f[1:]))) for (v, e), (w, f) in zip(old, found, strict=True)]
-        place = np.fromiter((self.known[key] for key in distinct), np.int64, len(distinct))[np.asarray(coded.indices)]
-        return [take(arrays, place) for arrays in self.found]
+        index = np.asarray(coded.indices)
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)  # much faster than to_pylist
+        if len(self.known) > self.limit:
+            self.known, self.found = {}, []
+        place = np.fromiter(map(self.known.get, distinct, repeat(-1)), np.int64, len(distinct))
+        new = np.flatnonzero(place < 0)
+        often = np.bincount(index, minlength=len(distinct))[new] > 1
+        new = np.concatenate((new[often], new[~often]))
+        found = self.found
+        if len(new) or not found:
+            place[new] = np.arange(len(self.known), len(self.known) + len(new))
+            computed = self.compute(coded.dictionary.take(pa.array(new)))
+            old = found or [(values[:0], edges[:1]) for values, edges in computed]
+            found = [(np.concatenate((v, w)), np.concatenate((e, e[-1] + f[1:]))) for (v, e), (w, f) in zip(old, computed, strict=True)]
+            self.known.update((distinct[k], int(place[k])) for k in new[: np.count_nonzero(often)])
+            ends = len(self.known) + 1
+            self.found = [(values[: edges[ends - 1]].copy(), edges[:ends].copy()) for values, edges in found]
+        return [take(arrays, place[index]) for arrays in found]

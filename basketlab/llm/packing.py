@@ -23,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
+from basketlab.llm.memo import Arrays, Memo, binary_column, edges_of
 from basketlab.llm.wordhash import text_blocks
 
 # When this many windows are open at once, documents that fit in none are cut to
@@ -31,7 +32,7 @@ MAX_OPEN_WINDOWS = 4096
 
 _BLOCK_BYTES = 2 << 20
 _KNOWN_PIECES = 300_000
-_ENCODE_AT_ONCE = 20_000
+_ENCODE_AT_ONCE = 5_000
 
 
 def _bytes(*ranges: range) -> np.ndarray:
@@ -55,7 +56,7 @@ class TextTokenizer:
     No token of such a vocabulary reaches across a word's end: the place before a
     space that a visible character follows, between a letter and a mark, or
     between a visible character and a line feed.  Texts are cut there, and each
-    distinct piece is encoded only once; the ids are those of the whole text.
+    distinct piece of a block is encoded only once; the ids are those of the whole text.
     A special token's text, such as ``<|endoftext|>``, is a piece of its own and
     becomes that token.
     """
@@ -63,23 +64,16 @@ class TextTokenizer:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known: dict[bytes, int] = {}
-        self.ids = np.empty(0, dtype=np.uint32)
-        self.starts = np.zeros(1, dtype=np.int64)  # of each known piece's ids, and the end of the last
-
-    def _learn(self, pieces: list[bytes]) -> None:
-        ids, lengths = [self.ids], [np.diff(self.starts)]
-        for k in range(0, len(pieces), _ENCODE_AT_ONCE):
-            part = [piece.decode() for piece in pieces[k : k + _ENCODE_AT_ONCE]]
-            found = [x.ids for x in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+        self.pieces = Memo(self._encoded, _KNOWN_PIECES)
+
+    def _encoded(self, pieces: pa.LargeBinaryArray) -> list[Arrays]:
+        texts = pieces.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+        ids, lengths = [np.empty(0, dtype=np.uint32)], [np.empty(0, dtype=np.int64)]
+        for k in range(0, len(texts), _ENCODE_AT_ONCE):
+            found = [x.ids for x in self.tokenizer.encode_batch_fast(texts[k : k + _ENCODE_AT_ONCE], add_special_tokens=False)]
             lengths.append(np.fromiter(map(len, found), np.int64, len(found)))
             ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
-        self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces)), strict=True))
-        self.ids = np.concatenate(ids)
-        self.starts = np.concatenate(([0], np.cumsum(np.concatenate(lengths))))
+        return [(np.concatenate(ids), edges_of(np.concatenate(lengths)))]
 
     def _special_places(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
         """Start and end of each special token's text that lies within one text, from the left."""
@@ -100,20 +94,8 @@ class TextTokenizer:
             cut[[start, end]] = True
         cut[offsets] = True
         cuts = np.flatnonzero(cut)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(np.ascontiguousarray(data))]
-        coded = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        pieces = coded.dictionary.to_pylist()
-        new = [piece for piece in pieces if piece not in self.known]
-        if len(self.known) + len(new) > _KNOWN_PIECES:
-            self._forget()
-            new = pieces
-        self._learn(new)
-        piece = np.fromiter((self.known[piece] for piece in pieces), np.int64, len(pieces))[np.asarray(coded.indices)]
-        starts = self.starts[piece]
-        lengths = self.starts[piece + 1] - starts
-        ends = np.concatenate(([0], np.cumsum(lengths)))
-        tokens = self.ids[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], lengths)]
-        return tokens, ends[np.searchsorted(cuts, offsets)]
+        [(tokens, first)] = self.pieces.look_up(binary_column((data, cuts)))
+        return tokens, first[np.searchsorted(cuts, offsets)]
 
 
 @lru_cache(maxsize=1)

@@ -26,7 +26,7 @@ from basketlab.runtime import broadcast_limit, saved_table
 
 _BLOCK_BYTES = 1 << 20
 _KNOWN_WORDS = 300_000
-_ENCODE_AT_ONCE = 20_000
+_ENCODE_AT_ONCE = 5_000
 _SPACE = 0x20
 
 # A pair of ids is kept as one number, the A id times this plus the B id.
@@ -54,7 +54,7 @@ class WordTokenizer:
         self.words = Memo(self._encoded, _KNOWN_WORDS)
 
     def _encoded(self, words: pa.LargeBinaryArray) -> list[Arrays]:
-        texts = words.cast(pa.large_string()).to_pylist()
+        texts = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
         found = [ids for k in range(0, len(texts), _ENCODE_AT_ONCE) for ids in self.encode_words(texts[k : k + _ENCODE_AT_ONCE])]
         edges = edges_of(np.fromiter(map(len, found), np.int64, len(found)))
         ids = np.fromiter(chain.from_iterable(found), np.uint32, edges[-1])
