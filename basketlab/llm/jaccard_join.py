@@ -23,25 +23,25 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlab.llm.components import connected_components
 from basketlab.llm.counters import total_counts
+from basketlab.llm.members import may_be_listed
 from basketlab.llm.own_ids import drop_by_id
 from basketlab.llm.wordhash import distinct_per_text, mix, shingle_hashes, text_blocks, word_hashes, word_spans
 from basketlab.runtime import saved_table
 
+# Texts are hashed in blocks of this many bytes, whose arrays a processor's cache can hold.
+_BLOCK_BYTES = 1 << 18
+
 # Shingle frequencies are estimated with counters that share 2 ** SKETCH_BITS
 # places.  More make the estimate sharper on a larger corpus; results don't
 # depend on it.
 SKETCH_BITS = 21
 
-# Documents without near copies are told by 2 ** ID_BITS hashed ids.
-ID_BITS = 22
-
 # A prefix may ask for up to this many shared tokens.
 MAX_SHARED = 4
 
@@ -55,7 +55,7 @@ _COLUMNS = 8192
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Distinct shingle hashes of a string column, block by block: first row, hashes, where each text begins."""
-    for first_row, data, offsets in text_blocks(texts):
+    for first_row, data, offsets in text_blocks(texts, _BLOCK_BYTES):
         starts, ends, first_word = word_spans(data, offsets)
         yield first_row, *distinct_per_text(*shingle_hashes(word_hashes(data, starts, ends), first_word, width))
 
@@ -103,7 +103,7 @@ def shingle_order(docs: DataFrame, width: int, percent: int) -> ShingleOrder:
     def count(batch: pa.RecordBatch) -> np.ndarray:
         counts = np.zeros(1 << SKETCH_BITS, dtype=np.int64)
         for _, hashes, _ in shingle_sets(batch["text"], width):
-            counts += np.bincount((hashes >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), minlength=len(counts))
+            np.add.at(counts, (hashes >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), 1)
         return counts
 
     return ShingleOrder(total_counts(docs.select("text"), count, 1 << SKETCH_BITS), percent)
@@ -272,25 +272,10 @@ def _later_meetings(tokens: DataFrame, components: DataFrame) -> DataFrame:
 def _with_texts(groups: DataFrame, docs: DataFrame) -> DataFrame:
     """Adds the texts to documents in groups.
 
-    Most documents are in no group.  A table of hashed ids tells nearly all of
-    those, so that their texts aren't shuffled for the join.
+    Most documents are in no group, so their texts aren't shuffled for the join.
     """
-
-    def place(doc_ids: np.ndarray) -> np.ndarray:
-        return (mix(doc_ids.astype(np.int64).view(np.uint64)) >> np.uint64(64 - ID_BITS)).astype(np.int64)
-
-    def count(batch: pa.RecordBatch) -> np.ndarray:
-        return np.bincount(place(np.asarray(batch["doc_id"])), minlength=1 << ID_BITS)
-
-    grouped = np.packbits(total_counts(groups.select("doc_id"), count, 1 << ID_BITS) > 0)
-    sent = docs.sparkSession.sparkContext.broadcast(grouped)
-
-    @F.pandas_udf("boolean")
-    def may_be_grouped(doc_ids: pd.Series) -> pd.Series:
-        at = place(doc_ids.to_numpy())
-        return pd.Series((sent.value[at >> 3] >> (7 - (at & 7)) & 1).astype(bool))
-
-    return docs.where("doc_id is not null").where(may_be_grouped("doc_id")).join(groups.hint("merge"), "doc_id")
+    docs = may_be_listed(docs.where("doc_id is not null"), F.col("doc_id"), groups.select("doc_id"), "grouped")
+    return docs.where("grouped").drop("grouped").join(groups.hint("merge"), "doc_id")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from basketlab.llm import jaccard_join
@@ -89,6 +91,16 @@ def test_texts_sent_grow_in_step_with_a_group_of_variants(spark, monkeypatch):
         assert sum(sent) < 3 * n
 
 
+def test_hashing_long_columns_takes_little_memory():
+    texts = pa.array([" ".join(f"w{k * i % 9973}" for i in range(1000)) for k in range(1, 1500)])
+    tracemalloc.start()
+    try:
+        assert sum(len(first) - 1 for _, _, first in jaccard_join.shingle_sets(texts, 5)) == len(texts)
+        assert tracemalloc.get_traced_memory()[1] < 40e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_one_document_of_each_group_stays(spark):
     long = " ".join(f"w{i}" for i in range(5000))
     rows = [(3, long, "a"), (1, long + " end", None), (2, "other text", "b"), (7, None, "c"), (8, None, "d")]
