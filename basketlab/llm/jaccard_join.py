@@ -24,15 +24,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketlab.llm.components import connected_components
 from basketlab.llm.counters import total_counts
 from basketlab.llm.members import may_be_listed
-from basketlab.llm.own_ids import drop_by_id
+from basketlab.llm.own_ids import drop_by_id, without_ids
 from basketlab.llm.wordhash import distinct_per_text, mix, shingle_hashes, text_blocks, word_hashes, word_spans
-from basketlab.runtime import saved_table
+from basketlab.runtime import passing_table, saved_table
 
 # Texts are hashed in blocks of this many bytes, whose arrays a processor's cache can hold.
 _BLOCK_BYTES = 1 << 18
@@ -178,23 +178,25 @@ def _fingerprints(docs: DataFrame, order, width: int) -> DataFrame:
     return docs.mapInArrow(fingerprint, schema)
 
 
+def _repeated(rows: DataFrame, *key: str) -> DataFrame:
+    """The rows whose key occurs more than once."""
+    return rows.withColumn("times", F.count("*").over(Window.partitionBy(*key))).where("times > 1").drop("times")
+
+
 def _meeting_tokens(prefixes: DataFrame, percent: int) -> DataFrame:
     """Prefix tokens through which documents meet that may be similar: ``token, doc_id, n_shingles``.
 
     Such documents have a common prefix token, and sizes that differ by no more
     than the similarity allows.
     """
-    tokens = prefixes.select("doc_id", "n_shingles", F.explode("prefix").alias("token"))
-    repeated = tokens.groupBy("token").count().where("count > 1").select("token")
-    tokens = tokens.join(repeated.hint("merge"), "token")
+    tokens = _repeated(prefixes.select("doc_id", "n_shingles", F.explode("prefix").alias("token")), "token")
     # Sizes fall into bands as wide as the largest ratio of two similar sets, so
     # these lie in the same band or in neighbours.  Each document takes its token
-    # to its own band and the next.
+    # to its own band and the next.  Rows of a token are together already, so this
+    # needs no further shuffle.
     band = F.floor(F.log("n_shingles") / (1.000001 * math.log(100 / percent) + 1e-9))
-    tokens = tokens.withColumn("band", F.explode(F.array(band, band + 1)))
-    tokens = saved_table(tokens.select(F.xxhash64("token", "band").alias("token"), "doc_id", "n_shingles"), "banded-tokens")
-    repeated = tokens.groupBy("token").count().where("count > 1").select("token")
-    return saved_table(tokens.join(repeated.hint("merge"), "token"), "shared-tokens")
+    tokens = _repeated(tokens.withColumn("band", F.explode(F.array(band, band + 1))), "token", "band")
+    return saved_table(tokens.select(F.xxhash64("token", "band").alias("token"), "doc_id", "n_shingles"), "shared-tokens")
 
 
 def _token_groups(tokens: DataFrame) -> DataFrame:
@@ -294,13 +296,17 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     spark: SparkSession = docs.sparkSession
     docs = docs.select("doc_id", "text")
     order = spark.sparkContext.broadcast(shingle_order(docs, width, percent))
-    prints = saved_table(_fingerprints(docs, order, width), "shingle-fingerprints")
-
-    # Documents with the same shingles are compared once, as a class.
     key = ["n_shingles", "print1", "print2"]
-    classes = saved_table(prints.where("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("class_id")), "shingle-classes")
-    first = classes.select(F.col("class_id").alias("doc_id"))
-    tokens = _meeting_tokens(prints.join(first.hint("merge"), "doc_id", "left_semi"), percent)
+    # The prefixes take much room and are only needed to find common tokens.
+    with passing_table(_fingerprints(docs, order, width), "shingle-prefixes") as sets:
+        prints = saved_table(sets.drop("prefix"), "shingle-fingerprints")
+        # Documents with the same shingles are compared once, as a class.
+        sets = sets.where("n_shingles > 0 and doc_id is not null")
+        classes = prints.where("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("class_id"))
+        classes = saved_table(classes, "shingle-classes")
+        first = classes.select(F.col("class_id").alias("doc_id"))
+        copies = sets.select("doc_id").join(first.hint("merge"), "doc_id", "left_anti")
+        tokens = _meeting_tokens(without_ids(sets, copies), percent)
     token_groups = saved_table(_token_groups(tokens), "token-groups")
     groups = saved_table(tokens.join(token_groups, "token").select("group", "doc_id", "n_shingles").distinct(), "document-groups")
     sizes = saved_table(_sizes(groups, "group"), "group-sizes")
@@ -321,7 +327,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     large = groups.join(sizes.where("blocks > 1").select("group"), "group")
     apart = saved_table(_not_all_linked(_with_component(large, components), "group"), "groups-apart")
     if not apart.isEmpty():
-        split = tokens.join(token_groups.join(apart, "group").select("token"), "token")
+        split = saved_table(tokens.join(token_groups.join(apart, "group").select("token"), "token"), "tokens-of-split-groups")
         components = connected_components(components.union(links(_later_meetings(split, components))))
     found = classes.join(components, classes["class_id"] == components["node"], "left")
     found = saved_table(found.select(*key, F.coalesce("component", "class_id").alias("component_id")), "shingle-components")

@@ -11,7 +11,7 @@ from basketlab.llm.members import may_be_listed
 from basketlab.runtime import saved_table
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+def without_ids(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose id isn't rejected; only those that may be are shuffled."""
     rejected = saved_table(rejected.select("doc_id"), "rejected-ids")
     suspect = "_".join(("suspect", *docs.columns))  # longer than any column's name
@@ -30,7 +30,7 @@ def drop_by_id(docs: DataFrame, rejected: Callable[[DataFrame], DataFrame], spar
     shared = docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").select(F.col("doc_id").alias("shared"))
     shared = saved_table(shared, "shared-ids")
     if shared.isEmpty():
-        return _without(docs, rejected(docs))
+        return without_ids(docs, rejected(docs))
 
     given, spare, row = ("_".join((name, *docs.columns)) for name in ("given", "spare", "row"))
     rows = docs.join(shared, docs["doc_id"].eqNullSafe(shared["shared"]), "left").withColumns(
@@ -39,4 +39,4 @@ def drop_by_id(docs: DataFrame, rejected: Callable[[DataFrame], DataFrame], spar
     # Sorted rows have rising numbers.  Saved, so that each keeps its own however often it is read.
     rows = rows.orderBy(spare, given, row).withColumn("doc_id", F.monotonically_increasing_id())
     rows = saved_table(rows.select(*docs.columns, given), "documents-with-new-ids")
-    return _without(rows, rejected(rows)).withColumn("doc_id", F.col(given)).select(docs.columns)
+    return without_ids(rows, rejected(rows)).withColumn("doc_id", F.col(given)).select(docs.columns)

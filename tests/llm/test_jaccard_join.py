@@ -91,6 +91,20 @@ def test_texts_sent_grow_in_step_with_a_group_of_variants(spark, monkeypatch):
         assert sum(sent) < 3 * n
 
 
+def test_prefix_tokens_are_shuffled_once(spark, monkeypatch):
+    plans = []
+
+    def watched(df, name, saved_table=jaccard_join.saved_table):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return saved_table(df, name)
+
+    monkeypatch.setattr(jaccard_join, "saved_table", watched)
+    rows = [(1, 100, [5, 6]), (2, 110, [6, 7]), (3, 900, [6]), (4, 120, [8]), (5, 901, [6, 9])]
+    tokens = jaccard_join._meeting_tokens(spark.createDataFrame(rows, "doc_id long, n_shingles long, prefix array<long>"), 80)
+    assert {r.doc_id for r in tokens.collect()} == {1, 2, 3, 5}
+    assert sum(plan.count("Exchange hashpartitioning") for plan in plans) == 1
+
+
 def test_hashing_long_columns_takes_little_memory():
     texts = pa.array([" ".join(f"w{k * i % 9973}" for i in range(1000)) for k in range(1, 1500)])
     tracemalloc.start()
